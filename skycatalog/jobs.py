@@ -9,15 +9,21 @@ Jobs that publish or keep progress write below the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skycatalog.plans import analytics, details, enrich, merge, quality
+from skycatalog.plans import analytics, details, edits, enrich, hierarchy, merge, quality
 from skycatalog.plans.build import CatalogBuild, check_planet_type_enum as _enum_violations
 from skycatalog.plans.refresh import run_full_refresh as _refresh
 from skycatalog.schemas import EXAMPLE_PAGE_BASE
 from skycatalog.session import scratch_path
+from skycatalog.sinks.snapshot import publish_tables
 from skycatalog.sources.ingest import first_n_rows
 from skycatalog.sources.tables import load_sources
 
+EDITS_SCHEMA = ("edit_id bigint, edited_at timestamp, target string, op string, name string, "
+                "new_name string, reason string")
+DEFAULT_CUTOFF = "2024-01-01 00:00:00"
+
 
 def catalog_build(spark: SparkSession, folder: str, page_base: str = EXAMPLE_PAGE_BASE) -> CatalogBuild:
     return CatalogBuild(load_sources(spark, folder), page_base=page_base)
@@ -315,3 +321,59 @@ def name_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplement_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return merge.supplement_fanout(catalog_build(spark, folder).merged)
+
+
+# Curation edits and incremental loads -------------------------------------------------------
+
+def _edits(spark: SparkSession, b: CatalogBuild) -> DataFrame:
+    feed = b.sources.catalog_edits
+    return feed if feed is not None else spark.createDataFrame([], EDITS_SCHEMA)
+
+
+def _publish(spark: SparkSession, b: CatalogBuild, changed: dict[str, DataFrame], out_root: str | None,
+             purpose: str) -> str:
+    tables = {**b.tables(), **changed}
+    return publish_tables(tables, f"{out_root or scratch_path(spark, purpose)}/snapshots")
+
+
+def apply_catalog_edits(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Apply the edit feed and publish systems, stars and planets after it; return the planets."""
+    b = catalog_build(spark, folder)
+    after = edits.apply_catalog_edits(b.systems, b.stars, b.planets, _edits(spark, b))
+    snapshot = _publish(spark, b, after, out_root, "edits")
+    return spark.read.parquet(f"{snapshot}/planets")
+
+
+def delete_stars_set_null(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Delete the stars named by delete edits; publish; return planets with NULL star references."""
+    b = catalog_build(spark, folder)
+    after = edits.delete_stars_set_null(b.stars, b.planets, _edits(spark, b))
+    snapshot = _publish(spark, b, after, out_root, "delete-stars")
+    return spark.read.parquet(f"{snapshot}/planets")
+
+
+def delete_systems_set_null(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Delete the systems named by delete edits; publish; return stars with NULL system references."""
+    b = catalog_build(spark, folder)
+    after = edits.delete_systems_set_null(b.systems, b.stars, _edits(spark, b))
+    snapshot = _publish(spark, b, after, out_root, "delete-systems")
+    return spark.read.parquet(f"{snapshot}/stars")
+
+
+def rename_planets(spark: SparkSession, folder: str) -> DataFrame:
+    b = catalog_build(spark, folder)
+    return edits.rename_planets(b.planets, _edits(spark, b))
+
+
+def insert_new_planets(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Planets built from rows updated before cutoff, plus new names from the later rows."""
+    full = catalog_build(spark, folder)
+    sources = full.sources
+    at = F.to_timestamp(F.lit(cutoff))
+    earlier = CatalogBuild(sources, catalog_where=F.col("rowupdate") < at, lookups_from=full)
+    later = CatalogBuild(sources, catalog_where=F.col("rowupdate") >= at, lookups_from=full)
+    return edits.insert_new_planets(earlier.planets, later.planets)
+
+
+def resolve_root_systems(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.resolve_root_systems(catalog_build(spark, folder).stars)

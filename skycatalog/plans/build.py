@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,10 +110,15 @@ def label_planets(core: DataFrame, labels: DataFrame, check: bool = True) -> Dat
 class CatalogBuild:
     """The lazily built tables of one run over a set of sources."""
 
-    def __init__(self, sources: Sources, page_base: str = EXAMPLE_PAGE_BASE, catalog_limit: int | None = None):
+    def __init__(self, sources: Sources, page_base: str = EXAMPLE_PAGE_BASE, catalog_limit: int | None = None,
+                 catalog_where: Column | None = None, lookups_from: CatalogBuild | None = None):
+        """catalog_limit keeps the first n catalog rows; catalog_where filters the raw catalog
+        rows; lookups_from takes the method and facility ids from another build."""
         self.sources = sources
         self.page_base = page_base
         self.catalog_limit = catalog_limit
+        self.catalog_where = catalog_where
+        self.lookups_from = lookups_from
 
     @property
     def spark(self):
@@ -121,7 +126,10 @@ class CatalogBuild:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return first_n_rows(ingest_planet_catalog(self.sources.planet_catalog), self.catalog_limit)
+        raw = self.sources.planet_catalog
+        if self.catalog_where is not None:
+            raw = raw.where(self.catalog_where)
+        return first_n_rows(ingest_planet_catalog(raw), self.catalog_limit)
 
     @cached_property
     def supplement(self) -> DataFrame:
@@ -155,10 +163,14 @@ class CatalogBuild:
 
     @cached_property
     def detection_methods(self) -> DataFrame:
+        if self.lookups_from is not None:
+            return self.lookups_from.detection_methods
         return build_lookup(self.merged, "detection_method_name", "method_id", "method_name")
 
     @cached_property
     def discovery_facilities(self) -> DataFrame:
+        if self.lookups_from is not None:
+            return self.lookups_from.discovery_facilities
         return build_lookup(self.merged, "facility_name", "facility_id", "facility_name")
 
     @cached_property
