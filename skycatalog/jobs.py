@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycatalog.plans import analytics, details, edits, enrich, hierarchy, merge, quality
+from skycatalog.plans import analytics, details, edits, enrich, hierarchy, imputation, merge, quality
 from skycatalog.plans.build import CatalogBuild, check_planet_type_enum as _enum_violations
 from skycatalog.plans.refresh import run_full_refresh as _refresh
 from skycatalog.schemas import EXAMPLE_PAGE_BASE
@@ -377,3 +377,21 @@ def insert_new_planets(spark: SparkSession, folder: str, cutoff: str = DEFAULT_C
 
 def resolve_root_systems(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.resolve_root_systems(catalog_build(spark, folder).stars)
+
+
+# Imputation and prediction ------------------------------------------------------------------
+
+def impute_planet_mass(spark: SparkSession, folder: str) -> DataFrame:
+    return imputation.impute_planet_mass(imputation_features(spark, folder))
+
+
+def impute_planet_radius(spark: SparkSession, folder: str) -> DataFrame:
+    return imputation.impute_planet_radius(imputation_features(spark, folder))
+
+
+def impute_equilibrium_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    return imputation.impute_equilibrium_temperature(imputation_features(spark, folder))
+
+
+def predict_hz_status(spark: SparkSession, folder: str) -> DataFrame:
+    return imputation.predict_hz_status(imputation_features(spark, folder))
