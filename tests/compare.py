@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -23,20 +23,59 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.5g}")
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
+def _plain(v):
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
+def _split(row) -> tuple[tuple, tuple]:
+    exact = tuple(_plain(v) for v in row if not isinstance(v, float))
+    close = tuple(v for v in row if isinstance(v, float))
+    return exact, close
+
+
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if math.isnan(x) and math.isnan(y):
+            continue
+        if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+            return False
+    return True
+
+
+def rows_match(got, expected, rel: float = 1e-6) -> tuple[bool, str]:
+    """Multiset equality: exact on non-float values, relative tolerance on floats."""
+    def grouped(rows):
+        out = defaultdict(list)
+        for r in rows:
+            exact, close = _split(r)
+            out[exact].append(close)
+        return out
+
+    g, e = grouped(got), grouped(expected)
+    if set(g) != set(e):
+        only_g = [k for k in g if k not in e][:3]
+        only_e = [k for k in e if k not in g][:3]
+        return False, f"keys only in result: {only_g}; only expected: {only_e}"
+    for k in g:
+        a, b = sorted(g[k]), sorted(e[k])
+        if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b)):
+            return False, f"values differ for {k}: {a[:3]} vs {b[:3]}"
+    return True, ""
+
+
 def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    return Counter(_split(r)[0] for r in rows)
+
+
+def assert_rows_match(got, expected, rel: float = 1e-6) -> None:
+    ok, why = rows_match([tuple(r) for r in got], [tuple(r) for r in expected], rel)
+    assert ok, why
 
 
 def assert_same(spark_df, folder: str, sql: str, ordered: bool = False) -> None:
@@ -44,11 +83,8 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False) -> None:
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
+        assert len(got) == len(expected)
+        for a, b in zip(got, expected):
+            assert_rows_match([a], [b])
         return
-    g, e = normalise(got), normalise(expected)
-    if g != e:
-        only_g = list((g - e).elements())[:5]
-        only_e = list((e - g).elements())[:5]
-        raise AssertionError(f"{sum((g - e).values())} rows only in Spark, e.g. {only_g}; "
-                             f"{sum((e - g).values())} only in DuckDB, e.g. {only_e}")
+    assert_rows_match(got, expected)
