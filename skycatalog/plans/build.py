@@ -111,14 +111,19 @@ class CatalogBuild:
     """The lazily built tables of one run over a set of sources."""
 
     def __init__(self, sources: Sources, page_base: str = EXAMPLE_PAGE_BASE, catalog_limit: int | None = None,
-                 catalog_where: Column | None = None, lookups_from: CatalogBuild | None = None):
+                 catalog_where: Column | None = None, lookups_from: CatalogBuild | None = None,
+                 merged: DataFrame | None = None, enrichment: DataFrame | None = None):
         """catalog_limit keeps the first n catalog rows; catalog_where filters the raw catalog
-        rows; lookups_from takes the method and facility ids from another build."""
+        rows; lookups_from takes the method and facility ids from another build; merged and
+        enrichment, when given, replace the computed merged rows and labels (for example
+        tables already written by an earlier step of the same run)."""
         self.sources = sources
         self.page_base = page_base
         self.catalog_limit = catalog_limit
         self.catalog_where = catalog_where
         self.lookups_from = lookups_from
+        self._merged = merged
+        self._enrichment = enrichment
 
     @property
     def spark(self):
@@ -150,11 +155,15 @@ class CatalogBuild:
 
     @cached_property
     def merged(self) -> DataFrame:
+        if self._merged is not None:
+            return self._merged
         return merge_planet_sources(self.catalog, self.supplement)
 
     @cached_property
     def enrichment(self) -> DataFrame:
         """pl_name, planet_type, from_cache, status (of the page a miss was judged on)."""
+        if self._enrichment is not None:
+            return self._enrichment
         return enrichment_detail(self.catalog, self.cache, self.pages, self.page_base)
 
     @cached_property
@@ -195,13 +204,14 @@ class CatalogBuild:
         """Stored planets; evaluating a planet with a label outside the allowed ones fails."""
         return label_planets(self.planet_core, self.labels, check=True)
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, checked: bool = True) -> dict[str, DataFrame]:
+        """The five tables; with checked=False planets carry labels unchecked (see planets_unchecked)."""
         return {
             "detection_methods": self.detection_methods,
             "discovery_facilities": self.discovery_facilities,
             "systems": self.systems,
             "stars": self.stars,
-            "planets": self.planets,
+            "planets": self.planets if checked else self.planets_unchecked,
         }
 
 

@@ -3,17 +3,22 @@
 Order of effects:
   1. the source columns are validated (no job runs); a required source that is
      unreadable or lacks columns is an error, an empty one stops the run;
-  2. the merged rows and labels are persisted, since five tables read them;
-  3. the planet-type and key checks run as their own actions, before any write;
-  4. the five tables are written as one new snapshot, marked complete last;
-  5. the new type-cache version is written beside the old one.
+  2. the merged rows and the labels are written once as a staging table in the
+     output folder, since all five tables and the new cache read them; a lost
+     executor then costs a re-read of those files, not a re-run of the merge and
+     the page classification;
+  3. the five tables are built from the staging table and written into a new
+     snapshot version, which readers ignore until it is marked;
+  4. the planet-type and key checks run over the written files, so no table is
+     computed twice; a failed check leaves the version unmarked;
+  5. the version is marked complete, then the new type-cache version is written
+     beside the old one, and the staging table of this run is removed.
 A failure at any step leaves the previous snapshot current.  The next run reads
 the newest cache version, so it re-labels nothing already cached.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +27,9 @@ from skycatalog.plans.build import CatalogBuild, InvalidPlanetTypeError, check_p
 from skycatalog.plans.enrich import write_type_cache_rows
 from skycatalog.plans.quality import audit_table_keys
 from skycatalog.schemas import CATALOG_REQUIRED, STELLAR_REQUIRED, TABLE_ORDER
-from skycatalog.sinks.snapshot import publish_tables, read_cache_version, write_cache_version
+from skycatalog.sinks.snapshot import (
+    mark_complete, new_version_name, read_cache_version, read_version, remove_own_folder, write_cache_version,
+    write_version)
 from skycatalog.sources.tables import Sources
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
@@ -55,24 +62,34 @@ def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = No
     if newer_cache is not None:
         sources = Sources(**{**sources.__dict__, "type_cache": newer_cache})
     build = CatalogBuild(sources, **({"page_base": page_base} if page_base else {}))
-    build.merged.persist(StorageLevel.MEMORY_AND_DISK)
-    build.enrichment.persist(StorageLevel.MEMORY_AND_DISK)
+    staging = f"{out_root}/staging/{new_version_name()}"
     try:
-        invalid = check_planet_type_enum(build.planets_unchecked)
+        staged = stage_merged_and_labels(build, staging)
+        folder = write_version(staged.tables(checked=False), f"{out_root}/snapshots")
+        written = read_version(spark, folder)
+        invalid = check_planet_type_enum(written["planets"])
         if not invalid.isEmpty():
             raise InvalidPlanetTypeError("planets with a type outside the allowed labels: "
                                          + ", ".join(f"{r.pl_name}={r.planet_type}" for r in invalid.take(5)))
-        tables = build.tables()
-        if not audit_table_keys(tables).isEmpty():
+        if not audit_table_keys(written).isEmpty():
             raise KeyViolationError("built tables violate key rules; see audit_table_keys")
-        folder = publish_tables(tables, f"{out_root}/snapshots")
-        write_cache_version(write_type_cache_rows(build.cache, build.enrichment), f"{out_root}/type_cache")
+        mark_complete(spark, folder)
+        write_cache_version(write_type_cache_rows(staged.cache, staged.enrichment), f"{out_root}/type_cache")
     finally:
-        build.merged.unpersist()
-        build.enrichment.unpersist()
+        remove_own_folder(spark, staging)
     return published_counts(spark, folder)
 
 
+def stage_merged_and_labels(build: CatalogBuild, staging: str) -> CatalogBuild:
+    """Write the build's merged rows and labels below staging; a build that reads them back."""
+    spark = build.spark
+    build.merged.write.mode("errorifexists").parquet(f"{staging}/merged")
+    build.enrichment.write.mode("errorifexists").parquet(f"{staging}/labels")
+    return CatalogBuild(build.sources, build.page_base, build.catalog_limit, build.catalog_where,
+                        build.lookups_from, merged=spark.read.parquet(f"{staging}/merged"),
+                        enrichment=spark.read.parquet(f"{staging}/labels"))
+
+
 def published_counts(spark: SparkSession, folder: str) -> DataFrame:
     parts = [spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in TABLE_ORDER]

@@ -63,24 +63,46 @@ def latest_complete(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str) -> str:
-    """Write the tables, parents first, into a new version below root; mark it complete last."""
-    spark = next(iter(tables.values())).sparkSession
+def write_version(tables: dict[str, DataFrame], root: str) -> str:
+    """Write the tables, parents first, into a new version below root, without its marker.
+
+    Readers ignore the version until `mark_complete`, so checks can run on the
+    written files before it becomes current.
+    """
     folder = f"{root}/{new_version_name()}"
     for name in TABLE_ORDER:
         if name in tables:
             tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return folder
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write the tables, parents first, into a new version below root; mark it complete last."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = write_version(tables, root)
     mark_complete(spark, folder)
     return folder
 
 
+def read_version(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables written into one version folder, complete or not."""
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in TABLE_ORDER
+            if path_exists(spark, f"{folder}/{name}")}
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this run created for its own intermediate data."""
+    fs, hpath = _fs(spark, folder)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the newest complete version."""
     folder = latest_complete(spark, root)
     if folder is None:
         raise FileNotFoundError(f"no complete snapshot below {root}")
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in TABLE_ORDER
-            if path_exists(spark, f"{folder}/{name}")}
+    return read_version(spark, folder)
 
 
 def write_cache_version(cache: DataFrame, root: str) -> str:
