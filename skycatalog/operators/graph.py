@@ -1,6 +1,6 @@
-"""Graph operators over edge DataFrames: connected components and link following.
+"""Graph operators over link DataFrames: link following and chain ends.
 
-Both iterate joins until nothing changes.  Each round's state is checkpointed to
+All iterate joins until nothing changes.  Each round's state is checkpointed to
 the session's shared checkpoint folder, so lineage stays short and a lost
 executor only costs the current round.
 """
@@ -19,32 +19,6 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every vertex with the smallest vertex name of its component.
-
-    vertices: one column `v` (string); edges: columns `a`, `b` (undirected).
-    Min-label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours; rounds grow with the component diameter.
-    """
-    both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
-    both = _checkpointed(both)
-    labels = _checkpointed(vertices.select("v").where(F.col("v").isNotNull()).distinct()
-                           .withColumn("comp", F.col("v")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both["a"] == labels["v"])
-                   .groupBy(both["b"].alias("v")).agg(F.min("comp").alias("_offer")))
-        updated = (labels.join(offered, "v", "left")
-                   .select("v", F.least(F.col("comp"), F.coalesce(F.col("_offer"), F.col("comp"))).alias("comp"),
-                           (F.col("_offer") < F.col("comp")).alias("_moved")))
-        updated = _checkpointed(updated)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("v", "comp")
-        if moved == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def follow_links(spark: SparkSession, starts: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Walk from each start along `links` (src -> dst, at most one per src) until a name has no link.
 
@@ -77,3 +51,25 @@ def follow_links(spark: SparkSession, starts: DataFrame, links: DataFrame, max_r
     else:
         raise RuntimeError("link following did not finish")
     return done.select("start", "last", F.col("depth").cast(T.IntegerType()).alias("depth"), "cycle")
+
+
+def chain_ends(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """For each node of a link forest, the last node reached by following `nxt`.
+
+    links: columns `id` (unique) and `nxt` (the next id, NULL at a chain's end; the
+    links must not form a cycle).  Pointer jumping: every round each node's pointer
+    moves to its target's pointer, so the pointers double in reach and a chain of
+    length L is resolved in about log2(L) rounds, each one join on the pointer.
+    Returns id and `end`.
+    """
+    state = _checkpointed(links.select("id", F.coalesce(F.col("nxt"), F.col("id")).alias("to")))
+    for _ in range(max_rounds):
+        target = state.select(F.col("id").alias("_tid"), F.col("to").alias("_tto"))
+        stepped = _checkpointed(
+            state.join(target, state["to"] == target["_tid"], "left")
+            .select("id", F.coalesce(F.col("_tto"), F.col("to")).alias("to"),
+                    (F.coalesce(F.col("_tto"), F.col("to")) != F.col("to")).alias("_moved")))
+        state = stepped.select("id", "to")
+        if stepped.where(F.col("_moved")).limit(1).count() == 0:
+            return state.select("id", F.col("to").alias("end"))
+    raise RuntimeError("chain ends did not converge; the links may form a cycle")

@@ -4,32 +4,32 @@ Edits apply in ascending (edited_at, edit_id), each edit_id once.  Star and
 system deletes commute with everything else, so they run as set operations
 (anti-joins and SET NULL joins).  Planet deletes and renames do not: whether a
 rename applies, or collides, depends on the earlier edits of the same names.
-Names linked by renames form components (connected components of the rename
-graph); each component's edits are replayed in time order with the planets that
-carry its names, in one cogrouped pandas task per component.  Components are
-independent, so the replay is spread over the cluster.
+
+They are replayed as moves of tokens.  Each stored planet is a token sitting on
+its name.  A *move* is a delete, or a rename to a different name; a move on a
+name applies exactly when a token sits there, and the token then dies or moves
+to the new name.  So a token that arrives on a name (or starts there) next takes
+the first move leaving that name after its arrival.  That "next move" is a
+running minimum over each name's events in time order; following next moves from
+each planet's first move is a chain, resolved by pointer jumping in about log2 of
+the chain length rounds.  A token's last move gives its outcome.
+
+A rename onto a name another token holds is an error.  In the token model that
+happens exactly when two tokens' chains reach the same move (both sat on the
+name it leaves) or two surviving tokens end on the same name; both are found
+with keyed aggregates, and evaluating the result then fails.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skycatalog.functions.names import visualization_url
-from skycatalog.operators.graph import connected_components
+from skycatalog.operators.graph import chain_ends
 from skycatalog.operators.relational import delete_keys, insert_if_absent, set_null_where_deleted
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("orig_name", T.StringType()),
-    T.StructField("final_name", T.StringType()),
-    T.StructField("deleted", T.BooleanType()),
-])
-
-
-class RenameCollisionError(ValueError):
-    """A rename would give a planet the name of another current planet."""
+COLLISION_MESSAGE = "a rename gives a planet the name of another current planet"
 
 
 def distinct_edits(edits: DataFrame) -> DataFrame:
@@ -43,48 +43,83 @@ def deleted_names(edits: DataFrame, target: str) -> DataFrame:
             .select(F.col("name").alias("key")).distinct())
 
 
-def replay_component(edits: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's planet edits in time order over its current planet names."""
-    current = {n: n for n in names["pl_name"]}
-    ordered = edits.sort_values(["edited_at", "edit_id"], kind="mergesort")
-    for op, name, new_name in zip(ordered["op"], ordered["name"], ordered["new_name"]):
-        if name not in current:
-            continue
-        if op == "delete":
-            del current[name]
-        elif op == "rename" and new_name is not None and new_name != name:
-            if new_name in current:
-                raise RenameCollisionError(f"rename of {name!r} onto existing planet {new_name!r}")
-            current[new_name] = current.pop(name)
-    final = {orig: cur for cur, orig in current.items()}
-    origs = list(names["pl_name"])
-    return pd.DataFrame({
-        "orig_name": origs,
-        "final_name": [final.get(o) for o in origs],
-        "deleted": [o not in final for o in origs],
-    })
-
-
-def _replay(_key, edits: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
-    if names.empty:
-        return pd.DataFrame({"orig_name": pd.Series([], dtype=object), "final_name": pd.Series([], dtype=object),
-                             "deleted": pd.Series([], dtype=bool)})
-    return replay_component(edits, names)
+def planet_moves(edits: DataFrame) -> DataFrame:
+    """Planet edits that remove a token from `name`: deletes, and renames to another name."""
+    is_move = ((F.col("op") == "delete")
+               | ((F.col("op") == "rename") & F.col("new_name").isNotNull() & (F.col("new_name") != F.col("name"))))
+    return (edits.where((F.col("target") == "planet") & F.col("name").isNotNull() & is_move)
+            .select("edit_id", "edited_at", "op", "name", "new_name"))
+
+
+def next_moves(moves: DataFrame, planet_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first move leaving a name after each arrival on it.
+
+    Returns (links, starts): links has id (a move) and nxt (the move its token
+    takes next: for a rename, the first move leaving the new name after it; NULL
+    for a delete or when none follows); starts has pl_name and first (the first
+    move on a stored planet's own name), for planets with such a move.
+    """
+    timed = moves.select("op", "name", "new_name", F.col("edited_at").cast("timestamp").alias("_at"),
+                         F.col("edit_id").cast("bigint").alias("_id"))
+    departures = timed.select("name", "_at", "_id", F.struct("_at", "_id").alias("_dep"),
+                              F.lit(None).cast("bigint").alias("_src"), F.lit(None).cast("string").alias("_planet"))
+    no_move = F.lit(None).cast(departures.schema["_dep"].dataType)
+    arrivals = timed.where(F.col("op") == "rename").select(
+        F.col("new_name").alias("name"), "_at", "_id", no_move.alias("_dep"),
+        F.col("_id").alias("_src"), F.lit(None).cast("string").alias("_planet"))
+    touched = planet_names.select("pl_name").where(F.col("pl_name").isNotNull()).join(
+        moves.select(F.col("name").alias("pl_name")).distinct(), "pl_name", "left_semi")
+    initial = touched.select(
+        F.col("pl_name").alias("name"), F.lit(None).cast("timestamp").alias("_at"),
+        F.lit(None).cast("bigint").alias("_id"), no_move.alias("_dep"),
+        F.lit(None).cast("bigint").alias("_src"), F.col("pl_name").alias("_planet"))
+    # Newest first, so "first move at or after this event" is a running minimum;
+    # starting tokens (no time) come last and see every move on their name.
+    later = (Window.partitionBy("name").orderBy(F.desc_nulls_last("_at"), F.desc_nulls_last("_id"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    events = (departures.unionByName(arrivals).unionByName(initial)
+              .withColumn("_next", F.min("_dep").over(later)["_id"]))
+    from_renames = events.where(F.col("_src").isNotNull()).select(F.col("_src").alias("id"),
+                                                                    F.col("_next").alias("nxt"))
+    links = moves.select(F.col("edit_id").cast("bigint").alias("id")).join(from_renames, "id", "left")
+    starts = events.where(F.col("_planet").isNotNull()).select(F.col("_planet").alias("pl_name"),
+                                                                F.col("_next").alias("first"))
+    return links, starts.where(F.col("first").isNotNull())
 
 
 def planet_edit_outcomes(planet_names: DataFrame, edits: DataFrame) -> DataFrame:
-    """For each current planet name touched by planet edits: its final name, or deleted."""
-    pe = edits.where((F.col("target") == "planet") & F.col("op").isin("delete", "rename")).select(
-        "edit_id", "edited_at", "op", "name", "new_name")
-    vertices = (pe.select(F.col("name").alias("v"))
-                .unionByName(pe.where(F.col("op") == "rename").select(F.col("new_name").alias("v"))))
-    edges = pe.where(F.col("op") == "rename").select(F.col("name").alias("a"), F.col("new_name").alias("b"))
-    comps = connected_components(vertices, edges)
-    keyed_edits = pe.join(comps.select(F.col("v").alias("name"), F.col("comp").alias("comp")), "name")
-    keyed_names = planet_names.select("pl_name").join(
-        comps.select(F.col("v").alias("pl_name"), F.col("comp").alias("comp")), "pl_name")
-    return (keyed_edits.groupBy("comp").cogroup(keyed_names.groupBy("comp"))
-            .applyInPandas(_replay, OUTCOME_SCHEMA))
+    """For each stored planet that a planet edit reaches: its final name, or deleted.
+
+    Columns orig_name, final_name, deleted.  Evaluating the result fails when a
+    rename lands on the name of another current planet.
+    """
+    moves = planet_moves(distinct_edits(edits))
+    links, starts = next_moves(moves, planet_names)
+    ends = chain_ends(links)
+    last = moves.select(F.col("edit_id").cast("bigint").alias("end"), F.col("op").alias("_op"), F.col("new_name").alias("_to"))
+    outcome = (starts.join(ends.select(F.col("id").alias("first"), "end"), "first")
+               .join(last, "end")
+               .select(F.col("pl_name").alias("orig_name"), "end",
+                       F.when(F.col("_op") == "rename", F.col("_to")).alias("final_name"),
+                       (F.col("_op") == "delete").alias("deleted")))
+    # Two tokens whose chains reach the same move sat on one name together.
+    shared = (outcome.groupBy("end").agg(F.count(F.lit(1)).alias("_tokens"))
+              .where(F.col("_tokens") > 1).select("end", F.lit(True).alias("_shared")))
+    # Two survivors on one name: two renamed tokens, or a renamed token and an untouched planet.
+    renamed = outcome.where(~F.col("deleted")).select("final_name")
+    untouched = (planet_names.select(F.col("pl_name").alias("final_name"))
+                 .join(starts.select(F.col("pl_name").alias("final_name")), "final_name", "left_anti"))
+    crowded = (renamed.unionByName(untouched.join(renamed.distinct(), "final_name", "left_semi"))
+               .groupBy("final_name").agg(F.count(F.lit(1)).alias("_holders"))
+               .where(F.col("_holders") > 1).select("final_name", F.lit(True).alias("_crowded")))
+    checked = outcome.join(shared, "end", "left").join(crowded, "final_name", "left")
+    clash = F.coalesce(F.col("_shared"), F.lit(False)) | (
+        F.coalesce(F.col("_crowded"), F.lit(False)) & ~F.col("deleted"))
+    return checked.select(
+        "orig_name",
+        F.when(clash, F.raise_error(F.lit(COLLISION_MESSAGE)).cast("string"))
+        .otherwise(F.col("final_name")).alias("final_name"),
+        "deleted")
 
 
 def apply_outcomes(planets: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from skycatalog.plans import edits
-from skycatalog.plans.edits import replay_component
 from tests.raw import EDITS_SCHEMA
 
 PLANETS_SCHEMA = "pl_name string, star_name string, visualization_url string"
@@ -80,12 +79,43 @@ def test_rename_onto_existing_name_fails(spark):
         sequential(PLANETS, feed)
 
 
-def test_replay_component_directly():
-    import pandas as pd
+def _random_feed(rng, names, n):
+    ops = ["rename", "rename", "rename", "delete", "other"]
+    feed = []
+    for i in range(n):
+        op = rng.choice(ops)
+        name = rng.choice(names)
+        new_name = rng.choice(names + [None]) if op == "rename" else None
+        feed.append((i, t(1 + rng.randrange(5)), "planet", op, name, new_name, ""))
+    return feed
 
-    feed = pd.DataFrame(FEED[:3], columns=["edit_id", "edited_at", "target", "op", "name", "new_name", "reason"])
-    out = replay_component(feed, pd.DataFrame({"pl_name": ["A"]}))
-    assert out.to_dict("records") == [{"orig_name": "A", "final_name": "D", "deleted": False}]
+
+def _sequential_or_error(planets, feed):
+    try:
+        return sequential(planets, [e for e in feed if not (e[3] == "rename" and e[5] is None)])
+    except ValueError:
+        return "error"
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_random_feeds_match_sequential_replay(spark, seed):
+    """Random rename and delete feeds over a few names (made up): same planets, or both fail."""
+    import random
+
+    rng = random.Random(seed)
+    names = ["A", "B", "C", "D", "E", "F", "G"]
+    planets = {n: "S1" for n in rng.sample(names, 3)}
+    feed = _random_feed(rng, names, 25)
+    df = spark.createDataFrame([(k, v, f"url/{k}") for k, v in planets.items()], PLANETS_SCHEMA)
+    systems = spark.createDataFrame([("Y",)], "system_key string")
+    stars = spark.createDataFrame([("S1", "Y")], "star_name string, system_key string")
+    expected = _sequential_or_error(planets, feed)
+    after = edits.apply_catalog_edits(systems, stars, df, spark.createDataFrame(feed, EDITS_SCHEMA))["planets"]
+    if expected == "error":
+        with pytest.raises(PySparkException):
+            after.collect()
+    else:
+        assert {r.pl_name: r.star_name for r in after.collect()} == expected
 
 
 def test_delete_systems_keeps_planets(spark):
