@@ -103,6 +103,33 @@ def sequence_by(df: DataFrame, order: Sequence[str], out: str, partitions: int |
             .drop("_pid", "_local", "_off"))
 
 
+def suffix_min(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+               partitions: int | None = None) -> DataFrame:
+    """For each row, the smallest `value` among the rows of its key at or after it in `order`.
+
+    `order` sorts ascending with NULLs first.  The rows are range-partitioned on
+    (key, order), so one key with a large share of the rows is spread over many
+    partitions instead of one task.  Each partition takes a running minimum per key
+    from its end; a boundary table with one row per (partition, key) pair, at most
+    partitions + keys rows, then adds the minimum of the later partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordering = [F.asc_nulls_first(c) for c in order]
+    ranged = df.repartitionByRange(n, F.col(key), *ordering).withColumn("_pid", F.spark_partition_id())
+    backwards = (Window.partitionBy("_pid", key).orderBy(*[F.desc_nulls_last(c) for c in order])
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_local_min", F.min(value).over(backwards))
+    later = (Window.partitionBy(key).orderBy(F.desc("_pid"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    boundary = (local.groupBy("_pid", key).agg(F.min(value).alias("_part_min"))
+                .withColumn("_later_min", F.min("_part_min").over(later))
+                .select("_pid", key, "_later_min"))
+    return (local.join(boundary, ["_pid", key], "left")
+            .withColumn(out, F.least(F.col("_local_min"), F.col("_later_min")))
+            .drop("_pid", "_local_min", "_later_min"))
+
+
 def number_by_first_appearance(df: DataFrame, name: str, order: Sequence[str],
                                id_col: str, name_out: str | None = None) -> DataFrame:
     """Dense ids from 1 for the distinct non-NULL values of `name`, by first row in `order`."""

@@ -10,7 +10,8 @@ its name.  A *move* is a delete, or a rename to a different name; a move on a
 name applies exactly when a token sits there, and the token then dies or moves
 to the new name.  So a token that arrives on a name (or starts there) next takes
 the first move leaving that name after its arrival.  That "next move" is a
-running minimum over each name's events in time order; following next moves from
+suffix minimum over each name's events in time order, range-partitioned so that
+a name with many edits is spread over many tasks; following next moves from
 each planet's first move is a chain, resolved by pointer jumping in about log2 of
 the chain length rounds.  A token's last move gives its outcome.
 
@@ -22,12 +23,12 @@ with keyed aggregates, and evaluating the result then fails.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skycatalog.functions.names import visualization_url
 from skycatalog.operators.graph import chain_ends
-from skycatalog.operators.relational import delete_keys, insert_if_absent, set_null_where_deleted
+from skycatalog.operators.relational import delete_keys, insert_if_absent, set_null_where_deleted, suffix_min
 
 COLLISION_MESSAGE = "a rename gives a planet the name of another current planet"
 
@@ -73,12 +74,10 @@ def next_moves(moves: DataFrame, planet_names: DataFrame) -> tuple[DataFrame, Da
         F.col("pl_name").alias("name"), F.lit(None).cast("timestamp").alias("_at"),
         F.lit(None).cast("bigint").alias("_id"), no_move.alias("_dep"),
         F.lit(None).cast("bigint").alias("_src"), F.col("pl_name").alias("_planet"))
-    # Newest first, so "first move at or after this event" is a running minimum;
-    # starting tokens (no time) come last and see every move on their name.
-    later = (Window.partitionBy("name").orderBy(F.desc_nulls_last("_at"), F.desc_nulls_last("_id"))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    events = (departures.unionByName(arrivals).unionByName(initial)
-              .withColumn("_next", F.min("_dep").over(later)["_id"]))
+    # "First move at or after this event" on the same name; starting tokens have
+    # no time, sort first and so see every move on their name.
+    events = suffix_min(departures.unionByName(arrivals).unionByName(initial), "name", ["_at", "_id"],
+                        "_dep", "_first_dep").withColumn("_next", F.col("_first_dep")["_id"])
     from_renames = events.where(F.col("_src").isNotNull()).select(F.col("_src").alias("id"),
                                                                     F.col("_next").alias("nxt"))
     links = moves.select(F.col("edit_id").cast("bigint").alias("id")).join(from_renames, "id", "left")
