@@ -8,15 +8,17 @@ Jobs that publish or keep progress write below the session's shared work folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycatalog.plans import analytics, details, edits, enrich, hierarchy, imputation, merge, quality
 from skycatalog.plans.build import CatalogBuild, check_planet_type_enum as _enum_violations
-from skycatalog.plans.refresh import run_full_refresh as _refresh
+from skycatalog.plans.refresh import run_full_refresh as _refresh, stage_merged_and_labels
 from skycatalog.schemas import EXAMPLE_PAGE_BASE
 from skycatalog.session import scratch_path
-from skycatalog.sinks.snapshot import publish_tables
+from skycatalog.sinks.snapshot import new_version_name, publish_tables, remove_own_folder
 from skycatalog.sources.ingest import first_n_rows
 from skycatalog.sources.tables import load_sources
 
@@ -330,39 +332,45 @@ def _edits(spark: SparkSession, b: CatalogBuild) -> DataFrame:
     return feed if feed is not None else spark.createDataFrame([], EDITS_SCHEMA)
 
 
-def _publish(spark: SparkSession, b: CatalogBuild, changed: dict[str, DataFrame], out_root: str | None,
-             purpose: str) -> str:
-    tables = {**b.tables(), **changed}
-    return publish_tables(tables, f"{out_root or scratch_path(spark, purpose)}/snapshots")
+def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purpose: str,
+                    edit: Callable[[SparkSession, CatalogBuild], dict[str, DataFrame]]) -> str:
+    """Build the tables once from staged merged rows and labels, apply `edit`, publish all five.
+
+    The staging folder is this run's own and is removed after the publish.
+    """
+    root = out_root or scratch_path(spark, purpose)
+    staging = f"{root}/staging/{new_version_name()}"
+    try:
+        b = stage_merged_and_labels(catalog_build(spark, folder), staging)
+        return publish_tables({**b.tables(), **edit(spark, b)}, f"{root}/snapshots")
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def apply_catalog_edits(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Apply the edit feed and publish systems, stars and planets after it; return the planets."""
-    b = catalog_build(spark, folder)
-    after = edits.apply_catalog_edits(b.systems, b.stars, b.planets, _edits(spark, b))
-    snapshot = _publish(spark, b, after, out_root, "edits")
+    snapshot = _publish_edited(spark, folder, out_root, "edits", lambda s, b: edits.apply_catalog_edits(
+        b.systems, b.stars, b.planets, _edits(s, b), planet_names=b.planet_core.select("pl_name")))
     return spark.read.parquet(f"{snapshot}/planets")
 
 
 def delete_stars_set_null(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Delete the stars named by delete edits; publish; return planets with NULL star references."""
-    b = catalog_build(spark, folder)
-    after = edits.delete_stars_set_null(b.stars, b.planets, _edits(spark, b))
-    snapshot = _publish(spark, b, after, out_root, "delete-stars")
+    snapshot = _publish_edited(spark, folder, out_root, "delete-stars", lambda s, b: edits.delete_stars_set_null(
+        b.stars, b.planets, _edits(s, b)))
     return spark.read.parquet(f"{snapshot}/planets")
 
 
 def delete_systems_set_null(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Delete the systems named by delete edits; publish; return stars with NULL system references."""
-    b = catalog_build(spark, folder)
-    after = edits.delete_systems_set_null(b.systems, b.stars, _edits(spark, b))
-    snapshot = _publish(spark, b, after, out_root, "delete-systems")
+    snapshot = _publish_edited(spark, folder, out_root, "delete-systems",
+                               lambda s, b: edits.delete_systems_set_null(b.systems, b.stars, _edits(s, b)))
     return spark.read.parquet(f"{snapshot}/stars")
 
 
 def rename_planets(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return edits.rename_planets(b.planets, _edits(spark, b))
+    return edits.rename_planets(b.planets, _edits(spark, b), planet_names=b.planet_core.select("pl_name"))
 
 
 def insert_new_planets(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

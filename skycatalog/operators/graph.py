@@ -11,12 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skycatalog.session import work_dir
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from skycatalog.session import checkpointed
 
 
 def follow_links(spark: SparkSession, starts: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -30,7 +25,7 @@ def follow_links(spark: SparkSession, starts: DataFrame, links: DataFrame, max_r
                           F.array(F.col("start")).alias("path"), F.lit(False).alias("cycle"),
                           F.lit(True).alias("active"))
     done = None
-    state = _checkpointed(state)
+    state = checkpointed(state)
     for _ in range(max_rounds):
         active = state.where(F.col("active"))
         finished = state.where(~F.col("active"))
@@ -41,7 +36,7 @@ def follow_links(spark: SparkSession, starts: DataFrame, links: DataFrame, max_r
         has_next = F.col("dst").isNotNull()
         revisit = has_next & F.array_contains(F.col("path"), F.col("dst"))
         advance = has_next & ~revisit
-        state = _checkpointed(stepped.select(
+        state = checkpointed(stepped.select(
             "start",
             F.when(advance, F.col("dst")).otherwise(F.col("last")).alias("last"),
             F.when(advance, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
@@ -62,10 +57,10 @@ def chain_ends(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     length L is resolved in about log2(L) rounds, each one join on the pointer.
     Returns id and `end`.
     """
-    state = _checkpointed(links.select("id", F.coalesce(F.col("nxt"), F.col("id")).alias("to")))
+    state = links.select("id", F.coalesce(F.col("nxt"), F.col("id")).alias("to"))
     for _ in range(max_rounds):
         target = state.select(F.col("id").alias("_tid"), F.col("to").alias("_tto"))
-        stepped = _checkpointed(
+        stepped = checkpointed(
             state.join(target, state["to"] == target["_tid"], "left")
             .select("id", F.coalesce(F.col("_tto"), F.col("to")).alias("to"),
                     (F.coalesce(F.col("_tto"), F.col("to")) != F.col("to")).alias("_moved")))

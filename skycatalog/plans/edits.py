@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from skycatalog.functions.names import visualization_url
 from skycatalog.operators.graph import chain_ends
 from skycatalog.operators.relational import delete_keys, insert_if_absent, set_null_where_deleted, suffix_min
+from skycatalog.session import checkpointed
 
 COLLISION_MESSAGE = "a rename gives a planet the name of another current planet"
 
@@ -76,8 +77,9 @@ def next_moves(moves: DataFrame, planet_names: DataFrame) -> tuple[DataFrame, Da
         F.lit(None).cast("bigint").alias("_src"), F.col("pl_name").alias("_planet"))
     # "First move at or after this event" on the same name; starting tokens have
     # no time, sort first and so see every move on their name.
-    events = suffix_min(departures.unionByName(arrivals).unionByName(initial), "name", ["_at", "_id"],
-                        "_dep", "_first_dep").withColumn("_next", F.col("_first_dep")["_id"])
+    events = checkpointed(
+        suffix_min(departures.unionByName(arrivals).unionByName(initial), "name", ["_at", "_id"],
+                   "_dep", "_first_dep").select("_src", "_planet", F.col("_first_dep")["_id"].alias("_next")))
     from_renames = events.where(F.col("_src").isNotNull()).select(F.col("_src").alias("id"),
                                                                     F.col("_next").alias("nxt"))
     links = moves.select(F.col("edit_id").cast("bigint").alias("id")).join(from_renames, "id", "left")
@@ -140,22 +142,27 @@ def apply_outcomes(planets: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def apply_catalog_edits(systems: DataFrame, stars: DataFrame, planets: DataFrame,
-                        edits: DataFrame) -> dict[str, DataFrame]:
-    """Systems, stars and planets after all edits."""
+                        edits: DataFrame, planet_names: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Systems, stars and planets after all edits.
+
+    planet_names (column pl_name) may name the planets from a cheaper plan than
+    `planets`, for example the build's planets before labelling.
+    """
     edits = distinct_edits(edits)
     gone_systems = deleted_names(edits, "system")
     gone_stars = deleted_names(edits, "star")
     systems_after = delete_keys(systems, "system_key", gone_systems)
     stars_after = set_null_where_deleted(delete_keys(stars, "star_name", gone_stars), "system_key", gone_systems)
     planets_after = apply_outcomes(set_null_where_deleted(planets, "star_name", gone_stars),
-                                   planet_edit_outcomes(planets, edits))
+                                   planet_edit_outcomes(planets if planet_names is None else planet_names,
+                                                        edits))
     return {"systems": systems_after, "stars": stars_after, "planets": planets_after}
 
 
-def rename_planets(planets: DataFrame, edits: DataFrame) -> DataFrame:
-    """Planets after the rename edits alone, applied in time order."""
+def rename_planets(planets: DataFrame, edits: DataFrame, planet_names: DataFrame | None = None) -> DataFrame:
+    """Planets after the rename edits alone, applied in time order (planet_names as above)."""
     renames = distinct_edits(edits).where(F.col("op") == "rename")
-    return apply_outcomes(planets, planet_edit_outcomes(planets, renames))
+    return apply_outcomes(planets, planet_edit_outcomes(planets if planet_names is None else planet_names, renames))
 
 
 def delete_stars_set_null(stars: DataFrame, planets: DataFrame, edits: DataFrame) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a catalog session should have: adaptive execution (runtime broadcast
 # choice, partition coalescing, skew-join splitting), UTC timestamps, no UI.
@@ -59,3 +59,9 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path below the work folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df computed once and written to the shared work folder, with its lineage cut."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -132,7 +132,8 @@ def stream_catalog_edits(spark: SparkSession, folder: str, state_root: str | Non
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(["edit_id"]).write.mode("overwrite").parquet(f"{root}/edits/batch={batch_id}")
         logged = spark.read.parquet(f"{root}/edits").drop("batch")
-        after = edit_plans.apply_catalog_edits(build.systems, build.stars, build.planets, logged)
+        after = edit_plans.apply_catalog_edits(build.systems, build.stars, build.planets, logged,
+                                               planet_names=build.planet_core.select("pl_name"))
         publish_tables({**build.tables(), **after}, f"{root}/snapshots")
 
     _run(feed.writeStream.foreachBatch(write), f"{root}/checkpoint")
