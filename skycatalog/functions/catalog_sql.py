@@ -105,5 +105,27 @@ def register_catalog_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> l
     return list(views)
 
 
+# Per planet, the catalog's SQL functions applied over the details view and the planets table.
+PLANET_REPORT_SQL = """
+SELECT d.pl_name,
+       get_planet_order_in_system(d.pl_name, d.star_name) AS planet_order_in_system,
+       calculate_planet_density(d.planet_radius_earth_radii, d.planet_mass_earth_masses) AS density_kgm3,
+       check_hz_status_csv(d.orbit_semi_major_axis_au, d.hz_conservative_inner_au, d.hz_conservative_outer_au,
+                           d.hz_optimistic_inner_au, d.hz_optimistic_outer_au) AS hz_status_from_csv,
+       check_hz_status_calculated(d.orbit_semi_major_axis_au, d.star_luminosity_logsol) AS hz_status_calculated,
+       classify_star_by_temp(d.star_temperature_k) AS star_spectral_class_approx,
+       convert_pc_to_ly(d.distance_pc) AS distance_ly,
+       get_method_planet_count(p.method_id) AS method_planet_count,
+       get_facility_planet_count(p.facility_id) AS facility_planet_count
+FROM v_planet_details_comparison d JOIN planets p ON p.pl_name = d.pl_name
+"""
+
+
+def planet_sql_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Register the SQL surface over `tables` and run PLANET_REPORT_SQL."""
+    register_catalog_sql(spark, tables)
+    return spark.sql(PLANET_REPORT_SQL)
+
+
 def function_names() -> list[str]:
     return [f[0] for f in PURE_FUNCTIONS + TABLE_FUNCTIONS]

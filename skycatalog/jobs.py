@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skycatalog.functions.catalog_sql import planet_sql_report
 from skycatalog.plans import analytics, details, edits, enrich, hierarchy, imputation, merge, quality
 from skycatalog.plans.build import CatalogBuild, check_planet_type_enum as _enum_violations
 from skycatalog.plans.refresh import run_full_refresh as _refresh, stage_merged_and_labels
@@ -160,6 +161,11 @@ def lookup_planet(spark: SparkSession, folder: str, name: str = "Brannoc 4 b") -
     return details.lookup_planet(_details(catalog_build(spark, folder)), name)
 
 
+def sql_planet_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per planet, the catalog's SQL functions over the registered details view and planets table."""
+    return planet_sql_report(spark, catalog_build(spark, folder).tables())
+
+
 def planet_order_in_star(spark: SparkSession, folder: str) -> DataFrame:
     return details.planet_order_in_star(catalog_build(spark, folder).planet_core)
 

@@ -255,6 +255,13 @@ FETCH_WORKLIST_SQL = _with("""
 SELECT pl_name, 'https://catalog.example/exoplanet-catalog/' || replace(lower(pl_name), ' ', '-') || '/' AS url
 FROM names WHERE pl_name NOT IN (SELECT pl_name FROM cache) ORDER BY pl_name""")
 PLANET_DETAILS_SQL = _with("SELECT * FROM details")
+SQL_PLANET_REPORT_SQL = _with("""
+SELECT d.pl_name, d.planet_order_in_system, d.density_kgm3, d.hz_status_from_csv, d.hz_status_calculated,
+       d.star_spectral_class_approx, d.distance_ly,
+       CAST((SELECT count(*) FROM planets q WHERE q.method_id = p.method_id) AS INTEGER) AS method_planet_count,
+       CAST((SELECT count(*) FROM planets q WHERE q.facility_id = p.facility_id) AS INTEGER)
+         AS facility_planet_count
+FROM details d JOIN planets p ON p.pl_name = d.pl_name""")
 DISCOVERY_SUMMARY_SQL = _with("""
 SELECT m.method_name, f.facility_name, count(p.pl_name) AS number_of_planets, avg(p.esi) AS average_esi,
   avg(p.orbit_semi_major_axis_au) AS average_sma_au, avg(sy.distance_pc) AS average_distance_pc
@@ -441,6 +448,7 @@ def statements() -> dict[str, str]:
         "write_type_cache": WRITE_TYPE_CACHE_SQL,
         "fetch_worklist": FETCH_WORKLIST_SQL,
         "planet_details": PLANET_DETAILS_SQL,
+        "sql_planet_report": SQL_PLANET_REPORT_SQL,
         "discovery_summary": DISCOVERY_SUMMARY_SQL,
         "planet_densities": PLANET_DENSITIES_SQL,
         "system_distances_ly": SYSTEM_DISTANCES_LY_SQL,
