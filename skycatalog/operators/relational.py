@@ -1,8 +1,13 @@
 """General relational operators used by the catalog jobs.
 
-Every operator takes and returns DataFrames and runs no action, except
-`broadcast_if_small`, which counts a side before it hints a broadcast.  Keys and
-orderings are arguments, so the same operator serves several tables.
+Every operator takes and returns DataFrames.  Most run no action; two kinds do:
+`broadcast_if_small` counts a side before it hints a broadcast, and the
+range-partitioned operators (`sequence_by`, `suffix_min`, `rank_within_groups`)
+write their range-partitioned rows once to the shared checkpoint folder.  Range
+bounds come from sampling, and a sample of rows that arrive from a shuffle in no
+fixed order can differ between two evaluations; the operators read the partition
+id of each row twice, so it must be fixed once.  Keys and orderings are
+arguments, so the same operator serves several tables.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skycatalog.session import checkpointed
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns a job requires."""
@@ -90,7 +97,7 @@ def sequence_by(df: DataFrame, order: Sequence[str], out: str, partitions: int |
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _range_partitioned(df, n, *order)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -116,7 +123,7 @@ def suffix_min(df: DataFrame, key: str, order: Sequence[str], value: str, out: s
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.asc_nulls_first(c) for c in order]
-    ranged = df.repartitionByRange(n, F.col(key), *ordering).withColumn("_pid", F.spark_partition_id())
+    ranged = _range_partitioned(df, n, F.col(key), *ordering)
     backwards = (Window.partitionBy("_pid", key).orderBy(*[F.desc_nulls_last(c) for c in order])
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local_min", F.min(value).over(backwards))
@@ -166,15 +173,30 @@ def set_null_where_deleted(child: DataFrame, fk: str, deleted: DataFrame,
         for c in child.columns])
 
 
-def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str) -> DataFrame:
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str,
+                       partitions: int | None = None) -> DataFrame:
     """1-based position of each row in its group by `order`; NULL when the group key is NULL.
 
-    Rows without a group key skip the window, so they never pile up in one task.
+    The rows are range-partitioned on (group, order), so a group with a large share
+    of the rows is spread over many partitions.  Each partition numbers its rows per
+    group; a boundary table with one row per (partition, group) pair, at most
+    partitions + groups rows, adds the rows of the same group in earlier partitions.
+    Rows without a group key skip the numbering, so they never pile up in one task.
     """
-    w = Window.partitionBy(group).orderBy(*order)
-    keyed = df.where(F.col(group).isNotNull()).withColumn(out, F.row_number().over(w))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.where(F.col(group).isNotNull())
+    ranged = _range_partitioned(keyed, n, F.col(group), *order)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    boundary = (local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                .select("_pid", group, "_before"))
+    ranked = (local.join(boundary, ["_pid", group], "left")
+              .withColumn(out, (F.col("_local") + F.col("_before")).cast(T.IntegerType()))
+              .drop("_pid", "_local", "_before"))
     loose = df.where(F.col(group).isNull()).withColumn(out, F.lit(None).cast(T.IntegerType()))
-    return keyed.unionByName(loose)
+    return ranked.unionByName(loose)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -186,3 +208,8 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only when a count shows the side is small; else leave it to the planner."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def _range_partitioned(df: DataFrame, n: int, *order) -> DataFrame:
+    """df range-partitioned on `order` with each row's partition id in `_pid`, written once."""
+    return checkpointed(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))

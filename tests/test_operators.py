@@ -36,3 +36,29 @@ def test_chain_ends_on_a_long_chain_and_a_forest(spark):
     got = {r.id: r.end for r in chain_ends(df).collect()}
     assert all(got[i] == 99 for i in range(100))
     assert got[200] == got[202] == got[201] == 201 and got[300] == 300
+
+
+def test_rank_within_groups_spreads_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from skycatalog.operators.relational import rank_within_groups
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        group = "hot" if i % 4 else rng.choice(["a", "b", None])
+        axis = None if rng.random() < 0.1 else float(rng.randrange(50))
+        rows.append((f"p{i:03d}", group, axis))
+    df = spark.createDataFrame(rows, "name string, g string, axis double")
+    got = {r.name: r.rank for r in rank_within_groups(
+        df, "g", [F.asc_nulls_last("axis"), F.asc("name")], "rank", partitions=5).collect()}
+
+    def order(r):
+        return (r[2] is None, r[2] or 0.0, r[0])
+
+    expected = {}
+    for g in {r[1] for r in rows}:
+        members = sorted((r for r in rows if r[1] == g), key=order)
+        for pos, r in enumerate(members, 1):
+            expected[r[0]] = None if g is None else pos
+    assert got == expected
