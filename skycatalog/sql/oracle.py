@@ -399,9 +399,10 @@ FROM (SELECT sy_name, hostname, CASE WHEN isnan(st_teff) THEN NULL ELSE st_teff
         CASE WHEN isnan(st_lum) THEN NULL ELSE st_lum END AS l FROM stellar_hosts)
 GROUP BY sy_name, hostname"""
 CATALOG_DUPLICATE_NAMES_SQL = """
-SELECT pl_name, count(*) AS rows, min(row_no) AS kept_row_no, arg_min(hostname, row_no) AS kept_hostname,
-  count(DISTINCT hostname) AS hostnames
-FROM planet_catalog WHERE pl_name IS NOT NULL GROUP BY pl_name HAVING count(*) >= 2"""
+SELECT g.pl_name, g.rows, g.kept_row_no, c.hostname AS kept_hostname, g.hostnames
+FROM (SELECT pl_name, count(*) AS rows, min(row_no) AS kept_row_no, count(DISTINCT hostname) AS hostnames
+      FROM planet_catalog WHERE pl_name IS NOT NULL GROUP BY pl_name HAVING count(*) >= 2) g
+JOIN planet_catalog c ON c.row_no = g.kept_row_no"""
 DROPPED_ROWS_REPORT_SQL = _with("""
 SELECT 'star' AS entity, star_name AS name, system_key AS parent, 'unknown_system' AS reason
 FROM star_rows WHERE system_key IS NULL OR system_key NOT IN (SELECT system_key FROM systems)

@@ -1,6 +1,7 @@
 """Shared fixtures: a local Spark session and the folder of sample tables.
 
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
+TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1, and `odd`, a small
+copy of the tables with NULLs, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -40,3 +41,8 @@ def sample(spark) -> str:
 @pytest.fixture(scope="session")
 def medium(spark) -> str:
     return os.path.join(data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark) -> str:
+    return os.path.join(data_dir(), "odd")
