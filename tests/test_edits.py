@@ -131,3 +131,18 @@ def test_insert_if_absent_keeps_existing_rows(spark):
     batch = spark.createDataFrame([("A", "S9", "new"), ("B", "S1", "new")], PLANETS_SCHEMA)
     got = {r.pl_name: r.visualization_url for r in edits.insert_new_planets(existing, batch).collect()}
     assert got == {"A": "old", "B": "new"}
+
+
+def test_busy_name_matches_sequential_replay(spark):
+    """One planet renamed back and forth 301 times, ending as B and then Z (made up), among quiet edits."""
+    feed = []
+    for i in range(301):
+        old, new = ("A", "B") if i % 2 == 0 else ("B", "A")
+        feed.append((i, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=i), "planet", "rename", old, new, ""))
+    feed.append((1000, t(20), "planet", "rename", "E", "E3", ""))
+    feed.append((1001, t(21), "planet", "delete", "F", None, ""))
+    feed.append((1002, t(22), "planet", "rename", "B", "Z", ""))
+    systems = spark.createDataFrame([("Y",)], "system_key string")
+    after = edits.apply_catalog_edits(systems, stars_df(spark), planets_df(spark),
+                                      spark.createDataFrame(feed, EDITS_SCHEMA))["planets"]
+    assert {r.pl_name: r.star_name for r in after.collect()} == sequential(PLANETS, feed)
