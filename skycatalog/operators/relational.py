@@ -65,26 +65,28 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the first whole row per key, by `order` ascending, NULL values included.
 
-    Written as a grouped min over a struct that leads with the order columns, so
-    map-side partial aggregation collapses a hot key before the shuffle and no task
-    ever holds all rows of one key.  Rows whose key is NULL form one group each key
-    value; callers drop NULL keys first when they must not be kept.
+    One `min_by` per column over a struct of the order columns: the order struct
+    is never NULL and unique per row, so every column comes from the same first
+    row.  Map-side partial aggregation collapses a hot key before the shuffle, no
+    task holds a whole group, and columns that no later step reads are pruned from
+    the aggregate and so from the scan.  Rows whose key is NULL form one group;
+    callers drop NULL keys first when they must not be kept.
     """
-    keys = list(keys)
-    cols = [c for c in (columns or df.columns) if c not in keys]
-    ordered = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    best = F.min(F.struct(*ordered, *[F.col(c) for c in cols])).alias("_first")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols])
+    return _extreme_per_key(df, keys, order, columns, F.min_by)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep the last whole row per key, by `order` ascending (a grouped max)."""
+    """Keep the last whole row per key, by `order` ascending (one `max_by` per column)."""
+    return _extreme_per_key(df, keys, order, columns, F.max_by)
+
+
+def _extreme_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                     columns: Sequence[str] | None, pick) -> DataFrame:
     keys = list(keys)
     cols = [c for c in (columns or df.columns) if c not in keys]
-    ordered = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    best = F.max(F.struct(*ordered, *[F.col(c) for c in cols])).alias("_last")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols])
+    ordered = df.withColumn("_ord", F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]))
+    return ordered.groupBy(*keys).agg(*[pick(F.col(c), F.col("_ord")).alias(c) for c in cols]).select(*keys, *cols)
 
 
 def sequence_by(df: DataFrame, order: Sequence[str], out: str, partitions: int | None = None) -> DataFrame:
