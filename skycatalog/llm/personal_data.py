@@ -93,22 +93,27 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SU
     """
     # Words cut by the edge of the context are left out.
     whole = F.concat_ws(" ", F.regexp_replace("before", r"^\p{L}+", ""), F.regexp_replace("after", r"\p{L}+$", ""))
-    beside = spans.select(F.lower("value").alias("entity"), F.xxhash64("before", "after").alias("context"),
-                          F.explode(_terms(whole)).alias("term")).distinct()
-    joint = checkpointed(beside.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_te"))
-                         .where(F.col("n_te") >= min_support))
-    candidates = broadcast_if_below(joint.select("term").distinct())
+    beside = spans.select(*DOC, F.lower("value").alias("entity"), F.xxhash64("before", "after").alias("context"),
+                          F.explode(_terms(whole)).alias("term"))
+    n_te = beside.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_te")).where(F.col("n_te") >= min_support)
+    n_e = (spans.select(*DOC, F.lower("value").alias("entity")).distinct()
+           .groupBy("entity").agg(F.count(F.lit(1)).alias("n_e")))
+    n = float(docs.count())
+    own = F.log(n / F.col("n_e"))
+
+    def disclosure(n_t: str) -> Column:
+        return F.log(F.least("n_te", "n_e") * n / (F.col(n_t) * F.col("n_e"))) / own
+
+    # A term stands in at least the documents where it is beside some entity.  That bound alone clears
+    # words that stand beside many entities, before any other text is searched for them.
+    at_least = beside.select(*DOC, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
+    joint = checkpointed(n_te.join(n_e, "entity").join(at_least, "term")
+                         .where((own > 0) & (disclosure("at_least") >= generalise_at)))
     text = text_or_empty()
     standing = checkpointed(docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(_terms(text)).alias("term"))
-                            .join(candidates, "term"))
-    n = docs.count()
+                            .join(broadcast_if_below(joint.select("term").distinct()), "term"))
     n_t = standing.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    n_e = (spans.select(*DOC, F.lower("value").alias("entity")).distinct()
-           .groupBy("entity").agg(F.count(F.lit(1)).alias("n_e")))
-    own = F.log(F.lit(float(n)) / F.col("n_e"))
-    shared = F.log(F.least("n_te", "n_t", "n_e") * float(n) / (F.col("n_t") * F.col("n_e")))
-    disclosed = (joint.join(n_t, "term").join(n_e, "entity").where(own > 0)
-                 .groupBy("term").agg(F.max(shared / own).alias("disclosure"))
+    disclosed = (joint.join(n_t, "term").groupBy("term").agg(F.max(disclosure("n_t")).alias("disclosure"))
                  .where(F.col("disclosure") >= generalise_at))
     kind = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
     return disclosed.select("term", kind.alias("kind")), standing
