@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skycatalog.llm.common import broadcast_if_below
+from skycatalog.session import checkpointed
 
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 5  # different pages a node needs before its entropy counts
@@ -166,6 +167,7 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_p
     unimportant = (style_tree(pages).where((F.col("part") == OPEN) & (F.col("importance") < min_importance)
                                            & (F.col("pages") >= min_pages))
                    .groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_drop")))
+    unimportant = checkpointed(unimportant)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
