@@ -8,6 +8,7 @@ Jobs that publish or keep progress write below the session's shared work folder
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from skycatalog.plans import analytics, details, edits, enrich, hierarchy, imput
 from skycatalog.plans.build import CatalogBuild, check_planet_type_enum as _enum_violations
 from skycatalog.plans.refresh import run_full_refresh as _refresh, stage_merged_and_labels
 from skycatalog.schemas import EXAMPLE_PAGE_BASE
-from skycatalog.session import scratch_path
-from skycatalog.sinks.snapshot import new_version_name, publish_tables, remove_own_folder
+from skycatalog.session import checkpointed, scratch_path, work_dir
+from skycatalog.sinks.snapshot import (
+    new_version_name, publish_tables, read_cache_version, remove_own_folder, write_cache_version)
 from skycatalog.sources.ingest import first_n_rows
 from skycatalog.sources.tables import load_sources
 
@@ -38,9 +40,15 @@ def _details(b: CatalogBuild) -> DataFrame:
 
 # Whole runs ---------------------------------------------------------------------------------
 
-def run_full_refresh(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Publish the five tables and a new type-cache version; one row per published table."""
-    return _refresh(load_sources(spark, folder), out_root or scratch_path(spark, "refresh"))
+def run_full_refresh(spark: SparkSession, folder: str, out_root: str | None = None,
+                     limit: int | None = None) -> DataFrame:
+    """Publish the five tables and a new type-cache version; one row per published table.
+
+    Without out_root, each source folder has its own place below the session's work folder, so a
+    second run finds the type cache of the first.  `limit` takes only the first catalog rows.
+    """
+    own = f"{work_dir(spark)}/refresh-{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+    return _refresh(load_sources(spark, folder), out_root or own, limit=limit)
 
 
 # Sources ------------------------------------------------------------------------------------
@@ -84,13 +92,20 @@ def fetch_worklist(spark: SparkSession, folder: str, page_base: str = EXAMPLE_PA
     return enrich.fetch_worklist(b.catalog, b.cache, page_base)
 
 
-def enrich_planet_types(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_build(spark, folder).labels
+def enrich_planet_types(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Label every planet name and write the answers as a new cache version."""
+    b = catalog_build(spark, folder)
+    b = CatalogBuild(b.sources, b.page_base, enrichment=checkpointed(b.enrichment))
+    write_cache_version(enrich.write_type_cache_rows(b.cache, b.enrichment), out_root or scratch_path(spark, "type-cache"))
+    return b.labels
 
 
-def write_type_cache(spark: SparkSession, folder: str) -> DataFrame:
+def write_type_cache(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Write a new cache version and return it as it reads back."""
     b = catalog_build(spark, folder)
-    return enrich.write_type_cache_rows(b.cache, b.enrichment)
+    root = out_root or scratch_path(spark, "type-cache")
+    write_cache_version(enrich.write_type_cache_rows(b.cache, b.enrichment), root)
+    return read_cache_version(spark, root).drop("row_no")
 
 
 def label_source_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """General relational operators used by the catalog jobs.
 
-Every operator takes and returns DataFrames.  Most run no action; two kinds do:
-`broadcast_if_small` counts a side before it hints a broadcast, and the
-range-partitioned operators (`sequence_by`, `suffix_min`, `rank_within_groups`)
+Every operator takes and returns DataFrames.  Most run no action; the
+range-partitioned operators (`sequence_by`, `suffix_min`, `rank_within_groups`) do: they
 write their range-partitioned rows once to the shared checkpoint folder.  Range
 bounds come from sampling, and a sample of rows that arrive from a shuffle in no
 fixed order can differ between two evaluations; the operators read the partition
@@ -207,11 +206,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return df.orderBy(*order).limit(k).withColumn(rank_col, F.row_number().over(w).cast(T.IntegerType()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when a count shows the side is small; else leave it to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _range_partitioned(df: DataFrame, n: int, *order) -> DataFrame:
     """df range-partitioned on `order` with each row's partition id in `_pid`, written once."""
     return checkpointed(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))

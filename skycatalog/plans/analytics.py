@@ -211,9 +211,9 @@ def constellation_summary(systems: DataFrame, stars: DataFrame, planets: DataFra
 
 def approx_density_quantiles(planets: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of density per type (rank error about n / accuracy)."""
-    d = planets.select("planet_type", _density().cast(DOUBLE).alias("d")).where(F.col("d").isNotNull())
+    d = planets.select("planet_type", _density().cast(DOUBLE).alias("d"))
     q = d.groupBy("planet_type").agg(
-        F.count(F.lit(1)).alias("with_density"),
+        F.count("d").alias("with_density"),
         F.percentile_approx("d", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("planet_type", "with_density", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p75"))

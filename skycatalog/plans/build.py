@@ -42,10 +42,13 @@ def valid_planet_type(c):
     return c.isNull() | c.isin(*PLANET_TYPES)
 
 
-def checked_planet_type(c):
-    """The label, or a failing expression when it is not NULL and not an allowed label."""
-    return F.when(valid_planet_type(c), c).otherwise(
-        F.raise_error(F.concat(F.lit("planet type outside the allowed labels: "), c)))
+def allowed_planet_type(c):
+    """A row condition that is true for NULL and the allowed labels and fails on any other.
+
+    It belongs in a `where`: a failing column would be pruned by queries that don't read it.
+    """
+    return F.when(valid_planet_type(c), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("planet type outside the allowed labels: "), c)).cast("boolean"))
 
 
 def build_lookup(merged: DataFrame, name: str, id_col: str, name_out: str) -> DataFrame:
@@ -102,9 +105,10 @@ PLANET_COLUMNS = ["pl_name", "star_name", "method_id", "facility_id", "planet_ty
 def label_planets(core: DataFrame, labels: DataFrame, check: bool = True) -> DataFrame:
     """Attach each planet's label ('Unknown' without one); fail on a label outside the allowed ones."""
     labelled = core.join(labels.select("pl_name", F.col("planet_type").alias("_label")), "pl_name", "left")
-    label = F.coalesce(F.col("_label"), F.lit(UNKNOWN))
-    return labelled.withColumn("planet_type", checked_planet_type(label) if check else label).select(
-        *PLANET_COLUMNS)
+    labelled = labelled.withColumn("planet_type", F.coalesce(F.col("_label"), F.lit(UNKNOWN)))
+    if check:
+        labelled = labelled.where(allowed_planet_type(F.col("planet_type")))
+    return labelled.select(*PLANET_COLUMNS)
 
 
 class CatalogBuild:

@@ -116,11 +116,9 @@ def planet_edit_outcomes(planet_names: DataFrame, edits: DataFrame) -> DataFrame
     checked = outcome.join(shared, "end", "left").join(crowded, "final_name", "left")
     clash = F.coalesce(F.col("_shared"), F.lit(False)) | (
         F.coalesce(F.col("_crowded"), F.lit(False)) & ~F.col("deleted"))
-    return checked.select(
-        "orig_name",
-        F.when(clash, F.raise_error(F.lit(COLLISION_MESSAGE)).cast("string"))
-        .otherwise(F.col("final_name")).alias("final_name"),
-        "deleted")
+    # The check is a row condition, which no query can prune.
+    free = F.when(clash, F.raise_error(F.lit(COLLISION_MESSAGE)).cast("boolean")).otherwise(F.lit(True))
+    return checked.where(free).select("orig_name", "final_name", "deleted")
 
 
 def apply_outcomes(planets: DataFrame, outcomes: DataFrame) -> DataFrame:

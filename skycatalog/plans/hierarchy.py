@@ -18,5 +18,5 @@ def resolve_root_systems(stars: DataFrame) -> DataFrame:
     starts = stars.select(F.col("star_name").alias("start")).where(F.col("start").isNotNull())
     links = (stars.where(F.col("system_key").isNotNull() & (F.col("system_key") != F.col("star_name")))
              .select(F.col("star_name").alias("src"), F.col("system_key").alias("dst")))
-    walked = follow_links(stars.sparkSession, starts, links)
+    walked = follow_links(starts, links)
     return walked.select(F.col("start").alias("star_name"), F.col("last").alias("root_system"), "depth", "cycle")

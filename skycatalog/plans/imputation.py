@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +74,15 @@ def _fill_columns(df: DataFrame, inputs: list[str]) -> DataFrame:
 def fit_forest_regressor(train: DataFrame, inputs: list[str], label: str, trees: int = 60,
                          depth: int = 8) -> PipelineModel:
     indexer = StringIndexer(inputCol="f_method", outputCol="f_method_idx", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=_filled_names(inputs) + ["f_method_idx"], outputCol="features")
+    # A method counts by its mean target, a number, so any number of methods fits.
+    encoder = TargetEncoder(inputCols=["f_method_idx"], outputCols=["f_method_mean"], labelCol=label,
+                            targetType="continuous", smoothing=5.0, handleInvalid="keep")
+    # The encoder's column is still marked as categorical; a computed copy is a plain number.
+    number = SQLTransformer(statement="SELECT *, f_method_mean + 0D AS f_method_value FROM __THIS__")
+    assembler = VectorAssembler(inputCols=_filled_names(inputs) + ["f_method_value"], outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                    seed=SEED, maxBins=64)
-    return Pipeline(stages=[indexer, assembler, forest]).fit(_fill_columns(train, inputs))
+    return Pipeline(stages=[indexer, encoder, number, assembler, forest]).fit(_fill_columns(train, inputs))
 
 
 def predict(model: PipelineModel, rows: DataFrame, inputs: list[str]) -> DataFrame:
@@ -124,21 +129,28 @@ def impute_planet_radius(features: DataFrame, model: PipelineModel | None = None
 
 def _temperature_rows(features: DataFrame) -> DataFrame:
     df = with_model_features(features)
-    return df.where(F.col("f_log_axis").isNotNull() & F.col("f_lum").isNotNull())
+    return df.where(F.col("orbit_semi_major_axis_au").isNotNull() & F.col("f_lum").isNotNull())
 
 
-def temperature_model(features: DataFrame) -> PipelineModel:
-    train = _temperature_rows(features).where(F.col("f_log_temp").isNotNull())
-    assembler = VectorAssembler(inputCols=["f_lum", "f_log_axis"], outputCol="features")
+def temperature_model(features: DataFrame, inputs: tuple[str, ...] = ("f_lum", "f_log_axis")) -> PipelineModel:
+    train = _temperature_rows(features).where(F.col("f_log_temp").isNotNull()).dropna(subset=list(inputs))
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     reg = LinearRegression(featuresCol="features", labelCol="f_log_temp", loss="huber", maxIter=100)
     return Pipeline(stages=[assembler, reg]).fit(train)
 
 
 def impute_equilibrium_temperature(features: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """temperature_imputed (K) for planets with NULL temperature and known axis and luminosity."""
+    """temperature_imputed (K) for planets with NULL temperature and known axis and luminosity.
+
+    An axis that is not positive says nothing, so those planets are estimated from luminosity alone.
+    """
     model = model or temperature_model(features)
     todo = _temperature_rows(features).where(F.col("equilibrium_temperature_k").isNull())
-    return model.transform(todo).select(
+    placed, loose = todo.where(F.col("f_log_axis").isNotNull()), todo.where(F.col("f_log_axis").isNull())
+    scored = model.transform(placed)
+    if not loose.isEmpty():
+        scored = scored.unionByName(temperature_model(features, ("f_lum",)).transform(loose))
+    return scored.select(
         "pl_name", F.pow(F.lit(10.0), F.col("prediction")).alias("temperature_imputed"))
 
 

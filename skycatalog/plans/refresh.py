@@ -47,11 +47,13 @@ def validate_required(sources: Sources) -> None:
             raise MissingColumnsError(name, missing)
 
 
-def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = None) -> DataFrame:
+def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = None,
+                     limit: int | None = None) -> DataFrame:
     """Publish the five tables and a new cache version below out_root; return rows per table.
 
     out_root holds `snapshots/` and `type_cache/` version folders.  When a complete
-    cache version exists there, it replaces the sources' cache.
+    cache version exists there, it replaces the sources' cache.  `limit` takes only
+    the first catalog rows.
     """
     spark = sources.spark
     validate_required(sources)
@@ -61,10 +63,12 @@ def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = No
     newer_cache = read_cache_version(spark, f"{out_root}/type_cache")
     if newer_cache is not None:
         sources = Sources(**{**sources.__dict__, "type_cache": newer_cache})
-    build = CatalogBuild(sources, **({"page_base": page_base} if page_base else {}))
+    build = CatalogBuild(sources, catalog_limit=limit, **({"page_base": page_base} if page_base else {}))
     staging = f"{out_root}/staging/{new_version_name()}"
     try:
         staged = stage_merged_and_labels(build, staging)
+        # The cache comes first, so a run that fails later has lost no label.
+        write_cache_version(write_type_cache_rows(staged.cache, staged.enrichment), f"{out_root}/type_cache")
         folder = write_version(staged.tables(checked=False), f"{out_root}/snapshots")
         written = read_version(spark, folder)
         invalid = check_planet_type_enum(written["planets"])
@@ -74,7 +78,6 @@ def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = No
         if not audit_table_keys(written).isEmpty():
             raise KeyViolationError("built tables violate key rules; see audit_table_keys")
         mark_complete(spark, folder)
-        write_cache_version(write_type_cache_rows(staged.cache, staged.enrichment), f"{out_root}/type_cache")
     finally:
         remove_own_folder(spark, staging)
     return published_counts(spark, folder)

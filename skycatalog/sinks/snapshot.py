@@ -105,12 +105,17 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_version(spark, folder)
 
 
+# Cells keep their outer spaces, quotes and line breaks.
+CACHE_CSV = {"header": True, "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+EMPTY_MARK = "\u0001"
+
+
 def write_cache_version(cache: DataFrame, root: str) -> str:
     """Write a cache as a new CSV version (UTF-8, header, quotes doubled); the read version is untouched."""
     spark = cache.sparkSession
     folder = f"{root}/{new_version_name()}"
-    (cache.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("encoding", "UTF-8").csv(f"{folder}/cache"))
+    cache.write.mode("errorifexists").options(**CACHE_CSV).csv(f"{folder}/cache")
     mark_complete(spark, folder)
     return folder
 
@@ -120,5 +125,7 @@ def read_cache_version(spark: SparkSession, root: str) -> DataFrame | None:
     folder = latest_complete(spark, root)
     if folder is None:
         return None
-    raw = spark.read.option("header", True).option("escape", '"').csv(f"{folder}/cache")
+    # A quoted empty cell is an empty text and an unquoted one is NULL; the mark keeps them apart.
+    raw = spark.read.options(**CACHE_CSV, multiLine=True, emptyValue=EMPTY_MARK).csv(f"{folder}/cache")
+    raw = raw.select(*[F.when(F.col(c) == EMPTY_MARK, "").otherwise(F.col(c)).alias(c) for c in raw.columns])
     return raw.withColumn("row_no", F.monotonically_increasing_id())

@@ -18,6 +18,9 @@ counted twice across restarts.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ from skycatalog.sinks.snapshot import latest_complete, path_exists, publish_tabl
 from skycatalog.sources.ingest import _as_number
 from skycatalog.sources.tables import load_sources, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream a table's files: a folder of part files, or one file picked out of the source folder."""
@@ -124,7 +129,11 @@ def cache_from_updates(spark: SparkSession, root: str, cache: DataFrame, worklis
 # Catalog edits ----------------------------------------------------------------------------
 
 def stream_catalog_edits(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    """Run the edit stream over all available edits; return the planets after them."""
+    """Run the edit stream over all available edits; return the planets after them.
+
+    Every batch replays all edits so far in time order.  While they collide, the last good snapshot
+    stays and a warning is logged.
+    """
     root = state_root or scratch_path(spark, "stream-edits")
     build = CatalogBuild(load_sources(spark, folder))
     feed = _stream(spark, folder, "catalog_edits")
@@ -134,7 +143,13 @@ def stream_catalog_edits(spark: SparkSession, folder: str, state_root: str | Non
         logged = spark.read.parquet(f"{root}/edits").drop("batch")
         after = edit_plans.apply_catalog_edits(build.systems, build.stars, build.planets, logged,
                                                planet_names=build.planet_core.select("pl_name"))
-        publish_tables({**build.tables(), **after}, f"{root}/snapshots")
+        try:
+            publish_tables({**build.tables(), **after}, f"{root}/snapshots")
+        except PySparkException as error:
+            # An earlier edit may still arrive and free the name; the log keeps all edits until then.
+            if edit_plans.COLLISION_MESSAGE not in str(error):
+                raise
+            log.warning("edits of batch %s are kept back: %s", batch_id, edit_plans.COLLISION_MESSAGE)
 
     _run(feed.writeStream.foreachBatch(write), f"{root}/checkpoint")
     snapshot = latest_complete(spark, f"{root}/snapshots")

@@ -1,75 +1,64 @@
-"""A three-planet, three-star catalog used by the load scenarios (made up for the tests)."""
+"""A small catalog for the load scenarios: three hosts, one of them a component of a double star.
+
+All names and values are invented for these tests.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycatalog.plans.build import (
-    build_lookup, build_planet_core, build_stars, build_systems, label_planets)
 from skycatalog.operators.relational import conform
+from skycatalog.plans.build import build_lookup, build_planet_core, build_stars, build_systems, label_planets
 from skycatalog.plans.merge import MERGED_COLUMNS
 from skycatalog.schemas import STARS_SOURCE_SCHEMA
 
-MAIN_ROWS = [
-    # pl_name, star_name_api, method, facility, type, year, period, axis, radius, mass, esi,
-    # constellation, distance, con_in, con_out, opt_in, opt_out
-    ("TestPlanet A", "TestStar Alpha", "Transit", "TestScope 1", "terrestrial", 2020, 10.1, 0.1, 1.0, 1.0, 0.9,
-     "Test Const 1", 10.5, 0.8, 1.5, 0.7, 2.0),
-    ("TestPlanet B", "TestStar Beta", "Radial Velocity", "TestScope 2", "gas giant", 2021, 300.5, 1.5, 11.0, 300.0,
-     0.1, "Test Const 2", 50.2, 0.9, 1.8, 0.75, 2.2),
-    ("TestPlanet C", "TestStar Alpha", "Transit", "TestScope 1", "Unknown", 2022, 5.2, 0.05, 0.9, 0.8, 0.8,
-     "Test Const 1", 10.5, 0.8, 1.5, 0.7, 2.0),
-]
-MAIN_COLUMNS = ["pl_name", "star_name_api", "detection_method_name", "facility_name", "planet_type",
-                "discovery_year", "orbital_period_days", "orbit_semi_major_axis_au", "planet_radius_earth_radii",
-                "planet_mass_earth_masses", "esi", "constellation_en", "distance_pc", "hz_conservative_inner_au",
-                "hz_conservative_outer_au", "hz_optimistic_inner_au", "hz_optimistic_outer_au"]
-STAR_ROWS = [
-    ("TestStar Alpha", "TestStar Alpha", 5800.0, 0.0, 4.5, 0.0),
-    ("TestStar Beta", "TestStar Beta", 4500.0, -0.5, 8.0, 0.1),
-    ("TestStar Gamma", "TestStar Alpha", 5900.0, 0.1, 4.0, -0.1),
+TEXT = {"star_name_api", "pl_name", "detection_method_name", "facility_name", "constellation_en", "planet_type"}
+SHORT = {"host": "star_name_api", "name": "pl_name", "method": "detection_method_name", "facility": "facility_name",
+         "type": "planet_type", "axis": "orbit_semi_major_axis_au", "radius": "planet_radius_earth_radii",
+         "mass": "planet_mass_earth_masses", "in_constellation": "constellation_en", "parsecs": "distance_pc"}
+
+# Host, system, temperature, log luminosity.
+STARS = {"Ostrin 12": ("Ostrin 12", 6400.0, 0.0), "Velmar A": ("Velmar A", 3900.0, -2.0), "Quorl": ("Quorl", 9100.0, 2.0),
+         "Velmar B": ("Velmar A", 2500.0, -2.0)}
+
+
+def planet(name: str, host: str, **values) -> dict:
+    return {"name": name, "host": host, "method": "Imaging", "facility": "Mount Corvel", "type": "Unknown", **values}
+
+
+PLANETS = [
+    planet("Ostrin 12 d", "Ostrin 12", axis=2.25, radius=2.0, mass=16.0, esi=0.25, parsecs=100.0, type="Neptune-like"),
+    planet("Ostrin 12 b", "Ostrin 12", axis=1.5, radius=2.0, mass=8.0, esi=0.75, parsecs=100.0, type="super Earth"),
+    planet("Velmar A b", "Velmar A", axis=0.5, esi=0.5, parsecs=8.0, method="Microlensing", facility="Halden Array"),
+    planet("Quorl b", "Quorl", radius=10.0, mass=500.0, parsecs=40.0, type="gas giant"),
+    planet("Ostrin 12 c", "Ostrin 12", axis=1.75, esi=0.5, parsecs=100.0, type="terrestrial"),
 ]
-STAR_SCHEMA = "star_name string, system_key string, st_teff double, st_lum double, st_age double, st_met double"
-
-
-def main_frame(spark: SparkSession, rows=MAIN_ROWS) -> DataFrame:
-    schema = ("pl_name string, star_name_api string, detection_method_name string, facility_name string, "
-              "planet_type string, discovery_year int, orbital_period_days double, orbit_semi_major_axis_au double, "
-              "planet_radius_earth_radii double, planet_mass_earth_masses double, esi double, "
-              "constellation_en string, distance_pc double, hz_conservative_inner_au double, "
-              "hz_conservative_outer_au double, hz_optimistic_inner_au double, hz_optimistic_outer_au double")
-    return spark.createDataFrame(list(rows), schema)
-
-
-def as_merged(main: DataFrame) -> DataFrame:
-    """The merged-row shape, with the input order as row_no and absent columns NULL."""
-    numbered = main.withColumn("row_no", F.monotonically_increasing_id()).withColumn(
-        "supp_row_no", F.lit(None).cast("long"))
-    text = {"star_name_api", "pl_name", "detection_method_name", "facility_name", "constellation_en"}
-    types = {c: ("string" if c in text else "double") for c in MERGED_COLUMNS}
-    types["discovery_year"] = "int"
-    cols = []
-    for c in MERGED_COLUMNS:
-        if c in numbered.columns:
-            cols.append(F.col(c))
-        else:
-            cols.append(F.lit(None).cast(types[c]).alias(c))
-    return numbered.select(*cols)
-
-
-def build_tables(main: DataFrame, stars: DataFrame, check: bool = True) -> dict[str, DataFrame]:
-    """The five tables from merged rows and averaged stars; absent star columns are NULL."""
-    stars = conform(stars, STARS_SOURCE_SCHEMA)
-    merged = as_merged(main)
-    labels = main.select("pl_name", "planet_type") if "planet_type" in main.columns else None
+
+
+def star_rows(spark: SparkSession, stars: dict = STARS) -> DataFrame:
+    rows = [(name, *values) for name, values in stars.items()]
+    return conform(spark.createDataFrame(rows, "star_name string, system_key string, st_teff double, st_lum double"),
+                   STARS_SOURCE_SCHEMA)
+
+
+def merged_rows(spark: SparkSession, planets: list[dict] = PLANETS) -> DataFrame:
+    """Merged rows of the planets in their order, with `planet_type`; what a planet lacks is NULL."""
+    columns = [*MERGED_COLUMNS, "planet_type"]
+    kinds = {"discovery_year": "int", "row_no": "long", "supp_row_no": "long", **dict.fromkeys(TEXT, "string")}
+    named = [{SHORT.get(k, k): v for k, v in p.items()} | {"row_no": i} for i, p in enumerate(planets)]
+    return spark.createDataFrame([tuple(p.get(c) for c in columns) for p in named],
+                                 ", ".join(f"{c} {kinds.get(c, 'double')}" for c in columns))
+
+
+def load(spark: SparkSession, planets: list[dict] = PLANETS, stars: dict = STARS, check: bool = True) -> dict[str, DataFrame]:
+    """The five tables built from the planets and stars."""
+    merged = merged_rows(spark, planets)
     methods = build_lookup(merged, "detection_method_name", "method_id", "method_name")
     facilities = build_lookup(merged, "facility_name", "facility_id", "facility_name")
     systems = build_systems(merged)
-    stored_stars = build_stars(stars, systems)
-    core = build_planet_core(merged, stored_stars, methods, facilities)
-    if labels is None:
-        labels = core.select("pl_name", F.lit(None).cast("string").alias("planet_type"))
-    planets = label_planets(core, labels, check=check)
-    return {"detection_methods": methods, "discovery_facilities": facilities, "systems": systems,
-            "stars": stored_stars, "planets": planets}
+    stored = build_stars(star_rows(spark, stars), systems)
+    labels = merged.where(F.col("pl_name").isNotNull()).select("pl_name", "planet_type")
+    core = build_planet_core(merged, stored, methods, facilities)
+    return {"detection_methods": methods, "discovery_facilities": facilities, "systems": systems, "stars": stored,
+            "planets": label_planets(core, labels, check=check)}

@@ -1,4 +1,4 @@
-"""The load scenarios of the catalog on a three-planet fixture (made-up planets and stars)."""
+"""What a load stores, drops and refuses, on the small invented catalog."""
 
 from __future__ import annotations
 
@@ -6,139 +6,109 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skycatalog.plans import analytics, details, edits
+from skycatalog.plans import details, edits
 from skycatalog.plans.build import check_planet_type_enum
 from skycatalog.sinks.snapshot import publish_tables, read_published
-from tests.fixture import MAIN_ROWS, STAR_ROWS, STAR_SCHEMA, build_tables, main_frame
+from tests.fixture import PLANETS, STARS, load, planet
+
+EDITS = "edit_id long, edited_at timestamp, target string, op string, name string, new_name string, reason string"
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    return build_tables(main_frame(spark), spark.createDataFrame(STAR_ROWS, STAR_SCHEMA))
+    return load(spark)
+
 
+def keyed(df):
+    return {r[0]: r for r in df.collect()}
 
-def by_key(df, key):
-    return {r[key]: r.asDict() for r in df.collect()}
 
+def feed(spark, *rows):
+    return spark.createDataFrame([(i, None, *row, "") for i, row in enumerate(rows)], EDITS)
 
-def test_insert_builds_all_five_tables(tables):
-    assert tables["detection_methods"].count() == 2
-    assert tables["discovery_facilities"].count() == 2
-    assert tables["systems"].count() == 2
-    assert tables["stars"].count() == 3
-    planets = by_key(tables["planets"], "pl_name")
-    assert len(planets) == 3
-    a = planets["TestPlanet A"]
-    assert a["planet_type"] == "terrestrial" and a["method_id"] == 1 and a["facility_id"] == 1
-    assert a["visualization_url"].endswith("TestPlanet_A")
-    assert planets["TestPlanet C"]["planet_type"] == "Unknown"
-    ids = by_key(tables["detection_methods"], "method_name")
-    assert ids["Transit"]["method_id"] == 1 and ids["Radial Velocity"]["method_id"] == 2
 
+def test_every_row_finds_its_table(tables):
+    sizes = {name: df.count() for name, df in tables.items()}
+    assert sizes == {"detection_methods": 2, "discovery_facilities": 2, "systems": 3, "stars": 4, "planets": 5}
+    assert {r.method_id: r.method_name for r in tables["detection_methods"].collect()} == {1: "Imaging", 2: "Microlensing"}
+    lensed = keyed(tables["planets"])["Velmar A b"]
+    assert (lensed.method_id, lensed.facility_id, lensed.planet_type) == (2, 2, "Unknown")
+    assert lensed.visualization_url.endswith("Velmar_A_b") and lensed.planet_mass_earth_masses is None
 
-def test_deletes_null_the_children(spark, tables):
-    gone = spark.createDataFrame([(1, None, "star", "delete", "TestStar Alpha", None, ""),
-                                  (2, None, "system", "delete", "TestStar Beta", None, "")],
-                                 "edit_id long, edited_at timestamp, target string, op string, name string, "
-                                 "new_name string, reason string")
+
+def test_children_outlive_deleted_parents(spark, tables):
+    gone = feed(spark, ("star", "delete", "Quorl", None), ("system", "delete", "Velmar A", None))
     after = edits.apply_catalog_edits(tables["systems"], tables["stars"], tables["planets"], gone)
-    planets = by_key(after["planets"], "pl_name")
-    stars = by_key(after["stars"], "star_name")
-    assert planets["TestPlanet A"]["star_name"] is None and planets["TestPlanet B"]["star_name"] == "TestStar Beta"
-    assert stars["TestStar Beta"]["system_key"] is None and "TestStar Alpha" not in stars
-    assert after["systems"].where(F.col("system_key") == "TestStar Beta").count() == 0
-
-
-def test_loading_twice_keeps_three_planets(spark, tables, tmp_path):
-    root = str(tmp_path / "snapshots")
-    publish_tables(tables, root)
-    publish_tables(tables, root)
-    assert read_published(spark, root)["planets"].count() == 3
-
-
-@pytest.mark.parametrize("empty_main,empty_stars", [(True, False), (False, True), (True, True)])
-def test_empty_inputs_load_nothing(spark, empty_main, empty_stars):
-    main = main_frame(spark, [] if empty_main else MAIN_ROWS).select("pl_name", "star_name_api")
-    stars = spark.createDataFrame([] if empty_stars else STAR_ROWS, STAR_SCHEMA).select("star_name", "system_key")
-    assert build_tables(main, stars)["planets"].count() == 0
-
-
-def test_missing_values_become_null(spark):
-    main = spark.createDataFrame(
-        [("TestPlanet NULL", "TestStar NULL", "Transit", "TestScope 1", "Unknown", None)],
-        "pl_name string, star_name_api string, detection_method_name string, facility_name string, "
-        "planet_type string, esi double")
-    stars = spark.createDataFrame([("TestStar NULL", "TestStar NULL", None)],
-                                  "star_name string, system_key string, st_age double")
-    built = build_tables(main, stars)
-    assert built["planets"].first()["esi"] is None
-    assert built["stars"].first()["st_age"] is None
-
-
-def test_orphans_are_not_loaded(spark):
-    rows = MAIN_ROWS + [("Orphan Planet", "Orphan Star", "Transit", "TestScope 1", "Unknown", 2020, 1.0, 1.0,
-                         1.0, 1.0, 0.5, "X", 1.0, 1.0, 2.0, 0.5, 3.0)]
-    stars = spark.createDataFrame(STAR_ROWS + [("Orphan Star", "System ZZZ", 5000.0, 0.0, 1.0, 0.0)], STAR_SCHEMA)
-    built = build_tables(main_frame(spark, rows), stars)
-    assert built["planets"].where(F.col("pl_name") == "Orphan Planet").count() == 0
-    assert built["stars"].where(F.col("star_name") == "Orphan Star").count() == 0
-    assert built["systems"].where(F.col("system_key") == "Orphan Star").count() == 1
-
-
-def test_invalid_type_fails_and_publishes_nothing(spark, tmp_path):
-    rows = [(r[0], r[1], r[2], r[3], "UngueltigerTyp" if r[0] == "TestPlanet A" else r[4], *r[5:])
-            for r in MAIN_ROWS]
-    built = build_tables(main_frame(spark, rows), spark.createDataFrame(STAR_ROWS, STAR_SCHEMA))
-    unchecked = build_tables(main_frame(spark, rows), spark.createDataFrame(STAR_ROWS, STAR_SCHEMA), check=False)
-    assert [r.pl_name for r in check_planet_type_enum(unchecked["planets"]).collect()] == ["TestPlanet A"]
-    root = str(tmp_path / "snapshots")
+    assert set(keyed(after["stars"])) == {"Ostrin 12", "Velmar A", "Velmar B"}
+    assert {name: r.system_key for name, r in keyed(after["stars"]).items() if "Velmar" in name} == {"Velmar A": None, "Velmar B": None}
+    planets = keyed(after["planets"])
+    assert len(planets) == 5 and planets["Quorl b"].star_name is None and planets["Velmar A b"].star_name == "Velmar A"
+
+
+def test_a_second_load_replaces_the_first(spark, tables, tmp_path):
+    for _ in range(2):
+        publish_tables(tables, str(tmp_path))
+    assert read_published(spark, str(tmp_path))["planets"].count() == len(PLANETS)
+
+
+@pytest.mark.parametrize("planets,stars", [([], STARS), (PLANETS, {}), ([], {})])
+def test_nothing_in_nothing_out(spark, planets, stars):
+    assert load(spark, planets, stars)["planets"].count() == 0
+
+
+def test_planets_need_a_stored_star_and_stars_a_stored_system(spark):
+    lost = planet("Drift b", "Drift")
+    built = load(spark, [*PLANETS, lost], {**STARS, "Drift": ("Elsewhere", 5000.0, 0.0)})
+    assert "Drift" in keyed(built["systems"]) and "Drift" not in keyed(built["stars"])
+    assert "Drift b" not in keyed(built["planets"])
+
+
+def test_an_unknown_label_stops_the_load(spark, tmp_path):
+    planets = [*PLANETS, planet("Quorl c", "Quorl", type="ice cube")]
+    found = check_planet_type_enum(load(spark, planets, check=False)["planets"]).collect()
+    assert [tuple(r) for r in found] == [("Quorl c", "ice cube")]
+    built = load(spark, planets)
+    for read in (lambda p: p.count(), lambda p: p.select("pl_name").collect(), lambda p: p.select("esi").collect()):
+        with pytest.raises(PySparkException, match="ice cube"):
+            read(built["planets"])
     with pytest.raises(PySparkException):
-        publish_tables(built, root)
+        publish_tables(built, str(tmp_path))
     with pytest.raises(FileNotFoundError):
-        read_published(spark, root)
+        read_published(spark, str(tmp_path))
+
+
+def test_a_new_name_brings_a_new_address(spark, tables):
+    planets = keyed(edits.rename_planets(tables["planets"], feed(spark, ("planet", "rename", "Quorl b", "Big Quorl"))))
+    assert "Quorl b" not in planets and planets["Big Quorl"].visualization_url.endswith("Big_Quorl")
 
 
-def test_rename_recomputes_address(spark, tables):
-    feed = spark.createDataFrame([(1, None, "planet", "rename", "TestPlanet A", "TestPlanet A Neu", "")],
-                                 "edit_id long, edited_at timestamp, target string, op string, name string, "
-                                 "new_name string, reason string")
-    renamed = by_key(edits.rename_planets(tables["planets"], feed), "pl_name")
-    assert renamed["TestPlanet A Neu"]["visualization_url"].endswith("TestPlanet_A_Neu")
-    assert "TestPlanet A" not in renamed
+def test_a_taken_name_stops_the_rename(spark, tables):
+    taken = edits.rename_planets(tables["planets"], feed(spark, ("planet", "rename", "Quorl b", "Velmar A b")))
+    for read in (lambda p: p.count(), lambda p: p.select("esi").collect()):
+        with pytest.raises(PySparkException, match=edits.COLLISION_MESSAGE):
+            read(taken)
 
 
-def test_derived_values(tables):
+def test_details_derive_what_the_tables_do_not_store(tables):
     t = tables
-    view = by_key(details.planet_details(t["planets"], t["stars"], t["systems"], t["detection_methods"],
-                                         t["discovery_facilities"]), "pl_name")
-    expected = {
-        "TestPlanet A": (5513.259, 2, "Outside", "Outside", "G", 34.24638),
-        "TestPlanet B": (1242.658, 1, "Conservative", "Outside", "K", 163.73032),
-        "TestPlanet C": (6050.216, 1, "Outside", "Outside", "G", 34.24638),
-    }
-    for name, (density, order, csv, calc, cls, ly) in expected.items():
-        row = view[name]
-        assert row["density_kgm3"] == pytest.approx(density, rel=1e-6)
-        assert row["planet_order_in_system"] == order
-        assert (row["hz_status_from_csv"], row["hz_status_calculated"]) == (csv, calc)
-        assert row["star_spectral_class_approx"] == cls
-        assert row["distance_ly"] == pytest.approx(ly, rel=1e-6)
-
-
-def test_discovery_summary(tables):
+    found = {r.pl_name: r for r in details.planet_details(
+        t["planets"], t["stars"], t["systems"], t["detection_methods"], t["discovery_facilities"]).collect()}
+    # Twice Earth's radius with 8 and 16 times its mass: once and twice its density of 5513.26 kg/m3.
+    assert found["Ostrin 12 b"].density_kgm3 == pytest.approx(5513.26, rel=1e-5)
+    assert found["Ostrin 12 d"].density_kgm3 == pytest.approx(2 * 5513.26, rel=1e-5)
+    assert {n[-1]: r.planet_order_in_system for n, r in found.items() if n.startswith("Ostrin")} == {"b": 1, "c": 2, "d": 3}
+    # At the Sun's luminosity the zone reaches from 0.91 to 1.89 AU, and optimistically to 2.5.
+    assert found["Ostrin 12 c"].hz_status_calculated == "Conservative" and found["Ostrin 12 d"].hz_status_calculated == "Optimistic"
+    assert found["Velmar A b"].hz_status_calculated == "Outside"
+    assert [found[n].star_spectral_class_approx for n in ("Ostrin 12 b", "Velmar A b", "Quorl b")] == ["F", "K", "A"]
+    assert found["Ostrin 12 b"].distance_ly == pytest.approx(326.156)
+
+
+def test_summary_puts_the_busiest_pair_first(tables):
     t = tables
-    rows = details.discovery_summary(t["planets"], t["stars"], t["systems"], t["detection_methods"],
-                                     t["discovery_facilities"]).collect()
-    assert [(r.method_name, r.facility_name, r.number_of_planets) for r in rows] == [
-        ("Transit", "TestScope 1", 2), ("Radial Velocity", "TestScope 2", 1)]
-    assert [rows[0].average_esi, rows[0].average_sma_au, rows[0].average_distance_pc] == pytest.approx(
-        [0.85, 0.075, 10.5], rel=1e-6)
-    assert [rows[1].average_esi, rows[1].average_sma_au, rows[1].average_distance_pc] == pytest.approx(
-        [0.1, 1.5, 50.2], rel=1e-6)
-
-
-def test_counts_include_unused_lookups(spark, tables):
-    counts = by_key(details.planet_counts(tables["planets"], tables["detection_methods"], "method_id",
-                                          "method_name"), "method_name")
-    assert counts["Transit"]["planet_count"] == 2 and counts["Radial Velocity"]["planet_count"] == 1
-    assert analytics.esi_completeness(tables["planets"]).count() == 1
+    first, second = details.discovery_summary(t["planets"], t["stars"], t["systems"], t["detection_methods"],
+                                              t["discovery_facilities"]).collect()
+    assert (first.method_name, first.number_of_planets, first.average_esi) == ("Imaging", 4, 0.5)
+    assert (second.facility_name, second.average_sma_au, second.average_distance_pc) == ("Halden Array", 0.5, 8.0)
+    counts = details.planet_counts(t["planets"].where(F.col("method_id") == 1), t["detection_methods"], "method_id", "method_name")
+    assert {r.method_name: r.planet_count for r in counts.collect()} == {"Imaging": 4, "Microlensing": 0}

@@ -62,3 +62,26 @@ def test_rank_within_groups_spreads_a_hot_group(spark):
         for pos, r in enumerate(members, 1):
             expected[r[0]] = None if g is None else pos
     assert got == expected
+
+
+def test_follow_links_on_chains_and_cycles(spark):
+    from skycatalog.operators.graph import follow_links
+
+    links = {f"c{i}": f"c{i + 1}" for i in range(300)} | {"a": "b", "b": "c", "c": "b", "self": "a"}
+    names = [*links, "c300", "alone"]
+    expected = {}
+    for start in names:
+        path = [start]
+        while path[-1] in links and links[path[-1]] not in path:
+            path.append(links[path[-1]])
+        expected[start] = (path[-1], len(path) - 1, path[-1] in links)
+    got = follow_links(spark.createDataFrame([(n,) for n in names], "start string"),
+                       spark.createDataFrame(list(links.items()), "src string, dst string"))
+    assert {r.start: (r["last"], r.depth, r.cycle) for r in got.collect()} == expected
+
+
+def test_chain_ends_refuse_a_cycle(spark):
+    import pytest
+
+    with pytest.raises(ValueError, match="cycle"):
+        chain_ends(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "id bigint, nxt bigint"))

@@ -72,3 +72,12 @@ def test_catalog_without_required_column_is_rejected(spark, sample):
     broken = Sources(**{**src.__dict__, "planet_catalog": src.planet_catalog.drop("hostname")})
     with pytest.raises(MissingColumnsError, match="hostname"):
         run_full_refresh(broken, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_cache_cells_survive_a_version(spark, tmp_path):
+    from skycatalog.sinks.snapshot import read_cache_version, write_cache_version
+
+    # Made-up names with outer spaces, quotes, line breaks and no text at all.
+    rows = {("Foo b ", " terrestrial"), ('say "b"', "gas giant"), ("two\nlines", None), ("", "Unknown"), ("a,b", ""), ("\\", "x")}
+    write_cache_version(spark.createDataFrame(list(rows), "pl_name string, planet_type string"), str(tmp_path))
+    assert {(r.pl_name, r.planet_type) for r in read_cache_version(spark, str(tmp_path)).collect()} == rows

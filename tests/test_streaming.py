@@ -40,3 +40,23 @@ def test_star_stream_resumes_without_double_counting(spark, sample):
     expected = jobs.ingest_stellar_hosts(spark, sample)
     same_rows(expected, resumed)
     same_rows(expected, again)
+
+
+def test_a_late_edit_settles_a_collision(spark, sample, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    folder = tmp_path / "sources"
+    shutil.copytree(sample, folder, copy_function=shutil.copyfile)
+    (folder / "catalog_edits.parquet").rename(tmp_path / "unused.parquet")
+    first, second = [r.pl_name for r in jobs.build_planets(spark, sample).orderBy("pl_name").limit(2).collect()]
+    # Made-up edits: the rename arrives in the first run, the earlier delete that frees the name in the second.
+    rows = [(2, "2024-02-02", "planet", "rename", first, second, ""), (1, "2024-01-01", "planet", "delete", second, None, "")]
+    for row in rows:
+        edit = spark.createDataFrame([row], "edit_id long, at string, target string, op string, name string, new_name string, reason string")
+        (edit.select("edit_id", F.to_timestamp("at").alias("edited_at"), "target", "op", "name", "new_name", "reason")
+         .coalesce(1).write.mode("append").parquet(str(folder / "catalog_edits.parquet")))
+        after = {r.pl_name for r in streams.stream_catalog_edits(spark, str(folder), str(tmp_path / "state")).collect()}
+        assert second in after and (first in after) == (row is rows[0])
+    assert after == {r.pl_name for r in jobs.apply_catalog_edits(spark, str(folder)).collect()}
