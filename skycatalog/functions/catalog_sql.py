@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skycatalog.plans.details import discovery_summary, planet_details, planet_order_in_star
+from skycatalog.plans.details import discovery_summary, planet_details, planet_order_in_star, with_lookup_names
 
 # Pure functions: name, typed parameters, result type, body.  Each body casts to
 # FLOAT where the column version rounds to a float.
@@ -94,10 +94,10 @@ def register_catalog_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> l
         raise ValueError(f"tables lack: {', '.join(missing)}")
     views = {name: tables[name] for name in TABLE_NAMES}
     planets, stars, systems = tables["planets"], tables["stars"], tables["systems"]
-    methods, facilities = tables["detection_methods"], tables["discovery_facilities"]
+    named = with_lookup_names(planets, tables["detection_methods"], tables["discovery_facilities"])
     views["planet_order"] = planet_order_in_star(planets)
-    views["v_planet_details_comparison"] = planet_details(planets, stars, systems, methods, facilities)
-    views["v_discovery_summary"] = discovery_summary(planets, stars, systems, methods, facilities)
+    views["v_planet_details_comparison"] = planet_details(named, stars, systems)
+    views["v_discovery_summary"] = discovery_summary(named, stars, systems)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     for name, params, returns, body in PURE_FUNCTIONS + TABLE_FUNCTIONS:

@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycatalog.functions.catalog_sql import planet_sql_report
-from skycatalog.plans import analytics, details, edits, enrich, hierarchy, imputation, merge, quality
-from skycatalog.plans.build import CatalogBuild, check_planet_type_enum as _enum_violations
+from skycatalog.plans import (
+    analytics, changes, completion, dashboards, details, edits, enrich, hierarchy, imputation, merge, neighbourhood,
+    quality)
+from skycatalog.plans.build import CatalogBuild, PublishedCatalog, check_planet_type_enum as _enum_violations
 from skycatalog.plans.refresh import run_full_refresh as _refresh, stage_merged_and_labels
 from skycatalog.schemas import EXAMPLE_PAGE_BASE
 from skycatalog.session import checkpointed, scratch_path, work_dir
 from skycatalog.sinks.snapshot import (
-    new_version_name, publish_tables, read_cache_version, remove_own_folder, write_cache_version)
-from skycatalog.sources.ingest import first_n_rows
-from skycatalog.sources.tables import load_sources
+    latest_complete, new_version_name, publish_tables, read_cache_version, read_version, remove_own_folder,
+    write_cache_version)
+from skycatalog.sources.ingest import first_n_rows, ingest_type_cache as ingest_type_cache_lines
+from skycatalog.sources.tables import load_sources, read_table
 
 EDITS_SCHEMA = ("edit_id bigint, edited_at timestamp, target string, op string, name string, "
                 "new_name string, reason string")
@@ -31,11 +35,27 @@ DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 
 
 def catalog_build(spark: SparkSession, folder: str, page_base: str = EXAMPLE_PAGE_BASE) -> CatalogBuild:
+    """The tables of a folder: those last published there, if it is the output of a refresh, or else
+    tables to be built from its sources."""
+    snapshot = latest_complete(spark, f"{folder}/snapshots")
+    if snapshot:
+        return PublishedCatalog(read_version(spark, snapshot))
     return CatalogBuild(load_sources(spark, folder), page_base=page_base)
 
 
-def _details(b: CatalogBuild) -> DataFrame:
-    return details.planet_details(b.planets, b.stars, b.systems, b.detection_methods, b.discovery_facilities)
+def _typed_details(b: CatalogBuild) -> DataFrame:
+    return details.unranked_details(b.typed_planets, b.stars, b.systems)
+
+
+def _untyped_details(b: CatalogBuild) -> DataFrame:
+    return details.unranked_details(b.named_planets, b.stars, b.systems)
+
+
+def _merged_once(b: CatalogBuild) -> CatalogBuild:
+    """The build over written merged rows and labels, for reports that read many of its tables."""
+    if isinstance(b, PublishedCatalog):
+        return b
+    return CatalogBuild(b.sources, b.page_base, merged=checkpointed(b.merged), enrichment=checkpointed(b.enrichment))
 
 
 # Whole runs ---------------------------------------------------------------------------------
@@ -51,6 +71,34 @@ def run_full_refresh(spark: SparkSession, folder: str, out_root: str | None = No
     return _refresh(load_sources(spark, folder), out_root or own, limit=limit)
 
 
+def publish_dashboards(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Publish the tables, then write the habitability dashboards computed from the published tables alone.
+
+    Each dashboard is a table below out_root/dashboards; returned are the figures of all of them.
+    """
+    root = out_root or scratch_path(spark, "dashboards")
+    _refresh(load_sources(spark, folder), root)
+    snapshot = latest_complete(spark, f"{root}/snapshots")
+    if snapshot is None:
+        return spark.createDataFrame([], dashboards.FIGURES_SCHEMA)
+    version = f"{root}/dashboards/{new_version_name()}"
+    figures = dashboards.dashboards(PublishedCatalog(read_version(spark, snapshot)))
+    for name, rows in figures.items():
+        rows.write.parquet(f"{version}/{name}")
+    return spark.read.schema(dashboards.FIGURES_SCHEMA).parquet(*[f"{version}/{name}" for name in figures])
+
+
+def snapshot_diff(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Publish the catalog as of the cutoff, then all of it with the curation edits; compare the two snapshots."""
+    root = scratch_path(spark, "snapshot-diff")
+    sources = load_sources(spark, folder)
+    before = sources.planet_catalog.where(F.col("rowupdate").cast("timestamp") < F.to_timestamp(F.lit(cutoff)))
+    _refresh(replace(sources, planet_catalog=before), root)
+    earlier = latest_complete(spark, f"{root}/snapshots")
+    later = _publish_edited(spark, folder, root, "edits", _apply_edits)
+    return changes.snapshot_diff(read_version(spark, earlier) if earlier else None, read_version(spark, later))
+
+
 # Sources ------------------------------------------------------------------------------------
 
 def ingest_planet_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +156,12 @@ def write_type_cache(spark: SparkSession, folder: str, out_root: str | None = No
     return read_cache_version(spark, root).drop("row_no")
 
 
+def planet_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Label revisions between the type cache and its later version."""
+    later = ingest_type_cache_lines(read_table(spark, folder, "type_cache_later"))
+    return changes.planet_type_transitions(catalog_build(spark, folder).cache, later)
+
+
 def label_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.label_source_counts(catalog_build(spark, folder).enrichment)
 
@@ -153,27 +207,28 @@ def check_planet_type_enum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_table_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.audit_table_keys(catalog_build(spark, folder).tables())
+    return quality.audit_table_keys(_merged_once(catalog_build(spark, folder)).tables())
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.load_metrics(catalog_build(spark, folder))
+    return quality.load_metrics(_merged_once(catalog_build(spark, folder)))
 
 
 # Views and per-table derivations ------------------------------------------------------------
 
 def planet_details(spark: SparkSession, folder: str) -> DataFrame:
-    return _details(catalog_build(spark, folder))
+    b = catalog_build(spark, folder)
+    return details.planet_details(b.typed_planets, b.stars, b.systems)
 
 
 def discovery_summary(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return details.discovery_summary(b.planet_core, b.stars, b.systems, b.detection_methods,
-                                     b.discovery_facilities)
+    return details.discovery_summary(b.named_planets, b.stars, b.systems)
 
 
 def lookup_planet(spark: SparkSession, folder: str, name: str = "Brannoc 4 b") -> DataFrame:
-    return details.lookup_planet(_details(catalog_build(spark, folder)), name)
+    b = catalog_build(spark, folder)
+    return details.lookup_planet(b.typed_planets, b.stars, b.systems, name)
 
 
 def sql_planet_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +237,7 @@ def sql_planet_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planet_order_in_star(spark: SparkSession, folder: str) -> DataFrame:
-    return details.planet_order_in_star(catalog_build(spark, folder).planet_core)
+    return details.planet_order_in_star(catalog_build(spark, folder).named_planets)
 
 
 def star_spectral_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +249,7 @@ def star_habitable_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planet_densities(spark: SparkSession, folder: str) -> DataFrame:
-    return details.planet_densities(catalog_build(spark, folder).planet_core)
+    return details.planet_densities(catalog_build(spark, folder).named_planets)
 
 
 def system_distances_ly(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,101 +258,100 @@ def system_distances_ly(spark: SparkSession, folder: str) -> DataFrame:
 
 def hz_status_catalog(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return details.hz_status_catalog(b.planet_core, b.stars, b.systems)
+    return details.hz_status_catalog(b.named_planets, b.stars, b.systems)
 
 
 def hz_status_calculated(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return details.hz_status_calculated(b.planet_core, b.stars)
+    return details.hz_status_calculated(b.named_planets, b.stars)
 
 
 def facility_planet_count(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return details.planet_counts(b.planet_core, b.discovery_facilities, "facility_id", "facility_name")
+    return details.planet_counts(b.named_planets, b.discovery_facilities, "facility_id", "facility_name")
 
 
 def method_planet_count(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return details.planet_counts(b.planet_core, b.detection_methods, "method_id", "method_name")
+    return details.planet_counts(b.named_planets, b.detection_methods, "method_id", "method_name")
 
 
 # Analyses -----------------------------------------------------------------------------------
 
 def esi_components(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.esi_components(catalog_build(spark, folder).planet_core)
+    return analytics.esi_components(catalog_build(spark, folder).named_planets)
 
 
 def esi_score(spark: SparkSession, folder: str, earth_temp: float = 255.0) -> DataFrame:
-    return analytics.esi_score(catalog_build(spark, folder).planet_core, earth_temp)
+    return analytics.esi_score(catalog_build(spark, folder).named_planets, earth_temp)
 
 
 def esi_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.esi_completeness(catalog_build(spark, folder).planet_core)
+    return analytics.esi_completeness(catalog_build(spark, folder).named_planets)
 
 
 def method_bias(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.method_bias(b.planet_core, b.detection_methods)
+    return analytics.method_bias(b.named_planets)
 
 
 def completeness_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.completeness_by_facility(b.planet_core, b.discovery_facilities)
+    return analytics.completeness_by_facility(b.named_planets)
 
 
 def imputation_features(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.imputation_features(b.planet_core, b.stars, b.systems, b.detection_methods,
-                                         b.discovery_facilities)
+    return analytics.imputation_features(b.named_planets, b.stars, b.systems)
 
 
 def hz_status_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.hz_status_comparison(_details(catalog_build(spark, folder)))
+    return analytics.hz_status_comparison(_untyped_details(catalog_build(spark, folder)))
 
 
 def hz_status_disagreements(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.hz_status_disagreements(_details(catalog_build(spark, folder)))
+    return analytics.hz_status_disagreements(_untyped_details(catalog_build(spark, folder)))
 
 
 def earth_like_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.earth_like_top_k(b.planets, b.stars, b.systems, k)
+    return analytics.earth_like_top_k(b.typed_planets, b.stars, b.systems, k)
 
 
 def nearest_systems_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.nearest_systems_top_k(b.systems, b.stars, b.planet_core, k)
+    return analytics.nearest_systems_top_k(b.systems, b.stars, b.named_planets, k)
 
 
 def habitable_zone_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.habitable_zone_candidates(_details(catalog_build(spark, folder)))
+    return analytics.habitable_zone_candidates(_typed_details(catalog_build(spark, folder)))
 
 
 def planet_type_by_method(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.planet_type_by_method(b.planets, b.detection_methods)
+    return analytics.planet_type_by_method(b.typed_planets)
 
 
 def spectral_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.spectral_class_distribution(_details(catalog_build(spark, folder)))
+    return analytics.spectral_class_distribution(_typed_details(catalog_build(spark, folder)))
 
 
 def discovery_timeline(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.discovery_timeline(b.planet_core, b.detection_methods)
+    return analytics.discovery_timeline(b.named_planets)
 
 
 def multi_planet_systems(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.multi_planet_systems(b.planet_core, b.stars)
+    return analytics.multi_planet_systems(b.named_planets, b.stars)
 
 
 def density_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.density_stats_by_type(catalog_build(spark, folder).planets)
+    return analytics.density_stats_by_type(catalog_build(spark, folder).typed_planets)
 
 
 def esi_catalog_vs_computed(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.esi_catalog_vs_computed(catalog_build(spark, folder).planet_core)
+    return analytics.esi_catalog_vs_computed(catalog_build(spark, folder).named_planets)
 
 
 def hz_bounds_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,16 +361,21 @@ def hz_bounds_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def constellation_summary(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.constellation_summary(b.systems, b.stars, b.planet_core)
+    return analytics.constellation_summary(b.systems, b.stars, b.named_planets)
 
 
 def approx_density_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_density_quantiles(catalog_build(spark, folder).planets)
+    return analytics.approx_density_quantiles(catalog_build(spark, folder).typed_planets)
 
 
 def approx_distinct_stars_per_method(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return analytics.approx_distinct_stars_per_method(b.planet_core, b.detection_methods)
+    return analytics.approx_distinct_stars_per_method(b.named_planets)
+
+
+def star_neighbourhood_counts(spark: SparkSession, folder: str, radius_ly: float = 10.0) -> DataFrame:
+    return neighbourhood.star_neighbourhood_counts(
+        catalog_build(spark, folder).systems, read_table(spark, folder, "host_positions"), radius_ly)
 
 
 # Quality reports ----------------------------------------------------------------------------
@@ -368,10 +427,14 @@ def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purp
         remove_own_folder(spark, staging)
 
 
+def _apply_edits(spark: SparkSession, b: CatalogBuild) -> dict[str, DataFrame]:
+    return edits.apply_catalog_edits(b.systems, b.stars, b.planets, _edits(spark, b),
+                                     planet_names=b.named_planets.select("pl_name"))
+
+
 def apply_catalog_edits(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Apply the edit feed and publish systems, stars and planets after it; return the planets."""
-    snapshot = _publish_edited(spark, folder, out_root, "edits", lambda s, b: edits.apply_catalog_edits(
-        b.systems, b.stars, b.planets, _edits(s, b), planet_names=b.planet_core.select("pl_name")))
+    snapshot = _publish_edited(spark, folder, out_root, "edits", _apply_edits)
     return spark.read.parquet(f"{snapshot}/planets")
 
 
@@ -391,7 +454,7 @@ def delete_systems_set_null(spark: SparkSession, folder: str, out_root: str | No
 
 def rename_planets(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
-    return edits.rename_planets(b.planets, _edits(spark, b), planet_names=b.planet_core.select("pl_name"))
+    return edits.rename_planets(b.planets, _edits(spark, b), planet_names=b.named_planets.select("pl_name"))
 
 
 def insert_new_planets(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -410,17 +473,36 @@ def resolve_root_systems(spark: SparkSession, folder: str) -> DataFrame:
 
 # Imputation and prediction ------------------------------------------------------------------
 
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    """The imputation features, written once, since training reads them many times."""
+    return checkpointed(imputation_features(spark, folder))
+
+
 def impute_planet_mass(spark: SparkSession, folder: str) -> DataFrame:
-    return imputation.impute_planet_mass(imputation_features(spark, folder))
+    return imputation.impute_planet_mass(_features(spark, folder))
 
 
 def impute_planet_radius(spark: SparkSession, folder: str) -> DataFrame:
-    return imputation.impute_planet_radius(imputation_features(spark, folder))
+    return imputation.impute_planet_radius(_features(spark, folder))
 
 
 def impute_equilibrium_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return imputation.impute_equilibrium_temperature(imputation_features(spark, folder))
+    return imputation.impute_equilibrium_temperature(_features(spark, folder))
 
 
 def predict_hz_status(spark: SparkSession, folder: str) -> DataFrame:
-    return imputation.predict_hz_status(imputation_features(spark, folder))
+    return imputation.predict_hz_status(_features(spark, folder))
+
+
+def predict_planet_types(spark: SparkSession, folder: str) -> DataFrame:
+    b = catalog_build(spark, folder)
+    return completion.predict_planet_types(checkpointed(analytics.imputation_features(
+        b.typed_planets, b.stars, b.systems)))
+
+
+def complete_habitability(spark: SparkSession, folder: str) -> DataFrame:
+    return completion.complete_habitability(_features(spark, folder))
+
+
+def imputation_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return completion.imputation_intervals(_features(spark, folder))

@@ -138,6 +138,13 @@ def suffix_min(df: DataFrame, key: str, order: Sequence[str], value: str, out: s
             .drop("_pid", "_local_min", "_later_min"))
 
 
+def broadcast_within(df: DataFrame, max_bytes: int = 10 << 20) -> DataFrame:
+    """df marked for broadcast if its cells measure at most max_bytes as text, else as it is."""
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns), F.lit(0))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def number_by_first_appearance(df: DataFrame, name: str, order: Sequence[str],
                                id_col: str, name_out: str | None = None) -> DataFrame:
     """Dense ids from 1 for the distinct non-NULL values of `name`, by first row in `order`."""

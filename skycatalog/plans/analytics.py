@@ -1,5 +1,6 @@
 """Analyses over the stored tables: ESI, completeness, habitable zones, discovery statistics.
 
+Planets come with the names of their method and facility, not with ids.
 Each function takes the built tables (or the details view) and returns a result
 DataFrame.  Grouped results aggregate with map-side partial aggregation; top-k
 reports sort only to their limit.
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 
 from skycatalog.functions import astro
 from skycatalog.operators.relational import top_k
-from skycatalog.plans.details import AXIS, with_lookup_names, with_star_and_system
+from skycatalog.plans.details import AXIS, with_star_and_system
 from skycatalog.schemas import HZ_BOUNDS
 
 DOUBLE = T.DoubleType()
@@ -56,22 +57,20 @@ def _missing_rates(df: DataFrame, group: str) -> DataFrame:
         rate(MASS).alias("mass_missing_rate"), rate(TEMP).alias("temperature_missing_rate"))
 
 
-def method_bias(planets: DataFrame, methods: DataFrame) -> DataFrame:
-    named = planets.join(methods, "method_id", "left")
-    return _missing_rates(named, "method_name")
+def method_bias(planets: DataFrame) -> DataFrame:
+    return _missing_rates(planets, "method_name")
 
 
-def completeness_by_facility(planets: DataFrame, facilities: DataFrame) -> DataFrame:
-    named = planets.join(facilities, "facility_id", "left")
-    return _missing_rates(named, "facility_name")
+def completeness_by_facility(planets: DataFrame) -> DataFrame:
+    return _missing_rates(planets, "facility_name")
 
 
-def imputation_features(planets: DataFrame, stars: DataFrame, systems: DataFrame,
-                        methods: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Physical, habitable-zone and ESI columns with discovery context and missing flags."""
-    joined = with_lookup_names(
-        with_star_and_system(planets, stars, systems, ["st_teff", "st_lum"], list(HZ_BOUNDS)),
-        methods, facilities)
+def imputation_features(planets: DataFrame, stars: DataFrame, systems: DataFrame) -> DataFrame:
+    """Physical, habitable-zone and ESI columns with discovery context and missing flags.
+
+    planet_type is added if the planets carry it.
+    """
+    joined = with_star_and_system(planets, stars, systems, ["st_teff", "st_lum"], list(HZ_BOUNDS))
     return joined.select(
         "pl_name", "method_name", "facility_name", "discovery_year", RADIUS, MASS, TEMP, AXIS,
         "orbital_period_days", "orbit_eccentricity", "insolation_flux_earth_flux", "st_teff", "st_lum",
@@ -80,7 +79,7 @@ def imputation_features(planets: DataFrame, stars: DataFrame, systems: DataFrame
         "esi", _esi().alias("esi_computed"),
         astro.hz_status_catalog(F.col(AXIS), *[F.col(b) for b in HZ_BOUNDS]).alias("hz_status_from_csv"),
         astro.hz_status_calculated(F.col(AXIS), F.col("st_lum")).alias("hz_status_calculated"),
-        *missing_flags())
+        *missing_flags(), *[c for c in planets.columns if c == "planet_type"])
 
 
 def _unknown(c):
@@ -134,19 +133,17 @@ def habitable_zone_candidates(details: DataFrame) -> DataFrame:
         "pl_name", "star_name", AXIS, "planet_type", "esi", "density_kgm3", "hz_status_from_csv")
 
 
-def planet_type_by_method(planets: DataFrame, methods: DataFrame) -> DataFrame:
-    return (planets.join(methods, "method_id", "left")
-            .groupBy("method_name", "planet_type").agg(F.count(F.lit(1)).alias("planets")))
+def planet_type_by_method(planets: DataFrame) -> DataFrame:
+    return planets.groupBy("method_name", "planet_type").agg(F.count(F.lit(1)).alias("planets"))
 
 
 def spectral_class_distribution(details: DataFrame) -> DataFrame:
     return details.groupBy("star_spectral_class_approx", "planet_type").agg(F.count(F.lit(1)).alias("planets"))
 
 
-def discovery_timeline(planets: DataFrame, methods: DataFrame) -> DataFrame:
+def discovery_timeline(planets: DataFrame) -> DataFrame:
     """Planets per (year, method) with the running total per method over known years."""
-    counts = (planets.join(methods, "method_id", "left")
-              .groupBy("discovery_year", "method_name").agg(F.count(F.lit(1)).alias("planets")))
+    counts = planets.groupBy("discovery_year", "method_name").agg(F.count(F.lit(1)).alias("planets"))
     known = F.col("discovery_year").isNotNull()
     running = Window.partitionBy("method_name").orderBy(F.asc_nulls_first("discovery_year")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -219,9 +216,8 @@ def approx_density_quantiles(planets: DataFrame, accuracy: int = 10000) -> DataF
                     F.col("_q")[2].alias("p75"))
 
 
-def approx_distinct_stars_per_method(planets: DataFrame, methods: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_distinct_stars_per_method(planets: DataFrame, lg_k: int = 14) -> DataFrame:
     """Distinct host stars per method from mergeable HLL sketches (exact coupon counts for small groups)."""
-    named = planets.join(methods, "method_id", "left")
-    return named.groupBy("method_name").agg(
+    return planets.groupBy("method_name").agg(
         F.count(F.lit(1)).alias("planets"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("star_name"), lg_k)).alias("distinct_stars"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skycatalog.functions.names import visualization_url
-from skycatalog.operators.relational import first_per_key, number_by_first_appearance
+from skycatalog.operators.relational import broadcast_within, first_per_key, number_by_first_appearance
+from skycatalog.plans.details import with_lookup_names
 from skycatalog.plans.enrich import enrichment_detail
 from skycatalog.plans.merge import MERGE_ORDER, merge_planet_sources
 from skycatalog.schemas import (
@@ -81,25 +82,31 @@ def first_planet_rows(merged: DataFrame) -> DataFrame:
     return first.withColumnRenamed("star_name_api", "star_name")
 
 
-def build_planet_core(merged: DataFrame, stars: DataFrame, methods: DataFrame,
-                      facilities: DataFrame) -> DataFrame:
-    """Stored planets without their label: first row per name, known stars only, ids resolved."""
+def build_named_planets(merged: DataFrame, stars: DataFrame) -> DataFrame:
+    """Stored planets without their label: first row per name, known stars only.
+
+    They carry the names of their method and facility; `with_lookup_ids` turns these into ids.
+    """
     kept = first_planet_rows(merged).join(stars.select("star_name"), "star_name", "left_semi")
-    with_ids = (kept
-                .join(methods.withColumnRenamed("method_name", "detection_method_name"),
-                      "detection_method_name", "left")
-                .join(facilities.withColumnRenamed("facility_name", "_facility"),
-                      F.col("facility_name") == F.col("_facility"), "left"))
-    return with_ids.select(
-        "pl_name", "star_name", F.col("method_id").cast(T.IntegerType()),
-        F.col("facility_id").cast(T.IntegerType()), F.col("discovery_year").cast(T.IntegerType()),
+    return kept.select(
+        "pl_name", "star_name", F.col("detection_method_name").alias("method_name"), "facility_name",
+        F.col("discovery_year").cast(T.IntegerType()),
         *[F.col(c).cast(FLOAT).alias(c) for c in CATALOG_MEASURES],
         F.col("esi").cast(FLOAT).alias("esi"),
         visualization_url(F.col("pl_name")).alias("visualization_url"))
 
 
-PLANET_COLUMNS = ["pl_name", "star_name", "method_id", "facility_id", "planet_type", "discovery_year",
-                  *CATALOG_MEASURES, "esi", "visualization_url"]
+def with_lookup_ids(planets: DataFrame, methods: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Planets with method_id and facility_id in place of the names.
+
+    Most planets share a few methods, so a shuffle by name would be uneven; the lookups are
+    broadcast while their measured size allows it.
+    """
+    joined = (planets.join(broadcast_within(methods), "method_name", "left")
+              .join(broadcast_within(facilities), "facility_name", "left"))
+    ids = {"method_name": F.col("method_id").cast(T.IntegerType()),
+           "facility_name": F.col("facility_id").cast(T.IntegerType())}
+    return joined.select(*[ids.get(c, F.col(c)) for c in planets.columns])
 
 
 def label_planets(core: DataFrame, labels: DataFrame, check: bool = True) -> DataFrame:
@@ -108,7 +115,8 @@ def label_planets(core: DataFrame, labels: DataFrame, check: bool = True) -> Dat
     labelled = labelled.withColumn("planet_type", F.coalesce(F.col("_label"), F.lit(UNKNOWN)))
     if check:
         labelled = labelled.where(allowed_planet_type(F.col("planet_type")))
-    return labelled.select(*PLANET_COLUMNS)
+    at = core.columns.index("discovery_year")
+    return labelled.select(*core.columns[:at], "planet_type", *core.columns[at:])
 
 
 class CatalogBuild:
@@ -195,18 +203,24 @@ class CatalogBuild:
         return build_stars(self.star_rows, self.systems)
 
     @cached_property
-    def planet_core(self) -> DataFrame:
-        """Stored planets without planet_type (for jobs that do not read the label)."""
-        return build_planet_core(self.merged, self.stars, self.detection_methods, self.discovery_facilities)
+    def named_planets(self) -> DataFrame:
+        """Stored planets with method and facility names, without planet_type (no ids are built)."""
+        return build_named_planets(self.merged, self.stars)
+
+    @cached_property
+    def typed_planets(self) -> DataFrame:
+        """Named planets with planet_type; a label outside the allowed ones fails."""
+        return label_planets(self.named_planets, self.labels, check=True)
 
     @cached_property
     def planets_unchecked(self) -> DataFrame:
-        return label_planets(self.planet_core, self.labels, check=False)
+        unchecked = label_planets(self.named_planets, self.labels, check=False)
+        return with_lookup_ids(unchecked, self.detection_methods, self.discovery_facilities)
 
     @cached_property
     def planets(self) -> DataFrame:
         """Stored planets; evaluating a planet with a label outside the allowed ones fails."""
-        return label_planets(self.planet_core, self.labels, check=True)
+        return with_lookup_ids(self.typed_planets, self.detection_methods, self.discovery_facilities)
 
     def tables(self, checked: bool = True) -> dict[str, DataFrame]:
         """The five tables; with checked=False planets carry labels unchecked (see planets_unchecked)."""
@@ -219,6 +233,19 @@ class CatalogBuild:
         }
 
 
+class PublishedCatalog(CatalogBuild):
+    """The five tables of a published snapshot, offered like a build's but read instead of computed."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.detection_methods = tables["detection_methods"]
+        self.discovery_facilities = tables["discovery_facilities"]
+        self.systems = tables["systems"]
+        self.stars = tables["stars"]
+        self.planets = self.planets_unchecked = tables["planets"]
+        self.named_planets = self.typed_planets = with_lookup_names(
+            self.planets, self.detection_methods, self.discovery_facilities)
+
+
 def check_planet_type_enum(planets_unchecked: DataFrame) -> DataFrame:
     """Stored planets whose label is not NULL and not exactly one of the allowed labels."""
     return planets_unchecked.where(~valid_planet_type(F.col("planet_type"))).select("pl_name", "planet_type")

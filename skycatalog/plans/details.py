@@ -43,24 +43,28 @@ def with_star_and_system(planets: DataFrame, stars: DataFrame, systems: DataFram
     return planets.join(s, "star_name", "left").join(sy, "_star_system", "left")
 
 
-def with_lookup_names(planets: DataFrame, methods: DataFrame, facilities: DataFrame,
-                      method_out: str = "method_name", facility_out: str = "facility_name") -> DataFrame:
+def with_lookup_names(planets: DataFrame, methods: DataFrame, facilities: DataFrame) -> DataFrame:
     """Left-join method and facility names by id."""
-    m = methods.select("method_id", F.col("method_name").alias(method_out))
-    f = facilities.select("facility_id", F.col("facility_name").alias(facility_out))
-    return planets.join(m, "method_id", "left").join(f, "facility_id", "left")
+    return planets.join(methods, "method_id", "left").join(facilities, "facility_id", "left")
 
 
-def planet_details(planets: DataFrame, stars: DataFrame, systems: DataFrame,
-                   methods: DataFrame, facilities: DataFrame) -> DataFrame:
-    """One wide row per planet: planet, star, system, discovery names and derived values."""
-    ranked = planet_order(planets)
+def planet_details(planets: DataFrame, stars: DataFrame, systems: DataFrame) -> DataFrame:
+    """One wide row per named planet: planet, star, system, discovery names and derived values."""
+    return unranked_details(planet_order(planets), stars, systems)
+
+
+def unranked_details(planets: DataFrame, stars: DataFrame, systems: DataFrame) -> DataFrame:
+    """The detail columns that need no look at other planets.
+
+    planet_type and planet_order_in_system appear only if the planets carry them.
+    """
     joined = with_star_and_system(
-        ranked, stars, systems, ["st_teff", "st_lum", "st_age", "st_met"],
+        planets, stars, systems, ["st_teff", "st_lum", "st_age", "st_met"],
         ["system_key", "constellation_en", "distance_pc", *HZ_BOUNDS])
-    named = with_lookup_names(joined, methods, facilities, "detection_method", "discovery_facility")
     c = F.col
     derived = {
+        "detection_method": c("method_name"),
+        "discovery_facility": c("facility_name"),
         "density_kgm3": astro.planet_density(c("planet_radius_earth_radii"), c("planet_mass_earth_masses")),
         "hz_status_from_csv": astro.hz_status_catalog(c(AXIS), *[c(b) for b in HZ_BOUNDS]),
         "hz_status_calculated": astro.hz_status_calculated(c(AXIS), c("st_lum")),
@@ -72,15 +76,15 @@ def planet_details(planets: DataFrame, stars: DataFrame, systems: DataFrame,
         "constellation": c("constellation_en"),
         "distance_ly": astro.parsec_to_ly(c("distance_pc")),
     }
-    return named.select(*[(derived[name].alias(name) if name in derived else c(name)) for name in DETAIL_COLUMNS])
+    return joined.select(*[derived.get(name, c(name)).alias(name) for name in DETAIL_COLUMNS
+                           if name in derived or name in joined.columns])
 
 
-def discovery_summary(planets: DataFrame, stars: DataFrame, systems: DataFrame,
-                      methods: DataFrame, facilities: DataFrame) -> DataFrame:
+def discovery_summary(planets: DataFrame, stars: DataFrame, systems: DataFrame) -> DataFrame:
     """Planets, mean ESI, mean axis and mean system distance per (method, facility), most planets first."""
-    joined = with_lookup_names(with_star_and_system(
-        planets.select("pl_name", "star_name", "method_id", "facility_id", "esi", AXIS),
-        stars, systems, [], ["distance_pc"]), methods, facilities)
+    joined = with_star_and_system(
+        planets.select("pl_name", "star_name", "method_name", "facility_name", "esi", AXIS),
+        stars, systems, [], ["distance_pc"])
     summary = joined.groupBy("method_name", "facility_name").agg(
         F.count("pl_name").alias("number_of_planets"),
         F.avg("esi").alias("average_esi"),
@@ -125,14 +129,26 @@ def planet_order_in_star(planets: DataFrame) -> DataFrame:
 
 
 def planet_counts(planets: DataFrame, lookup: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    """Planets per lookup id, zero for ids no planet uses."""
-    counts = planets.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-    return (lookup.join(counts, id_col, "left")
+    """Planets per lookup row, zero for rows no planet uses; named planets are counted by name."""
+    key = name_col if name_col in planets.columns else id_col
+    counts = planets.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return (lookup.join(counts, key, "left")
             .select(id_col, name_col, F.coalesce(F.col("_n"), F.lit(0)).cast(T.LongType()).alias("planet_count")))
 
 
-def lookup_planet(details: DataFrame, name: str) -> DataFrame:
-    """Detail row of the planet named exactly `name` (one row or none)."""
-    return details.where(F.col("pl_name") == F.lit(name)).select(
+def lookup_planet(planets: DataFrame, stars: DataFrame, systems: DataFrame, name: str) -> DataFrame:
+    """Detail row of the planet named exactly `name` (one row or none).
+
+    Its orbital position is one more than the number of its star's planets that come before it.
+    """
+    one = planets.where(F.col("pl_name") == F.lit(name))
+    others = planets.select(F.col("star_name").alias("_star"), F.col(AXIS).alias("_axis"),
+                            F.col("pl_name").alias("_name"))
+    axis, other = F.col(AXIS), F.col("_axis")
+    before = ((other < axis) | (other.isNotNull() & axis.isNull())
+              | (other.eqNullSafe(axis) & (F.col("_name") < F.col("pl_name"))))
+    place = (one.select("pl_name", "star_name", AXIS).join(others, F.col("star_name") == F.col("_star"))
+             .groupBy("pl_name").agg((F.count_if(before) + 1).cast("int").alias("planet_order_in_system")))
+    return unranked_details(one.join(place, "pl_name", "left"), stars, systems).select(
         "pl_name", "planet_type", "star_name", "system_key", "density_kgm3", "planet_order_in_system",
         "hz_status_from_csv", "hz_status_calculated", "star_spectral_class_approx", "distance_ly")

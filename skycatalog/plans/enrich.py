@@ -15,23 +15,28 @@ from pyspark.sql import types as T
 
 from skycatalog.functions.names import page_url
 from skycatalog.functions.pages import classify_description, extract_description
-from skycatalog.operators.relational import last_per_key
 from skycatalog.schemas import EXAMPLE_PAGE_BASE, PLANET_TYPES, UNKNOWN
 
 ANSWERED_STATUSES = (200, 404)
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """The latest fetch (greatest fetched_at) of each url: url, status, html."""
-    return last_per_key(pages.where(F.col("url").isNotNull()), ["url"], ["fetched_at"], ["status", "html"])
+    """The latest fetch (greatest fetched_at) of each url: url, status, html; copies of it stay.
+
+    The time is found on narrow columns and hashed for the join, so no HTML is ever sorted.
+    """
+    known = pages.where(F.col("url").isNotNull())
+    newest = known.groupBy("url").agg(F.max("fetched_at").alias("_newest")).withColumnRenamed("url", "_url")
+    is_newest = (F.col("url") == F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_newest"))
+    return known.join(newest.hint("shuffle_hash"), is_newest).select("url", "status", "html")
 
 
 def classify_fetches(latest: DataFrame) -> DataFrame:
-    """Description and planet type of latest fetches; the description is NULL unless status 200."""
+    """One row per url: description and planet type of its fetch; the description is NULL unless status 200."""
     described = latest.withColumn(
         "description", extract_description(F.when(F.col("status") == 200, F.col("html"))))
-    return described.select("url", "status", "description",
-                            classify_description(F.col("description")).alias("planet_type"))
+    return described.select("url", "status", "description", classify_description(F.col("description")).alias(
+        "planet_type")).dropDuplicates(["url"])
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

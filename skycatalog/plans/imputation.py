@@ -65,7 +65,8 @@ def _filled_names(inputs: list[str]) -> list[str]:
     return [f"{i}_filled" for i in inputs]
 
 
-def _fill_columns(df: DataFrame, inputs: list[str]) -> DataFrame:
+def with_filled_inputs(df: DataFrame, inputs: list[str]) -> DataFrame:
+    """Adds `<input>_filled` columns, where a number the trees can split on stands for a missing value."""
     for i in inputs:
         df = df.withColumn(f"{i}_filled", _filled(F.col(i)))
     return df
@@ -82,11 +83,11 @@ def fit_forest_regressor(train: DataFrame, inputs: list[str], label: str, trees:
     assembler = VectorAssembler(inputCols=_filled_names(inputs) + ["f_method_value"], outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                    seed=SEED, maxBins=64)
-    return Pipeline(stages=[indexer, encoder, number, assembler, forest]).fit(_fill_columns(train, inputs))
+    return Pipeline(stages=[indexer, encoder, number, assembler, forest]).fit(with_filled_inputs(train, inputs))
 
 
 def predict(model: PipelineModel, rows: DataFrame, inputs: list[str]) -> DataFrame:
-    return model.transform(_fill_columns(rows, inputs))
+    return model.transform(with_filled_inputs(rows, inputs))
 
 
 MASS_INPUTS = ["f_log_radius", "f_log_axis", "f_log_period", "f_log_insol", "f_log_temp", "f_ecc",
@@ -170,14 +171,14 @@ def hz_status_model(features: DataFrame) -> PipelineModel:
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8,
                                     seed=SEED, maxBins=64)
     back = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=label.labels)
-    return Pipeline(stages=[label, assembler, forest, back]).fit(_fill_columns(train, HZ_INPUTS))
+    return Pipeline(stages=[label, assembler, forest, back]).fit(with_filled_inputs(train, HZ_INPUTS))
 
 
 def predict_hz_status(features: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """predicted_status for planets whose supplement status is Unknown but whose axis and star are known."""
     model = model or hz_status_model(features)
     todo = _hz_rows(features).where(F.col("hz_status_from_csv") == "Unknown")
-    scored = model.stages[1].transform(_fill_columns(todo, HZ_INPUTS))
+    scored = model.stages[1].transform(with_filled_inputs(todo, HZ_INPUTS))
     for stage in model.stages[2:]:
         scored = stage.transform(scored)
     return scored.select("pl_name", "predicted_status")

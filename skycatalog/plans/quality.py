@@ -137,7 +137,7 @@ def load_metrics(build: CatalogBuild) -> DataFrame:
         _count_metric(build.discovery_facilities, "facilities"),
         _count_metric(build.systems, "systems"),
         _count_metric(build.stars, "stars"),
-        _count_metric(build.planets, "planets"),
+        _count_metric(build.typed_planets, "planets"),
         _count_metric(stars_dropped(build), "stars_dropped_unknown_system"),
         _count_metric(planets_dropped(build), "planets_dropped_unknown_star"),
     ]

@@ -1,8 +1,8 @@
 """Locating and reading the raw source tables.
 
-A source folder holds one Parquet table per source, named as below.  Landed CSV
-extracts are read with `read_csv_source`: every cell as text, bound by header name
-(never by position), doubled quotes restored, and typed by the ingest step.
+A source folder holds one table per source, named as below: `<name>.csv`, a landed
+CSV extract (a file or a folder of files), or else `<name>.parquet`.  CSV cells are
+read as text, bound by header name (never by position), and typed by the ingest step.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from skycatalog.schemas import NA_TOKENS
+from skycatalog.sinks.snapshot import path_exists
+
 SOURCE_NAMES = ("planet_catalog", "stellar_hosts", "habitability_supplement",
-                "type_cache", "planet_pages", "catalog_edits")
+                "type_cache", "planet_pages", "catalog_edits", "type_cache_later", "host_positions")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,22 +26,30 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet source table."""
+    """Read one source table: its CSV extract if there is one, or else the Parquet table."""
+    extract = os.path.join(folder, f"{name}.csv")
+    if path_exists(spark, extract):
+        return read_csv_source(spark, extract)
     return spark.read.parquet(table_path(folder, name))
 
 
 def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read a source that a run may do without; None when it is absent or unreadable."""
     try:
-        return spark.read.parquet(table_path(folder, name))
+        return read_table(spark, folder, name)
     except AnalysisException:
         return None
 
 
 def read_csv_source(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed CSV extract as text cells, bound by header name."""
-    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-            .option("multiLine", True).csv(path))
+    """Read a landed CSV extract as text cells, bound by header name.
+
+    Doubled quotes are restored, and cells keep their white space and line breaks.  Empty cells and
+    the usual spellings of a missing value become NULL.
+    """
+    cells = (spark.read.options(header=True, escape='"', inferSchema=False, multiLine=True, encoding="UTF-8",
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+    return cells.select(*[F.when(~F.col(f"`{c}`").isin(*NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in cells.columns])
 
 
 @dataclass

@@ -142,7 +142,7 @@ def stream_catalog_edits(spark: SparkSession, folder: str, state_root: str | Non
         batch.dropDuplicates(["edit_id"]).write.mode("overwrite").parquet(f"{root}/edits/batch={batch_id}")
         logged = spark.read.parquet(f"{root}/edits").drop("batch")
         after = edit_plans.apply_catalog_edits(build.systems, build.stars, build.planets, logged,
-                                               planet_names=build.planet_core.select("pl_name"))
+                                               planet_names=build.named_planets.select("pl_name"))
         try:
             publish_tables({**build.tables(), **after}, f"{root}/snapshots")
         except PySparkException as error:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycatalog.operators.relational import conform
-from skycatalog.plans.build import build_lookup, build_planet_core, build_stars, build_systems, label_planets
+from skycatalog.plans.build import build_lookup, build_named_planets, build_stars, build_systems, label_planets, with_lookup_ids
 from skycatalog.plans.merge import MERGED_COLUMNS
 from skycatalog.schemas import STARS_SOURCE_SCHEMA
 
@@ -59,6 +59,6 @@ def load(spark: SparkSession, planets: list[dict] = PLANETS, stars: dict = STARS
     systems = build_systems(merged)
     stored = build_stars(star_rows(spark, stars), systems)
     labels = merged.where(F.col("pl_name").isNotNull()).select("pl_name", "planet_type")
-    core = build_planet_core(merged, stored, methods, facilities)
+    named = label_planets(build_named_planets(merged, stored), labels, check=check)
     return {"detection_methods": methods, "discovery_facilities": facilities, "systems": systems, "stars": stored,
-            "planets": label_planets(core, labels, check=check)}
+            "planets": with_lookup_ids(named, methods, facilities)}

@@ -89,10 +89,13 @@ def test_a_taken_name_stops_the_rename(spark, tables):
             read(taken)
 
 
+def _named(t):
+    return details.with_lookup_names(t["planets"], t["detection_methods"], t["discovery_facilities"])
+
+
 def test_details_derive_what_the_tables_do_not_store(tables):
     t = tables
-    found = {r.pl_name: r for r in details.planet_details(
-        t["planets"], t["stars"], t["systems"], t["detection_methods"], t["discovery_facilities"]).collect()}
+    found = {r.pl_name: r for r in details.planet_details(_named(t), t["stars"], t["systems"]).collect()}
     # Twice Earth's radius with 8 and 16 times its mass: once and twice its density of 5513.26 kg/m3.
     assert found["Ostrin 12 b"].density_kgm3 == pytest.approx(5513.26, rel=1e-5)
     assert found["Ostrin 12 d"].density_kgm3 == pytest.approx(2 * 5513.26, rel=1e-5)
@@ -106,8 +109,7 @@ def test_details_derive_what_the_tables_do_not_store(tables):
 
 def test_summary_puts_the_busiest_pair_first(tables):
     t = tables
-    first, second = details.discovery_summary(t["planets"], t["stars"], t["systems"], t["detection_methods"],
-                                              t["discovery_facilities"]).collect()
+    first, second = details.discovery_summary(_named(t), t["stars"], t["systems"]).collect()
     assert (first.method_name, first.number_of_planets, first.average_esi) == ("Imaging", 4, 0.5)
     assert (second.facility_name, second.average_sma_au, second.average_distance_pc) == ("Halden Array", 0.5, 8.0)
     counts = details.planet_counts(t["planets"].where(F.col("method_id") == 1), t["detection_methods"], "method_id", "method_name")

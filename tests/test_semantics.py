@@ -60,7 +60,7 @@ def test_method_of_dropped_planet_keeps_id_and_zero_count(spark):
     cat = [planet(1, "S", "S b"), planet(2, "Orphan", "O b")]
     sup = [supp(1, "S b", method="Transit"), supp(2, "O b", method="Imaging")]
     b = CatalogBuild(sources(spark, cat, sup, [star("S", "S"), star("Orphan", "Elsewhere")]))
-    counts = rows(details.planet_counts(b.planet_core, b.detection_methods, "method_id", "method_name"),
+    counts = rows(details.planet_counts(b.named_planets, b.detection_methods, "method_id", "method_name"),
                   "method_name")
     assert counts["Imaging"]["planet_count"] == 0 and counts["Imaging"]["method_id"] == 2
 

@@ -100,6 +100,6 @@ def test_planet_order_function_edges(spark, build):
 def test_count_functions_match_jobs(spark, build, fn, table, id_col, name_col):
     got = spark.sql(f"SELECT {id_col}, {fn}({id_col}) AS n FROM {table}").collect()
     lookup = getattr(build, table)
-    want = details.planet_counts(build.planet_core, lookup, id_col, name_col).collect()
+    want = details.planet_counts(build.planets, lookup, id_col, name_col).collect()
     assert {(r[0], r[1]) for r in got} == {(r[id_col], r["planet_count"]) for r in want}
     assert spark.sql(f"SELECT {fn}(NULL) AS n, {fn}(-5) AS m").first() == (0, 0)
