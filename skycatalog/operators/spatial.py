@@ -62,7 +62,7 @@ def _surrounding(cubes: DataFrame) -> DataFrame:
     steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     around = cubes.select(F.col("cube").alias("a"))
     for i in range(3):
-        around = around.withColumn(f"i{i}", F.explode(F.transform(steps, lambda s, i=i: F.col("a.at")[i] + s)))
+        around = around.withColumn("step", F.explode(steps)).withColumn(f"i{i}", F.col("a.at")[i] + F.col("step"))
     around = around.select("a", F.array("i0", "i1", "i2").alias("at"))
     return around.join(cubes.select(F.col("cube.at").alias("at"), F.col("cube").alias("b")), "at").select("a", "b")
 

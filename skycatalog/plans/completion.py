@@ -79,7 +79,12 @@ def _fit(train: DataFrame, name: str, relatives: list[str]) -> tuple[PipelineMod
 
 def complete_habitability(features: DataFrame) -> DataFrame:
     """Every planet with a positive radius, mass and temperature, which of them are estimates, and its ESI."""
-    found = estimates(features).groupBy("pl_name").agg(*[
+    return with_estimates(features, estimates(features))
+
+
+def with_estimates(features: DataFrame, found: DataFrame) -> DataFrame:
+    """The stored values where positive, and the estimates `found` in place of the others."""
+    found = found.groupBy("pl_name").agg(*[
         F.max(F.when(F.col("parameter") == name, F.col("value"))).alias(f"_{name}") for name in STORED])
     joined = features.select("pl_name", *STORED.values()).join(found, "pl_name", "left")
     stored = {name: F.when(F.col(c) > 0, F.col(c).cast("double")) for name, c in STORED.items()}

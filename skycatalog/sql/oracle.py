@@ -2,8 +2,8 @@
 
 Each constant is one query's result, written independently of the Spark code as
 plain SQL over the raw tables (planet_catalog, stellar_hosts,
-habitability_supplement, type_cache, planet_pages, catalog_edits registered as
-views).  They share `STORED_TABLES_SQL`, a WITH clause that rebuilds the five
+habitability_supplement, type_cache, planet_pages, catalog_edits, type_cache_later
+and host_positions registered as views).  They share `STORED_TABLES_SQL`, a WITH clause that rebuilds the five
 stored tables.  Page labels use a regular-expression reading of the description
 element that holds for the markup of the fetched catalog pages; the Spark job uses
 a real HTML tokenizer.
@@ -430,6 +430,22 @@ SELECT CASE WHEN from_cache THEN 'cache' WHEN status IN (200, 404) THEN 'page' E
 FROM labels GROUP BY 1, 2""")
 
 
+PLANET_TYPE_TRANSITIONS_SQL = """
+WITH a AS (SELECT pl_name, coalesce(last(planet_type ORDER BY row_no), 'Unknown') AS old_type FROM type_cache GROUP BY 1),
+b AS (SELECT pl_name, coalesce(last(planet_type ORDER BY row_no), 'Unknown') AS new_type FROM type_cache_later GROUP BY 1)
+SELECT old_type, new_type, count(*) AS planets FROM a JOIN b USING (pl_name) WHERE old_type <> new_type GROUP BY 1, 2"""
+
+STAR_NEIGHBOURHOOD_COUNTS_SQL = _with("""
+SELECT s.system_key, n.neighbours FROM systems s LEFT JOIN (
+  WITH placed AS (
+    SELECT system_key, CAST(distance_pc AS DOUBLE) * 3.26156 AS d, radians(ra) AS ra, radians(dec) AS de
+    FROM systems JOIN host_positions ON hostname = system_key
+    WHERE distance_pc > 0 AND NOT isnan(ra) AND NOT isnan(dec)),
+  points AS (SELECT system_key, d * cos(de) * cos(ra) AS x, d * cos(de) * sin(ra) AS y, d * sin(de) AS z FROM placed)
+  SELECT p.system_key, count(*) - 1 AS neighbours FROM points p JOIN points q
+  ON sqrt((p.x - q.x) ** 2 + (p.y - q.y) ** 2 + (p.z - q.z) ** 2) <= 10 GROUP BY 1) n ON n.system_key = s.system_key""")
+
+
 def statements() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {
@@ -485,5 +501,7 @@ def statements() -> dict[str, str]:
         "stale_cache_entries": STALE_CACHE_ENTRIES_SQL,
         "page_refetch_changes": PAGE_REFETCH_CHANGES_SQL,
         "check_planet_type_enum": CHECK_PLANET_TYPE_ENUM_SQL,
+        "planet_type_transitions": PLANET_TYPE_TRANSITIONS_SQL,
+        "star_neighbourhood_counts": STAR_NEIGHBOURHOOD_COUNTS_SQL,
         "label_source_counts": LABEL_SOURCE_COUNTS_SQL,
     }
