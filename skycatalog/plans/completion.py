@@ -29,8 +29,8 @@ RELATIVES = {"radius": ["f_log_mass"], "mass": ["f_log_radius"], "temperature":
 # Without any planet to learn from, an estimate is Earth's value, with a factor of ten either way.
 EARTH = {"radius": 1.0, "mass": 1.0, "temperature": astro.DEFAULT_EARTH_TEMPERATURE_K}
 NO_MODEL_RANGE = 1.0
-STEP = {"radius": 0.2, "mass": 0.2, "temperature": 0.1}  # width of a size class, in powers of ten
-MIN_CLASS = 50  # known planets a size class needs for a range of its own
+STEP = {"radius": 0.25, "mass": 0.5, "temperature": 0.1}  # width of a size class, in powers of ten
+MIN_CLASS = 20  # known planets a size class needs for a range of its own
 
 
 def estimates(features: DataFrame) -> DataFrame:

@@ -81,8 +81,9 @@ def fit_forest_regressor(train: DataFrame, inputs: list[str], label: str, trees:
     # The encoder's column is still marked as categorical; a computed copy is a plain number.
     number = SQLTransformer(statement="SELECT *, f_method_mean + 0D AS f_method_value FROM __THIS__")
     assembler = VectorAssembler(inputCols=_filled_names(inputs) + ["f_method_value"], outputCol="features")
+    # One input says most (mass of radius and the reverse), so every split may look at all of them.
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
-                                   seed=SEED, maxBins=64)
+                                   seed=SEED, maxBins=64, featureSubsetStrategy="all", minInstancesPerNode=5)
     return Pipeline(stages=[indexer, encoder, number, assembler, forest]).fit(with_filled_inputs(train, inputs))
 
 

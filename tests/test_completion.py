@@ -9,7 +9,10 @@ from skycatalog import jobs
 from skycatalog.plans import analytics, completion
 from skycatalog.session import checkpointed
 
-HIDDEN = F.pmod(F.xxhash64("pl_name", F.lit("hidden")), F.lit(5)) == 0
+
+def _hidden():
+    """A fifth of the planets."""
+    return F.pmod(F.xxhash64("pl_name", F.lit("hidden")), F.lit(5)) == 0
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +27,8 @@ def test_hidden_values_lie_in_their_ranges_and_barely_move_the_score(features, n
     complete = F.lit(True)
     for c in completion.STORED.values():
         complete = complete & (F.col(c) > 0)
-    truth = features.where(complete & HIDDEN).select("pl_name", F.col(column).alias("truth"), "esi_computed")
-    blanked = features.withColumn(column, F.when(~F.coalesce(complete & HIDDEN, F.lit(False)), F.col(column)))
+    truth = features.where(complete & _hidden()).select("pl_name", F.col(column).alias("truth"), "esi_computed")
+    blanked = features.withColumn(column, F.when(~F.coalesce(complete & _hidden(), F.lit(False)), F.col(column)))
     found = checkpointed(completion.estimates(blanked))
     held = found.where(F.col("parameter") == name).join(truth, "pl_name")
     covered, width = held.select(F.avg(F.col("truth").between(F.col("lower"), F.col("upper")).cast("int")),
@@ -37,7 +40,7 @@ def test_hidden_values_lie_in_their_ranges_and_barely_move_the_score(features, n
 
 
 def test_types_of_hidden_planets_are_found(features):
-    hide = HIDDEN & (F.col("planet_type") != "Unknown") & (F.col("planet_radius_earth_radii") > 0)
+    hide = _hidden() & (F.col("planet_type") != "Unknown") & (F.col("planet_radius_earth_radii") > 0)
     truth = features.where(hide).select("pl_name", "planet_type")
     blanked = features.withColumn("planet_type", F.when(hide, "Unknown").otherwise(F.col("planet_type")))
     right = completion.predict_planet_types(blanked).join(truth, "pl_name").select(
