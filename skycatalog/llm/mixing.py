@@ -11,6 +11,7 @@ the number of that pass.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,12 +37,14 @@ def _weight(level: str, weights: Mapping[str, float], other: float = 1.0) -> Col
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
                  budget: float, max_epochs: int) -> DataFrame:
     """Splits `budget` tokens down the tree; adds `budget` to the leaves (the levels and `tokens`)."""
-    capacity = leaves.withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
+    # A branch of weight 0 gives its ancestors nothing to spend a budget on.
+    used = reduce(Column.__and__, [_weight(level, weights.get(level, {})) > 0 for level in levels])
+    capacity = leaves.where(used).withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
     nodes = None
     for depth, level in enumerate(levels):
         path = list(levels[:depth + 1])
         children = (capacity.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
-                    .withColumn("weight", _weight(level, weights.get(level, {}))).where("weight > 0"))
+                    .withColumn("weight", _weight(level, weights.get(level, {}))))
         if nodes is None:
             children = children.withColumn("available", F.lit(float(budget)))
         else:

@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document it is linked to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,14 +46,15 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint of every document; a NULL or blank text has fingerprint 0."""
+    """doc_id, text_key (hash of the text) and fingerprint of every document; a NULL or blank text has fingerprint 0."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([fingerprint(t.as_buffer().to_pybytes(), words) for t in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "fingerprint"])
+            found = pa.array([fingerprint(t.as_buffer().to_pybytes(), words) for t in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["doc_id", "text_key", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("text_key"),
+                        text_or_empty().cast("binary").alias("text"))
+    return texts.mapInArrow(hashed, "doc_id long, text_key long, fingerprint long")
 
 
 def _error_words() -> list[list[int]]:
@@ -163,9 +164,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint (signed 64-bit number) and component_id.
+    """One row per document: doc_id, text_key, fingerprint (signed 64-bit number), root and component_id.
 
-    `component_id` is the smallest doc_id reachable over links.  Equal texts have equal fingerprints
+    `component_id` is the smallest doc_id reachable over links, `root` the smallest fingerprint.  Equal texts have equal fingerprints
     and count as one until the end.  Blank texts link like others through fingerprint 0.  Repeated rows
     stay rows of their own, NULL ids take part but never name a component that has other ids, and an
     empty table gives an empty result.  Other columns are ignored.
@@ -176,5 +177,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    answers = rooted.join(named, "root").select("fingerprint", "component_id")
-    return marked.join(answers, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    answers = rooted.join(named, "root").select("fingerprint", "root", "component_id")
+    return marked.join(answers, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one with the smallest doc_id.
+
+    NULL ids come last.  Of rows repeated with the same doc_id and text one stays, and a doc_id shared by
+    different texts counts once per text.  An empty table gives an empty result.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
+    first = (near_duplicates(docs, words, max_bits).groupBy("root").agg(F.min(place).alias("first"))
+             .select("first.doc_id", F.col("first.text_key").alias("_text_key")).select(id_key.alias("_id_key"), "_text_key"))
+    keyed = docs.withColumns({"_id_key": id_key, "_text_key": F.xxhash64(text_or_empty())})
+    # The join has brought repeated rows together already, so leaving out all but one moves no text again.
+    return keyed.join(first, ["_id_key", "_text_key"]).dropDuplicates(["_id_key", "_text_key"]).select(*docs.columns)

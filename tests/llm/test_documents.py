@@ -106,6 +106,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert Counter((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in got) == want
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    same, other = "a b c d e f g", "quite another text of seven words"
+    rows = [(4, same), (2, same), (2, same), (None, same), (2, other), (9, other), (None, ""), (None, None), (None, "x y"), (None, "x y")]
+    docs = spark.createDataFrame([(i, t, n, 1) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n int, root int")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "x y"), (2, same), (2, other)]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_links_connect_what_all_pairs_connect(spark):
     # Chains of fingerprints that differ in 1 to 5 bits, in one half and across both.
     import random
@@ -209,6 +219,13 @@ def test_mix_follows_weights_and_shares_shortages(spark):
     assert abs(tokens["en", "tiny"] - 200) <= 10 and abs(tokens["en", "big"] - 2075) <= 10 and abs(tokens["de", None] - 2275) <= 10
 
 
+def test_branch_without_weight_leaves_its_budget_to_others(spark):
+    leaves = spark.createDataFrame([("en", "a", 100), ("en", "b", 900), ("de", "a", 1000)], "lang string, source string, tokens long")
+    got = mixing.leaf_budgets(leaves, ["lang", "source"], {"source": {"b": 0}}, 1000, 1)
+    # English has only the 100 tokens of "a" to give, so German gets the other 900.
+    assert {(r.lang, r.source): r.budget for r in got.collect()} == {("en", "a"): 100, ("de", "a"): 900}
+
+
 def test_mix_on_odd_rows(docs):
     got = mixing.mix_sources(docs, ["lang", "source"], {}, 1.0, 1)
     assert got.agg({"copies": "max"}).first()[0] == 1
