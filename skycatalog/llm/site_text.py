@@ -3,9 +3,9 @@
 The pages of a host share templates.  Merging their element trees gives the site's style tree: a node is
 a path of elements with their classes, and it holds what each page puts there.  The importance of a node
 is the entropy of that content: 1 when every page says something else there, 0 when all say the same.
-Presentation counts first: elements made for menus, headers, footers, notices, adverts, forms or
-comments have no importance, and those that declare the article have all.  What is left of a page
-without its unimportant branches is its text.
+Presentation is weighed in: a declared article counts like a few more pages that say something new, and
+elements made for menus, headers, footers, notices, adverts, forms or comments have no importance.  What
+is left of a page without its unimportant branches is its text.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from skycatalog.session import checkpointed
 
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 5  # different pages a node needs before its entropy counts
+ARTICLE_PAGES = 2  # pages with content of their own that a declared article counts for
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -118,10 +119,8 @@ def page_blocks(html: str | None) -> list[tuple[str, str, str]]:
 
 
 def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:
-    """The article of a page, or, where none is declared, all blocks but noise and unimportant paths."""
-    blocks = page_blocks(html)
-    article = [text for _, part, text in blocks if part == ARTICLE]
-    return "\n".join(article or [text for path, part, text in blocks if part == OPEN and path not in unimportant])
+    """All blocks of a page but noise and unimportant paths."""
+    return "\n".join(text for path, part, text in page_blocks(html) if part != NOISE and path not in unimportant)
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -153,7 +152,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
     importance = F.when(total > 1, entropy / F.log(total)).otherwise(1.0)
     return counts.groupBy("host", "path", "part").agg(total.alias("pages"), importance.alias("measured")).select(
         "host", "path", "part", "pages",
-        F.when(F.col("part") == NOISE, 0.0).when(F.col("part") == ARTICLE, 1.0).otherwise(F.col("measured")).alias("importance"))
+        F.when(F.col("part") == NOISE, 0.0)
+        .when(F.col("part") == ARTICLE, (F.col("measured") * F.col("pages") + ARTICLE_PAGES) / (F.col("pages") + ARTICLE_PAGES))
+        .otherwise(F.col("measured")).alias("importance"))
 
 
 def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -164,7 +165,7 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_p
     host without a name, repeated rows get equal texts, and an empty table gives an empty result.
     Other columns are ignored.
     """
-    unimportant = (style_tree(pages).where((F.col("part") == OPEN) & (F.col("importance") < min_importance)
+    unimportant = (style_tree(pages).where((F.col("part") != NOISE) & (F.col("importance") < min_importance)
                                            & (F.col("pages") >= min_pages))
                    .groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_drop")))
     unimportant = checkpointed(unimportant)

@@ -101,3 +101,10 @@ def test_site_template_is_removed_where_no_article_is_declared(spark):
     tree = {(r.host, r.path): r.importance for r in site_text.style_tree(pages).collect()}
     assert tree["a.example", "/div.slogan"] == 0 and tree["a.example", "/div.story/p"] == pytest.approx(1)
     assert site_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_measured_importance_decides_inside_and_beside_articles(spark):
+    page = ("<article class='card'><p>Card {0}</p><div class='author'>We write daily</div></article>"
+            "<div class='story'><p>Long story {0}</p></div><div class='slogan'>We are the best</div>")
+    pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i)) for i in range(8)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in site_text.extract_text(pages).collect()} == {i: f"Card {i}\nLong story {i}" for i in range(8)}
