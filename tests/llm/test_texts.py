@@ -108,3 +108,20 @@ def test_measured_importance_decides_inside_and_beside_articles(spark):
             "<div class='story'><p>Long story {0}</p></div><div class='slogan'>We are the best</div>")
     pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i)) for i in range(8)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in site_text.extract_text(pages).collect()} == {i: f"Card {i}\nLong story {i}" for i in range(8)}
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article>{0}</article></body>", "<body class='sidebar'><p>{0}</p></body>",
+    "<div class='content with-sidebar'>{0}</div>", "<article class='post comments-open'>{0}</article>",
+    "<div class='widget'><article>{0}</article></div><div class='widget'>Buy</div>",
+    "<article>{0}</article><div class='related'><article>Other</article></div><div class='ad-container'>Buy</div>"])
+def test_names_do_not_take_the_text_away(page):
+    assert site_text.main_text(page.format("The text")) == "The text"
+
+
+def test_name_of_a_branch_with_nearly_all_text_does_not_count(spark):
+    page = "<div class='widget'><h1>Story {0}</h1><p>{1}</p></div><div class='ad'>Buy {0}</div>"
+    pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i, f"goes on {i} " * 20)) for i in range(8)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_text.extract_text(pages).collect()}
+    assert all(got[i] == f"Story {i}\n" + " ".join([f"goes on {i}"] * 20) for i in range(8))
