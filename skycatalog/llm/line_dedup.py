@@ -1,8 +1,8 @@
 """Removal of repeated runs of lines by winnowing over line hashes.
 
-Each line of a document is hashed.  A window is a run of whole lines with at least `min_chars`
-characters: one starts at every line and one ends at every line, so any longer repeated run is made of
-such windows, grown both ways from its middle.  The smallest hash of a window is its fingerprint; two
+Each line of a document is hashed.  A window is a run of as many whole lines as it takes to reach
+`min_chars` characters, line breaks not counted: one starts at every line and one ends at every line, so
+any longer repeated run is made of such windows, grown both ways from its middle.  The smallest hash of a window is its fingerprint; two
 documents that share a run share its fingerprints.  Windows that meet at a fingerprint and agree in all
 their lines are matches, the first one in (doc_id, line) order stays, and the lines of the later ones
 are deleted.  The first copy of a line is therefore never deleted.
@@ -19,20 +19,38 @@ MIN_CHARS = 20
 
 
 def _windows(lines: DataFrame, min_chars: int) -> DataFrame:
-    """The windows of every document: fingerprint, hash of all lines, first and last line."""
+    """The windows of every document: fingerprint, hash of all lines, first and last line.
+
+    Frames hold lines with text only, at most `min_chars` of them, however many empty lines stand
+    between; the gaps are part of the hash.  An empty line has the window of the next line with text on
+    its side, told apart by the distance, and stands for itself alone in it.
+    """
     doc = Window.partitionBy("doc_id", "text_key")
-    lines = lines.withColumn("end", F.sum(F.col("chars") + 1).over(doc.orderBy("line")))
-    lines = lines.withColumn("start", F.col("end") - F.col("chars") - 1)
-    frames = {"onward": doc.orderBy("start").rangeBetween(0, min_chars - 1),
-              "back": doc.orderBy("end").rangeBetween(1 - min_chars, 0)}
+    has_text = F.col("chars") > 0
+    before = doc.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    # Empty lines get places of their own, so that no frame holds two of them.
+    lines = (lines.withColumn("gap", F.col("line") - F.last(F.when(has_text, F.col("line")), ignorenulls=True).over(before))
+             .withColumn("start", F.when(has_text, F.coalesce(F.sum("chars").over(before), F.lit(0))).otherwise(F.col("line") * F.lit(min_chars).cast("long")))
+             .withColumn("end", F.col("start") + F.col("chars"))
+             .withColumn("linked", F.xxhash64("hash", "gap")).withColumn("has_text", has_text))
+    same = Window.partitionBy("doc_id", "text_key", "has_text")
+    frames = {"onward": same.orderBy("start").rangeBetween(0, min_chars - 1),
+              "back": same.orderBy("end").rangeBetween(1 - min_chars, 0)}
     found = lines
     for name, frame in frames.items():
         full = F.sum("chars").over(frame) >= min_chars
         found = found.withColumn(name, F.when(full, F.struct(
             F.min("hash").over(frame).alias("fingerprint"),
-            F.xxhash64(F.collect_list("hash").over(frame)).alias("run"),
+            F.xxhash64(F.first("hash").over(frame), F.slice(F.collect_list("linked").over(frame), 2, min_chars)).alias("run"),
             F.min("line").over(frame).alias("first"),
             F.max("line").over(frame).alias("last"))))
+    sides = {"onward": (doc.orderBy(F.desc("line")), "first"), "back": (doc.orderBy("line"), "last")}
+    for name, (order, edge) in sides.items():
+        near = F.last(name, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        found = found.withColumn("near", near).withColumn(name, F.when(F.col("has_text"), F.col(name)).when(F.col("near").isNotNull(), F.struct(
+            F.col("near.fingerprint").alias("fingerprint"),
+            F.xxhash64("near.run", F.col("line") - F.col(f"near.{edge}")).alias("run"),
+            F.col("line").alias("first"), F.col("line").alias("last"))))
     return found.select("doc_id", "text_key", "line", F.explode(F.array("onward", "back")).alias("w")).select(
         "doc_id", "text_key", "line", "w.fingerprint", "w.run", "w.first", "w.last")
 

@@ -149,6 +149,20 @@ def test_repeated_lines_go_from_later_documents(spark):
         4: (None, 0), 5: ("", 0), 6: ("", 2), 7: ("a line that is said twice", 1)}
 
 
+def test_repeated_runs_of_short_lines_go(spark):
+    rows = []
+    for size in range(1, 21):
+        # Lines of `size` characters that no other size has; runs of 100 lines, with empty ones between and around.
+        run = "\n".join(["", *(chr(0x4E00 + 100 * size + i) * size + "\n" * (i % 7 == 3) for i in range(100)), ""])
+        rows += [(2 * size, f"{size} first{run}{size} end"), (2 * size + 1, f"{size} second{run}{size} stop")]
+    rows += [(100, "\n" * 50_000), (101, "a" + "\n" * 50_000 + "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    for size in range(1, 21):
+        assert got[2 * size] == rows[2 * size - 2][1] and got[2 * size + 1] == f"{size} second\n{size} stop"
+    assert got[100] == rows[-2][1] and got[101] == rows[-1][1]
+
+
 def test_line_dedup_keeps_one_copy_of_every_line(docs):
     got = line_dedup.drop_repeated_lines(docs.select("doc_id", "text")).collect()
     before = [line for r in docs.collect() for line in (r.text or "").split("\n")]
