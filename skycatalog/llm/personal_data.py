@@ -89,20 +89,20 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SU
                     generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> tuple[DataFrame, DataFrame]:
     """Terms that disclose an entity (term, kind), and where candidates stand (doc_id, text_key, term).
 
-    A term needs `min_support` different contexts beside an entity, so copies of one text prove nothing.
+    A term needs `min_support` documents beside an entity.  All counts are of documents, copies included.
     """
     # Words cut by the edge of the context are left out.
     whole = F.concat_ws(" ", F.regexp_replace("before", r"^\p{L}+", ""), F.regexp_replace("after", r"\p{L}+$", ""))
-    beside = spans.select(*DOC, F.lower("value").alias("entity"), F.xxhash64("before", "after").alias("context"),
-                          F.explode(_terms(whole)).alias("term"))
-    n_te = beside.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_te")).where(F.col("n_te") >= min_support)
+    beside = spans.select(*DOC, F.lower("value").alias("entity"),
+                          F.explode(_terms(whole)).alias("term")).distinct()
+    n_te = beside.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_te")).where(F.col("n_te") >= min_support)
     n_e = (spans.select(*DOC, F.lower("value").alias("entity")).distinct()
            .groupBy("entity").agg(F.count(F.lit(1)).alias("n_e")))
     n = float(docs.count())
     own = F.log(n / F.col("n_e"))
 
     def disclosure(n_t: str) -> Column:
-        return F.log(F.least("n_te", "n_e") * n / (F.col(n_t) * F.col("n_e"))) / own
+        return F.log(F.col("n_te") * n / (F.col(n_t) * F.col("n_e"))) / own
 
     # A term stands in at least the documents where it is beside some entity.  That bound alone clears
     # words that stand beside many entities, before any other text is searched for them.

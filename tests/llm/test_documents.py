@@ -221,6 +221,17 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
     assert clean[0].startswith("text red asks") and "[EMAIL]" in clean[0] and clean[10] == rows[5][1]
 
 
+OTHERS = [(i + 10_000, f"text {i % 7} asks nobody about it") for i in range(2000)]
+
+
+def test_terms_are_found_in_copies_and_templates(spark):
+    signature = "Regards from the office desk of Quillon, write to q@corp.example at any time of the day or night, we will answer"
+    rows = [(i, f"text asks about it {'ab cd ef gh'.split()[i % 4]} {signature}") for i in range(100)]
+    docs = spark.createDataFrame([*rows, *OTHERS, (900, "text asks Quillon")], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert not any("Quillon" in text for text in clean.values()) and clean[900].startswith("text asks")
+
+
 def test_mix_follows_weights_and_shares_shortages(spark):
     rows = [(i, "w " * 10, "en", "big") for i in range(600)] + [(i, "w " * 10, "en", "tiny") for i in range(600, 610)]
     rows += [(i, "w " * 10, "de", None) for i in range(700, 1000)]
