@@ -1,10 +1,10 @@
 """Personal data: pattern matches, and the terms that give them away.
 
 Patterns find emails, IP addresses, card and phone numbers.  Each distinct value is a protected entity.
-A term beside it may reveal it: if `term` stands in n_t documents, n_te of them next to entity e, and e
-in n_e of N documents, the term's pointwise mutual information with e is log(n_te N / (n_t n_e)), and
+A term may reveal it: if `term` stands in n_t documents, n_te of them with entity e, and e in n_e of N
+documents, the term's pointwise mutual information with e is log(n_te N / (n_t n_e)), and
 the entity's own information is log(N / n_e).  Their quotient is the share of the entity that the term
-discloses: 1 when the term appears only beside it, near 0 when they are unrelated.  Terms above
+discloses: 1 when the term appears only with it, near 0 when they are unrelated.  Terms above
 `generalise_at` are replaced by a general word wherever they stand, terms above `remove_at` are removed.
 """
 
@@ -31,7 +31,6 @@ PATTERNS = {
 MAY_HOLD = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?){13}[0-9]", "phone": r"\+[0-9]"}
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
-CONTEXT_CHARS = 80
 MIN_SUPPORT = 3
 GENERALISE_AT = 0.85
 REMOVE_AT = 0.95
@@ -49,23 +48,21 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def _located(texts: DataFrame) -> DataFrame:
-    """Every match of `pattern` in `text`: its place in code points, its value and what surrounds it."""
+    """Every match of `pattern` in `text`: its place in code points and its value."""
     pieces = (texts.withColumn("value", F.expr("regexp_extract_all(text, pattern, 0)"))
               .withColumn("gap", F.expr("split(text, pattern)"))
               .select(*DOC, "kind", F.posexplode(F.arrays_zip("gap", "value")).alias("i", "piece"))
               .select(*DOC, "kind", "i", F.col("piece.value").alias("value"),
-                      F.length("piece.gap").alias("gap"),
-                      F.right("piece.gap", F.lit(CONTEXT_CHARS)).alias("before"),
-                      F.left("piece.gap", F.lit(CONTEXT_CHARS)).alias("after")))
+                      F.length("piece.gap").alias("gap")))
     order = Window.partitionBy(*DOC, "kind").orderBy("i")
     size = F.col("gap") + F.coalesce(F.length("value"), F.lit(0))
-    return (pieces.withColumn("end", F.sum(size).over(order)).withColumn("after", F.lead("after").over(order))
+    return (pieces.withColumn("end", F.sum(size).over(order))
             .where(F.col("value").isNotNull())
             .withColumn("start", F.col("end") - F.length("value")))
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """Pattern matches that pass their checks: doc_id, text_key, kind, start, end, value, before, after.
+    """Pattern matches that pass their checks: doc_id, text_key, kind, start, end, value.
 
     Matches are leftmost and do not overlap within a kind; one that fails its check is dropped and the
     text is not searched again from inside it.
@@ -82,39 +79,53 @@ def base_spans(docs: DataFrame) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    """The distinct words of a text in lower case, without those inside its email addresses."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(r"\p{L}{3,}"), F.lit(0)))
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SUPPORT,
                     generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> tuple[DataFrame, DataFrame]:
-    """Terms that disclose an entity (term, kind), and where candidates stand (doc_id, text_key, term).
+    """Terms that disclose an entity (term, kind), and where they stand (doc_id, text_key, term).
 
-    A term needs `min_support` documents beside an entity.  All counts are of documents, copies included.
+    A term needs `min_support` documents in common with an entity, wherever in them the two stand.  All
+    counts are of documents, copies included; rows repeated with the same id and text are one document.
     """
-    # Words cut by the edge of the context are left out.
-    whole = F.concat_ws(" ", F.regexp_replace("before", r"^\p{L}+", ""), F.regexp_replace("after", r"\p{L}+$", ""))
-    beside = spans.select(*DOC, F.lower("value").alias("entity"),
-                          F.explode(_terms(whole)).alias("term")).distinct()
-    n_te = beside.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_te")).where(F.col("n_te") >= min_support)
-    n_e = (spans.select(*DOC, F.lower("value").alias("entity")).distinct()
-           .groupBy("entity").agg(F.count(F.lit(1)).alias("n_e")))
-    n = float(docs.count())
-    own = F.log(n / F.col("n_e"))
-
-    def disclosure(n_t: str) -> Column:
-        return F.log(F.col("n_te") * n / (F.col(n_t) * F.col("n_e"))) / own
-
-    # A term stands in at least the documents where it is beside some entity.  That bound alone clears
-    # words that stand beside many entities, before any other text is searched for them.
-    at_least = beside.select(*DOC, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
-    joint = checkpointed(n_te.join(n_e, "entity").join(at_least, "term")
-                         .where((own > 0) & (disclosure("at_least") >= generalise_at)))
     text = text_or_empty()
-    standing = checkpointed(docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(_terms(text)).alias("term"))
-                            .join(broadcast_if_below(joint.select("term").distinct()), "term"))
-    n_t = standing.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    disclosed = (joint.join(n_t, "term").groupBy("term").agg(F.max(disclosure("n_t")).alias("disclosure"))
-                 .where(F.col("disclosure") >= generalise_at))
+    keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = checkpointed(keyed.groupBy(*DOC).agg(F.count(F.lit(1)).alias("rows")))
+    n = float(rows.count())
+    # Entities in fewer documents can't share enough of them with any term.
+    holders = spans.select(*DOC, F.lower("value").alias("entity")).distinct()
+    n_e = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_e")).where((F.col("n_e") >= min_support) & (F.col("n_e") < n))
+    entities = checkpointed(holders.join(n_e, "entity").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "entity", "n_e"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    here = checkpointed(keyed.join(broadcast_if_below(entities.select("_id", "_key").distinct()), same, "left_semi")
+                        .dropDuplicates(DOC).select(*DOC, F.explode(_terms(F.col("text"))).alias("term")))
+
+    def disclosure(n_te: str, n_t: str) -> Column:
+        return F.log(F.col(n_te) * n / (F.col(n_t) * F.col("n_e"))) / F.log(n / F.col("n_e"))
+
+    # A term stands in at least the documents that hold some of these entities.  That bound alone clears
+    # common words, before they are paired with entities and before any other text is searched for them.
+    at_least = here.groupBy("term").agg(F.count(F.lit(1)).alias("at_least")).where(F.col("at_least") >= min_support)
+    most = entities.agg(F.max("n_e")).first()[0] or 0
+    rare = at_least.where(F.log(n / F.col("at_least")) >= generalise_at * F.log(n / F.lit(float(max(most, 1)))))
+    pairs = (here.join(rare, "term").join(entities, same)
+             .where(disclosure("n_e", "at_least") >= generalise_at))
+    joint = checkpointed(pairs.groupBy("entity", "term", "n_e", "at_least").agg(F.count(F.lit(1)).alias("n_te"))
+                         .where((F.col("n_te") >= min_support) & (disclosure("n_te", "at_least") >= generalise_at)))
+    # Only counts leave the tasks here; places are looked up for the few terms that disclose something.
+    repeated = rows.where(F.col("rows") > 1).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "rows")
+    share = 1 / F.coalesce("rows", F.lit(1))
+    n_t = (keyed.join(broadcast_if_below(repeated), same, "left").select(share.alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
+           .join(broadcast_if_below(joint.select("term").distinct()), "term")
+           .groupBy("term").agg(F.round(F.sum("share")).alias("n_t")))
+    disclosed = checkpointed(joint.join(n_t, "term").groupBy("term").agg(F.max(disclosure("n_te", "n_t")).alias("disclosure"))
+                             .where(F.col("disclosure") >= generalise_at))
+    standing = checkpointed(keyed.select(*DOC, F.explode(_terms(F.col("text"))).alias("term"))
+                            .join(broadcast_if_below(disclosed.select("term")), "term").distinct())
     kind = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
     return disclosed.select("term", kind.alias("kind")), standing
 
@@ -122,15 +133,16 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SU
 def _term_spans(docs: DataFrame, terms: DataFrame, standing: DataFrame) -> DataFrame:
     """Every place of the disclosing terms, in the documents that hold them."""
     holders = standing.join(terms, "term").distinct().select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "term", "kind")
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "term", "kind").groupBy("_id", "_key", "kind").agg(
+        F.array_join(F.collect_set("term"), "|").alias("terms"))
     text = text_or_empty()
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
     here = keyed.join(broadcast_if_below(holders), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
-    # The term takes the place of the kind, so that each term is located on its own.
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})"), "term", F.lit(r"(?!\p{L})"))
-    texts = here.select(*DOC, "text", F.concat_ws(":", "kind", "term").alias("kind"), pattern.alias("pattern"))
+    # Terms are whole words, so all of one kind are located at once.
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "terms", F.lit(r")(?!\p{L})"))
+    texts = here.select(*DOC, "text", "kind", pattern.alias("pattern"))
     return (_located(texts.dropDuplicates([*DOC, "kind"]))
-            .select(*DOC, F.substring_index("kind", ":", 1).alias("kind"), "start", "end"))
+            .select(*DOC, "kind", "start", "end"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -232,6 +232,16 @@ def test_terms_are_found_in_copies_and_templates(spark):
     assert not any("Quillon" in text for text in clean.values()) and clean[900].startswith("text asks")
 
 
+def test_terms_are_found_anywhere_in_the_document(spark):
+    far = "text asks nobody about it " * 10
+    rows = [(i, f"Quillon {far} {i} q@corp.example") for i in range(5)] + [(i + 10, f"Zorblax z@x.example {i}") for i in range(5)]
+    rows += [(i + 20, f"{i} y@x.example Yarrow") for i in range(5)]
+    docs = spark.createDataFrame([*rows, *OTHERS], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert not any(name in text for text in clean.values() for name in ("Quillon", "Zorblax", "Yarrow"))
+    assert clean[0] == f" {far} 0 [EMAIL]" and clean[10_000] == OTHERS[0][1]
+
+
 def test_mix_follows_weights_and_shares_shortages(spark):
     rows = [(i, "w " * 10, "en", "big") for i in range(600)] + [(i, "w " * 10, "en", "tiny") for i in range(600, 610)]
     rows += [(i, "w " * 10, "de", None) for i in range(700, 1000)]
