@@ -52,3 +52,14 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], va
             .withColumn("before", F.col("_local") + F.col("_sum_off"))
             .withColumn("row", F.col("_place") + F.col("_count_off"))
             .drop("_part", "_local", "_place", "_sum_off", "_count_off"))
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, total: int, share: float = 0.001) -> DataFrame:
+    """rows joined to a table that has one row per key and tells, in `count`, how many rows have it.
+
+    Keys with more than `share` of the `total` rows, which 1 / share keys at most can have, are joined by
+    broadcast, and all others by shuffle.  So a key with a third of all rows never fills one task.
+    """
+    hot = F.broadcast(table.where(F.col(count) > total * share))
+    rest = rows.join(hot.select(key), key, "left_anti").join(table.where(F.col(count) <= total * share), key)
+    return rows.join(hot, key).unionByName(rest)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skycatalog.llm import (decontaminate, exact_dedup, language, line_dedup, mixing, personal_data, sharding,
-                            simhash, site_text)
+from skycatalog.llm import (bpe, decontaminate, divergence, exact_dedup, language, line_dedup, mixing, personal_data,
+                            sharding, simhash, site_text, whitening)
 from skycatalog.sources.tables import read_table
 
 # The mix: two thirds long texts, English up to half of each form, all sources of a language alike.
@@ -71,3 +73,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return site_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every whole embedding on the four strongest components, whitened over the distinct vectors."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them.
+
+    Without a path, the tokenizer is word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = bpe.load_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_digest().alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source departs from the other sources of its language, and by which terms."""
+    return divergence.divergence(read_table(spark, folder, "documents"))
