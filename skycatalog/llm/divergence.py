@@ -189,7 +189,7 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: i
     columns are ignored.
     """
     texts = _named(docs)
-    kept, counts = count_terms(texts, frequent_terms(texts, min_documents))
+    kept, counts = count_terms(texts, checkpointed(frequent_terms(texts, min_documents)))
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = checkpointed(texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
