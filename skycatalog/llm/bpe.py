@@ -1,10 +1,11 @@
 """BPE encoding and decoding through a table of distinct words.
 
 A word is a run of characters without ASCII white space.  No token of the tokenizer spans two words, so a
-text's tokens are those of its words in order.  Every distinct word of the corpus is encoded once.  The ids
-come back to the texts by position: words that are frequent, a table of bounded size, are looked up where
-the texts are read, which turns each text into a short list of word numbers with gaps; the words in the
-gaps are joined to the table by shuffle and put into their places.  Decoding looks up the piece of each id.
+text's tokens are those of its words in order, and every distinct word is encoded once.  Most words of a text
+are frequent ones.  Their table has a bounded size and is sent to all tasks, which turn each text into a short
+list of word numbers with gaps.  The words in the gaps are shuffled, so that all occurrences of a word lie side
+by side and get the ids of one encoding; the ids are then joined to the texts and put into their places.
+Decoding looks up the piece of each id.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,11 +24,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from skycatalog.llm.common import SPACES, text_or_empty
-from skycatalog.session import checkpointed
 
-FREQUENT = 500_000  # words looked up in place, each of at most SHORT bytes
-SHORT = 64
-HOT_SHARE = 0.001  # words of any length with this share of all occurrences, of which 1 / HOT_SHARE can exist
+FREQUENT = 700_000  # words in the table that all tasks hold
+LONGEST = 64  # bytes of a word in that table, unless it is among the HOTTEST
+HOTTEST = 256
+SAMPLE_BYTES = 128 << 20  # of text in which frequent words are looked for; this affects speed, not results
+ROWS = 500  # texts handled at a time
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -39,65 +40,65 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """One row per distinct word of the texts: word, count and ids."""
-    words = docs.select(F.explode(F.split(text_or_empty(), SPACES)).alias("word")).where("word <> ''")
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
 
+
+def _with_ids(words: DataFrame, definition) -> DataFrame:
+    """The table with `ids` in place of its last column `word`; equal words side by side are encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Tokenizer.from_str(definition.value)
+        tokenizer, last, ids = Tokenizer.from_str(definition.value), None, []
         for batch in batches:
-            ids = [own.encode(w, add_special_tokens=False).ids for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], ["word", "count", "ids"])
+            found = []
+            for word in batch.column("word").to_pylist():
+                if word != last:
+                    last, ids = word, tokenizer.encode(word, add_special_tokens=False).ids
+                found.append(ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int32()))],
+                                             [*batch.schema.names[:-1], "ids"])
 
-    return words.groupBy("word").count().mapInArrow(encode, "word string, count long, ids array<int>")
+    return words.mapInArrow(encode, T.StructType([*words.schema.fields[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 @dataclass
-class FrequentWords:
-    """The words looked up in place: number of each word, and the ids of all of them in one array."""
+class WordIds:
+    """The ids of numbered words in one array."""
 
-    number: dict[bytes, int]
     ids: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
 
-def _is_frequent(table: DataFrame, limit: int):
-    """Condition for the words to look up in place: at most `limit` short ones and the hottest of any length."""
-    short = F.octet_length("word") <= SHORT
-    level = F.floor(F.log2("count") * 4)
-    counts = table.groupBy(level.alias("level")).agg(F.sum("count").alias("all"), F.count_if(short).alias("short")).collect()
-    total, room, lowest = sum(r["all"] for r in counts), limit, 1 << 20
-    for row in sorted(counts, key=lambda r: -r["level"]):
-        room -= row["short"]
-        if room < 0:
-            break
-        lowest = row["level"]
-    return (short & (level >= lowest)) | (F.col("count") > HOT_SHARE * total)
-
-
-def _frequent_words(table: DataFrame) -> FrequentWords:
-    rows = table.orderBy(F.desc("count"), "word").select("word", "ids").toArrow()
-    lists = rows.column("ids").combine_chunks()
+def _frequent_words(texts: DataFrame, definition, limit: int) -> tuple[bytes, WordIds]:
+    """The frequent words, one per line, and their ids."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * SAMPLE_BYTES / max(size, 1))
+    counts = drawn.select(F.explode(F.split("text", SPACES)).alias("word")).where("word <> ''").groupBy("word").count()
+    order, length = [F.desc("count"), "word"], F.octet_length("word")
+    short = counts.where(length <= LONGEST).orderBy(*order).limit(limit)
+    long = counts.where((length > LONGEST) & (length <= LONGEST << 10)).orderBy(*order).limit(min(limit, HOTTEST))
+    found = _with_ids(short.unionByName(long).select(F.col("word").alias("name"), "word"), definition).toArrow()
+    lists = found.column("ids").combine_chunks()
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    words = rows.column("word").cast(pa.binary()).to_pylist()
-    return FrequentWords({w: i for i, w in enumerate(words)}, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32),
-                         np.cumsum(lengths) - lengths, lengths)
+    # One more word without ids stands for all others.
+    ids = WordIds(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32), np.append(np.cumsum(lengths) - lengths, 0), np.append(lengths, 0))
+    return b"\n".join(found.column("name").cast(pa.binary()).to_pylist()), ids
 
 
 def _number_words(frequent):
     """Each text as word numbers (three bytes each, all low bytes first) and its words without a number."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value.number
+        known = {word: i for i, word in enumerate(frequent.value.split())}
         gap = len(known)
-        for batch in batches:
+        for batch in _slices(batches):
             codes, rare = [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 words = text.split()
-                found = list(map(known.get, words, repeat(gap)))
-                codes.append(np.array(found, "<i4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes())
-                rare.append([w for w, n in zip(words, found) if n == gap])
+                found = np.array(list(map(known.get, words, repeat(gap))), "<i4")
+                codes.append(found.view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes())
+                rare.append([words[i] for i in np.flatnonzero(found == gap)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(codes, pa.binary()), pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
                 [*batch.schema.names[:-1], "codes", "rare"])
@@ -105,29 +106,33 @@ def _number_words(frequent):
     return number
 
 
-def _fill_ids(frequent):
-    """The ids of each text from its word numbers and the ids of the words in the gaps."""
+def _fill_ids(shared):
+    """The ids of each text, and their digest, from its word numbers and the ids of the words in the gaps."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = frequent.value
-        starts, lengths = np.append(words.starts, 0), np.append(words.lengths, 0)
-        for batch in batches:
-            out = []
-            for codes, gaps in zip(batch.column("codes").to_pylist(), batch.column("gaps").to_pylist()):
+        words = shared.value
+        known = np.append(words.ids, 0)
+        for batch in _slices(batches):
+            out, digests = [], []
+            for codes, gaps in zip(batch.column("codes").to_pylist(), batch.column("gaps")):
                 planes = np.frombuffer(codes, np.uint8).reshape(3, -1).astype(np.int32)
                 number = planes[0] | planes[1] << 8 | planes[2] << 16
-                size, gap = lengths[number], number == len(words.number)
-                if gaps:
-                    size[gap] = [len(g) for g in gaps]
-                at = np.repeat(starts[number] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                if gaps:
+                size, first = words.lengths[number], words.starts[number]
+                gap = number == len(words.starts) - 1
+                if gaps.is_valid:
+                    size[gap] = pc.list_value_length(gaps.values).to_numpy(zero_copy_only=False)
+                ends = np.cumsum(size)
+                at = np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+                if gaps.is_valid:
                     inside = np.repeat(gap, size)
                     at[inside] = 0
-                    ids = words.ids[at] if len(words.ids) else np.zeros(len(at), np.int32)
-                    ids[inside] = np.concatenate([np.array(g, np.int32) for g in gaps])
+                    ids = known[at]
+                    ids[inside] = gaps.values.flatten().to_numpy(zero_copy_only=False)
                 else:
-                    ids = words.ids[at]
+                    ids = known[at]
                 out.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(out, pa.list_(pa.int32()))], [*batch.schema.names[:-2], "ids"])
+                digests.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.list_(pa.int32())), pa.array(digests, pa.string())],
+                                             ["doc_id", "ids", "ids_sha256"])
 
     return fill
 
@@ -135,23 +140,24 @@ def _fill_ids(frequent):
 def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FREQUENT) -> DataFrame:
     """doc_id and `ids` of every row: what the tokenizer gives for the whole text, without added special tokens.
 
-    A NULL text is an empty one and has no ids.  Repeated rows each get their ids, also if they share a
-    doc_id with another text.  An empty table gives an empty result.  Other columns are ignored.
+    `ids_sha256` is the lowercase hex digest of the ids as little-endian unsigned 32-bit integers.  A NULL
+    text is an empty one and has no ids.  Repeated rows each get their ids, also if they share a doc_id with
+    another text.  An empty table gives an empty result.  Other columns are ignored.
     """
-    table = checkpointed(encode_words(docs, tokenizer))
-    is_frequent = _is_frequent(table, frequent_words)
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(table.where(is_frequent)))
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(tokenizer.to_str())
     # Rows that share a doc_id are told apart by their text.
-    key = ["doc_id", "_text"]
-    texts = docs.select("doc_id", F.xxhash64("text").alias("_text"), text_or_empty().alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    numbered = texts.mapInArrow(_number_words(frequent), f"doc_id {id_type}, _text long, codes binary, rare array<string>")
-    gaps = (numbered.select(*key, F.posexplode("rare").alias("at", "word"))
-            .join(table.where(~is_frequent).select("word", "ids"), "word")
-            .groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("at", "ids")))["ids"].alias("gaps")))
-    joined = numbered.select(*key, "codes").alias("a").join(
+    texts = docs.select("doc_id", F.hash("text").alias("_text"), text_or_empty().alias("text"))
+    frequent, ids = _frequent_words(texts, definition, frequent_words)
+    key_type = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    numbered = texts.mapInArrow(_number_words(context.broadcast(frequent)), f"{key_type}, _text int, codes binary, rare array<string>")
+    rare = numbered.select("doc_id", "_text", F.posexplode("rare").alias("at", "word")).repartition("word").sortWithinPartitions("word")
+    gaps = (_with_ids(rare, definition).groupBy("doc_id", "_text")
+            .agg(F.array_sort(F.collect_set(F.struct("at", "ids")))["ids"].alias("gaps")))
+    joined = numbered.select("doc_id", "_text", "codes").alias("a").join(
         gaps.alias("b"), F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a._text") == F.col("b._text")), "left")
-    return joined.select("a.doc_id", "codes", "gaps").mapInArrow(_fill_ids(frequent), f"doc_id {id_type}, ids array<int>")
+    return joined.select("a.doc_id", "codes", "gaps").mapInArrow(
+        _fill_ids(context.broadcast(ids)), f"{key_type}, ids array<int>, ids_sha256 string")
 
 
 def decode(table: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -170,7 +176,7 @@ def decode(table: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.array(shared.value, object)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = []
             for ids in batch.column("ids"):
                 ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, int)
@@ -180,12 +186,3 @@ def decode(table: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     kept = table.drop("decoded")
     return kept.mapInArrow(join_pieces, T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())]))
-
-
-def ids_digest():
-    """SHA-256 of a list of ids as little-endian unsigned 32-bit integers, in lowercase hex."""
-    def digest(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest())
-
-    digest.__annotations__ = {"ids": pd.Series, "return": pd.Series}
-    return F.pandas_udf(digest, "string")("ids")

@@ -88,7 +88,7 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_path: str | No
     """
     tokenizer = bpe.load_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_digest().alias("ids_sha256"),
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

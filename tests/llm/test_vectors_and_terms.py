@@ -5,6 +5,7 @@ All texts, names and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -64,6 +65,7 @@ def test_encoding_equals_the_tokenizer(spark, frequent_words):
     want = Counter((i, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t, _ in rows)
     assert Counter((r.doc_id, tuple(r.ids)) for r in got) == want
     assert all(r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False) for r in got)
+    assert all(r.ids_sha256 == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest() for r in got)
     assert bpe.encode(table.limit(0), tokenizer).count() == 0
 
 
