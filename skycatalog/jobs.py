@@ -9,7 +9,7 @@ Jobs that publish or keep progress write below the session's shared work folder
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from skycatalog.functions.catalog_sql import planet_sql_report
 from skycatalog.plans import (
-    analytics, changes, completion, dashboards, details, edits, enrich, hierarchy, imputation, merge, neighbourhood,
-    quality)
+    analytics, changes, completion, dashboards, details, edits, enrich, hierarchy, history, imputation, merge,
+    neighbourhood, quality, resonances, running_summary)
 from skycatalog.plans.build import CatalogBuild, PublishedCatalog, check_planet_type_enum as _enum_violations
 from skycatalog.plans.refresh import run_full_refresh as _refresh, stage_merged_and_labels
 from skycatalog.schemas import EXAMPLE_PAGE_BASE
 from skycatalog.session import checkpointed, scratch_path, work_dir
 from skycatalog.sinks.snapshot import (
-    latest_complete, new_version_name, publish_tables, read_cache_version, read_version, remove_own_folder,
+    latest_complete, new_version_name, publish_tables, read_answers, read_cache_version, read_version, remove_own_folder,
     write_cache_version)
 from skycatalog.sources.ingest import first_n_rows, ingest_type_cache as ingest_type_cache_lines
-from skycatalog.sources.tables import load_sources, read_table
+from skycatalog.sources.tables import load_sources, read_optional, read_table
 
 EDITS_SCHEMA = ("edit_id bigint, edited_at timestamp, target string, op string, name string, "
                 "new_name string, reason string")
@@ -39,7 +39,7 @@ def catalog_build(spark: SparkSession, folder: str, page_base: str = EXAMPLE_PAG
     tables to be built from its sources."""
     snapshot = latest_complete(spark, f"{folder}/snapshots")
     if snapshot:
-        return PublishedCatalog(read_version(spark, snapshot))
+        return PublishedCatalog(read_version(spark, snapshot), read_optional(spark, folder, "catalog_edits"))
     return CatalogBuild(load_sources(spark, folder), page_base=page_base)
 
 
@@ -60,15 +60,19 @@ def _merged_once(b: CatalogBuild) -> CatalogBuild:
 
 # Whole runs ---------------------------------------------------------------------------------
 
-def run_full_refresh(spark: SparkSession, folder: str, out_root: str | None = None,
-                     limit: int | None = None) -> DataFrame:
+def _own_place(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A place below the session's work folder that later runs on the same source folder find again."""
+    return f"{work_dir(spark)}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+
+
+def run_full_refresh(spark: SparkSession, folder: str, out_root: str | None = None, limit: int | None = None,
+                     page_base: str = EXAMPLE_PAGE_BASE) -> DataFrame:
     """Publish the five tables and a new type-cache version; one row per published table.
 
-    Without out_root, each source folder has its own place below the session's work folder, so a
-    second run finds the type cache of the first.  `limit` takes only the first catalog rows.
+    Without out_root, each source folder has its own place, so a second run finds the answers of the
+    first.  `limit` takes only the first catalog rows; page_base is the address that planet pages start with.
     """
-    own = f"{work_dir(spark)}/refresh-{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
-    return _refresh(load_sources(spark, folder), out_root or own, limit=limit)
+    return _refresh(load_sources(spark, folder), out_root or _own_place(spark, folder, "refresh"), page_base, limit)
 
 
 def publish_dashboards(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -88,15 +92,42 @@ def publish_dashboards(spark: SparkSession, folder: str, out_root: str | None =
     return spark.read.schema(dashboards.FIGURES_SCHEMA).parquet(*[f"{version}/{name}" for name in figures])
 
 
-def snapshot_diff(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Publish the catalog as of the cutoff, then all of it with the curation edits; compare the two snapshots."""
-    root = scratch_path(spark, "snapshot-diff")
+def _two_snapshots(spark: SparkSession, folder: str, root: str, cutoff: str) -> tuple[dict | None, dict]:
+    """Publish the catalog as of the cutoff, then all of it with the curation edits; the tables of both snapshots."""
     sources = load_sources(spark, folder)
     before = sources.planet_catalog.where(F.col("rowupdate").cast("timestamp") < F.to_timestamp(F.lit(cutoff)))
     _refresh(replace(sources, planet_catalog=before), root)
     earlier = latest_complete(spark, f"{root}/snapshots")
     later = _publish_edited(spark, folder, root, "edits", _apply_edits)
-    return changes.snapshot_diff(read_version(spark, earlier) if earlier else None, read_version(spark, later))
+    return read_version(spark, earlier) if earlier else None, read_version(spark, later)
+
+
+def snapshot_diff(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The differences between the catalog as of the cutoff and all of it with the curation edits."""
+    return changes.snapshot_diff(*_two_snapshots(spark, folder, scratch_path(spark, "snapshot-diff"), cutoff))
+
+
+def update_discovery_summary(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00",
+                             out_root: str | None = None) -> DataFrame:
+    """Store the discovery summary as of the cutoff, then update it from what changed since; both states stay."""
+    root = out_root or scratch_path(spark, "summary")
+    earlier, later = _two_snapshots(spark, folder, root, cutoff)
+    earlier = earlier or {name: table.limit(0) for name, table in later.items()}
+    states = []
+    for state in (lambda: running_summary.summary_state(earlier), lambda: running_summary.updated_state(states[0], earlier, later)):
+        path = f"{root}/discovery_summary/{new_version_name()}"
+        state().write.parquet(path)
+        states.append(spark.read.parquet(path))
+    return running_summary.update_discovery_summary(*states)
+
+
+def planet_history(spark: SparkSession, folder: str, refreshes: Sequence[str] = history.MONTHLY,
+                   out_root: str | None = None) -> DataFrame:
+    """Write every version of each published planet with its period of validity; see history.planets_at."""
+    path = f"{out_root or scratch_path(spark, 'history')}/planet_history/{new_version_name()}"
+    b = CatalogBuild(load_sources(spark, folder))
+    history.planet_history(b, _edits(spark, b), refreshes).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Sources ------------------------------------------------------------------------------------
@@ -140,14 +171,31 @@ def fetch_worklist(spark: SparkSession, folder: str, page_base: str = EXAMPLE_PA
     return enrich.fetch_worklist(b.catalog, b.cache, page_base)
 
 
-def enrich_planet_types(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Label every planet name and write the answers as a new cache version."""
-    b = catalog_build(spark, folder)
-    b = CatalogBuild(b.sources, b.page_base, enrichment=checkpointed(b.enrichment))
-    write_cache_version(enrich.write_type_cache_rows(b.cache, b.enrichment), out_root or scratch_path(spark, "type-cache"))
+def enrich_planet_types(spark: SparkSession, folder: str, out_root: str | None = None,
+                        page_base: str = EXAMPLE_PAGE_BASE) -> DataFrame:
+    """Label every planet name and write a new cache version; pages that an earlier run read are not read again."""
+    root = out_root or _own_place(spark, folder, "type-cache")
+    answers = read_answers(spark, root)
+    b = CatalogBuild(load_sources(spark, folder), page_base, answers=answers)
+    b = CatalogBuild(b.sources, page_base, enrichment=checkpointed(b.enrichment), answers=answers)
+    write_cache_version(enrich.write_type_cache_rows(b.cache, b.enrichment), root, enrich.next_answers(answers, b.enrichment))
     return b.labels
 
 
+def repair_type_cache(spark: SparkSession, folder: str, out_root: str | None = None,
+                      page_base: str = EXAMPLE_PAGE_BASE) -> DataFrame:
+    """Write a repaired type cache as a new version, which later refreshes into the same place respect."""
+    root = f"{out_root or _own_place(spark, folder, 'refresh')}/type_cache"
+    sources, answers = load_sources(spark, folder), read_answers(spark, root)
+    b = CatalogBuild(sources, page_base)
+    repaired = checkpointed(enrich.repair_type_cache(b.cache, b.pages, page_base))
+    repairs = repaired.where("planet_type <> old_type").withColumn("status", F.lit(None).cast("int"))
+    if answers is not None:
+        repairs = repairs.unionByName(answers.where("old_type is null"))
+    write_cache_version(repaired.select("pl_name", "planet_type"), root, repairs)
+    return repaired
+
+
 def write_type_cache(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Write a new cache version and return it as it reads back."""
     b = catalog_build(spark, folder)
@@ -300,6 +348,19 @@ def completeness_by_facility(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.completeness_by_facility(b.named_planets)
 
 
+def completeness_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.completeness_cube(catalog_build(spark, folder).named_planets)
+
+
+def parameter_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    b = catalog_build(spark, folder)
+    return analytics.parameter_consistency(b.named_planets, b.stars)
+
+
+def orbital_resonances(spark: SparkSession, folder: str) -> DataFrame:
+    return resonances.orbital_resonances(catalog_build(spark, folder).named_planets)
+
+
 def imputation_features(spark: SparkSession, folder: str) -> DataFrame:
     b = catalog_build(spark, folder)
     return analytics.imputation_features(b.named_planets, b.stars, b.systems)
@@ -397,6 +458,11 @@ def supplement_match_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.supplement_match_report(b.catalog, b.supplement)
 
 
+def match_near_names(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    b = catalog_build(spark, folder)
+    return merge.match_near_names(b.catalog, b.supplement, max_edits)
+
+
 def name_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return merge.name_key_collisions(catalog_build(spark, folder).catalog)
 
@@ -408,7 +474,7 @@ def supplement_fanout(spark: SparkSession, folder: str) -> DataFrame:
 # Curation edits and incremental loads -------------------------------------------------------
 
 def _edits(spark: SparkSession, b: CatalogBuild) -> DataFrame:
-    feed = b.sources.catalog_edits
+    feed = b.catalog_edits
     return feed if feed is not None else spark.createDataFrame([], EDITS_SCHEMA)
 
 
@@ -416,12 +482,16 @@ def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purp
                     edit: Callable[[SparkSession, CatalogBuild], dict[str, DataFrame]]) -> str:
     """Build the tables once from staged merged rows and labels, apply `edit`, publish all five.
 
-    The staging folder is this run's own and is removed after the publish.
+    The staging folder is this run's own and is removed after the publish.  Tables that are already
+    published are edited as they are.
     """
     root = out_root or scratch_path(spark, purpose)
+    built = catalog_build(spark, folder)
+    if isinstance(built, PublishedCatalog):
+        return publish_tables({**built.tables(), **edit(spark, built)}, f"{root}/snapshots")
     staging = f"{root}/staging/{new_version_name()}"
     try:
-        b = stage_merged_and_labels(catalog_build(spark, folder), staging)
+        b = stage_merged_and_labels(built, staging)
         return publish_tables({**b.tables(), **edit(spark, b)}, f"{root}/snapshots")
     finally:
         remove_own_folder(spark, staging)

@@ -8,7 +8,7 @@ reports sort only to their limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,46 @@ def completeness_by_facility(planets: DataFrame) -> DataFrame:
     return _missing_rates(planets, "facility_name")
 
 
+def completeness_cube(planets: DataFrame) -> DataFrame:
+    """Missing rates by method, facility and discovery year at all eight levels, from all three down to the total.
+
+    The by_ columns tell a level's own grouping, since a NULL name or year forms a group of its own.
+    """
+    levels = {"by_method": "method_name", "by_facility": "facility_name", "by_year": "discovery_year"}
+    some = F.greatest(*[F.col(c).isNull().cast(DOUBLE) for c in (RADIUS, MASS, TEMP)])
+    return planets.cube(*levels.values()).agg(
+        *[(F.grouping(c) == 0).alias(by) for by, c in levels.items()], F.count(F.lit(1)).alias("planets"),
+        _missing_rate(RADIUS).alias("radius_missing_rate"), _missing_rate(MASS).alias("mass_missing_rate"),
+        _missing_rate(TEMP).alias("temperature_missing_rate"), F.avg(some).alias("any_missing_rate"),
+    ).select(*levels, *levels.values(), "planets", "radius_missing_rate", "mass_missing_rate", "temperature_missing_rate",
+             "any_missing_rate")
+
+
+def parameter_consistency(planets: DataFrame, stars: DataFrame) -> DataFrame:
+    """Stored insolation, temperature and period beside what physics predicts: pl_name, law, stored, expected, ratio.
+
+    Insolation and temperature follow from the star's luminosity and the planet's distance.  By Kepler's third
+    law the planets of a star share one period over distance^1.5, taken as the median of at least three.
+    """
+    def usable(c: Column) -> Column:
+        return (c > 0) & (c < float("inf"))
+
+    axis, period = F.col(AXIS).cast(DOUBLE), F.col("orbital_period_days").cast(DOUBLE)
+    light = F.pow(F.lit(10.0), F.col("st_lum").cast(DOUBLE))
+    kepler = period / F.pow(axis, F.lit(1.5))
+    usual = (planets.where(F.col("star_name").isNotNull() & usable(axis) & usable(period)).groupBy("star_name")
+             .agg(F.percentile(kepler, F.lit(0.5)).alias("_usual"), F.count(F.lit(1)).alias("_n")).where("_n >= 3"))
+    joined = (planets.where(usable(axis)).join(stars.select("star_name", "st_lum"), "star_name", "left")
+              .join(usual, "star_name", "left"))
+    laws = {"insolation": (F.col("insolation_flux_earth_flux"), light / (axis * axis)),
+            "temperature": (F.col(TEMP), 278.3 * F.pow(light, F.lit(0.25)) / F.sqrt(axis)),
+            "period": (period, F.pow(axis, F.lit(1.5)) * F.col("_usual"))}
+    rows = F.array(*[F.struct(F.lit(law).alias("law"), stored.cast(DOUBLE).alias("stored"), expected.alias("expected"))
+                     for law, (stored, expected) in laws.items()])
+    return (joined.select("pl_name", F.inline(rows)).where(usable(F.col("stored")) & usable(F.col("expected")))
+            .withColumn("ratio", F.col("stored") / F.col("expected")))
+
+
 def imputation_features(planets: DataFrame, stars: DataFrame, systems: DataFrame) -> DataFrame:
     """Physical, habitable-zone and ESI columns with discovery context and missing flags.
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from skycatalog.functions.names import visualization_url
 from skycatalog.operators.relational import broadcast_within, first_per_key, number_by_first_appearance
 from skycatalog.plans.details import with_lookup_names
-from skycatalog.plans.enrich import enrichment_detail
+from skycatalog.plans.enrich import corrected_cache, enrichment_detail
 from skycatalog.plans.merge import MERGE_ORDER, merge_planet_sources
 from skycatalog.schemas import (
     CATALOG_MEASURES, EXAMPLE_PAGE_BASE, HZ_BOUNDS, PLANET_TYPES, STELLAR_MEASURES, UNKNOWN)
@@ -87,13 +87,17 @@ def build_named_planets(merged: DataFrame, stars: DataFrame) -> DataFrame:
 
     They carry the names of their method and facility; `with_lookup_ids` turns these into ids.
     """
-    kept = first_planet_rows(merged).join(stars.select("star_name"), "star_name", "left_semi")
-    return kept.select(
+    return stored_planet_columns(first_planet_rows(merged).join(stars.select("star_name"), "star_name", "left_semi"))
+
+
+def stored_planet_columns(rows: DataFrame, *more: str) -> DataFrame:
+    """First merged rows of planets as they are stored, with further columns of theirs."""
+    return rows.select(
         "pl_name", "star_name", F.col("detection_method_name").alias("method_name"), "facility_name",
         F.col("discovery_year").cast(T.IntegerType()),
         *[F.col(c).cast(FLOAT).alias(c) for c in CATALOG_MEASURES],
         F.col("esi").cast(FLOAT).alias("esi"),
-        visualization_url(F.col("pl_name")).alias("visualization_url"))
+        visualization_url(F.col("pl_name")).alias("visualization_url"), *more)
 
 
 def with_lookup_ids(planets: DataFrame, methods: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -124,11 +128,13 @@ class CatalogBuild:
 
     def __init__(self, sources: Sources, page_base: str = EXAMPLE_PAGE_BASE, catalog_limit: int | None = None,
                  catalog_where: Column | None = None, lookups_from: CatalogBuild | None = None,
-                 merged: DataFrame | None = None, enrichment: DataFrame | None = None):
+                 merged: DataFrame | None = None, enrichment: DataFrame | None = None,
+                 answers: DataFrame | None = None):
         """catalog_limit keeps the first n catalog rows; catalog_where filters the raw catalog
         rows; lookups_from takes the method and facility ids from another build; merged and
         enrichment, when given, replace the computed merged rows and labels (for example
-        tables already written by an earlier step of the same run)."""
+        tables already written by an earlier step of the same run); answers are page look-ups
+        and cache repairs of earlier runs."""
         self.sources = sources
         self.page_base = page_base
         self.catalog_limit = catalog_limit
@@ -136,11 +142,16 @@ class CatalogBuild:
         self.lookups_from = lookups_from
         self._merged = merged
         self._enrichment = enrichment
+        self.answers = answers
 
     @property
     def spark(self):
         return self.sources.spark
 
+    @cached_property
+    def catalog_edits(self) -> DataFrame | None:
+        return self.sources.catalog_edits
+
     @cached_property
     def catalog(self) -> DataFrame:
         raw = self.sources.planet_catalog
@@ -158,7 +169,8 @@ class CatalogBuild:
 
     @cached_property
     def cache(self) -> DataFrame:
-        return ingest_type_cache(self.sources.type_cache, self.spark)
+        delivered = ingest_type_cache(self.sources.type_cache, self.spark)
+        return delivered if self.answers is None else corrected_cache(delivered, self.answers)
 
     @cached_property
     def pages(self) -> DataFrame | None:
@@ -176,7 +188,7 @@ class CatalogBuild:
         """pl_name, planet_type, from_cache, status (of the page a miss was judged on)."""
         if self._enrichment is not None:
             return self._enrichment
-        return enrichment_detail(self.catalog, self.cache, self.pages, self.page_base)
+        return enrichment_detail(self.catalog, self.cache, self.pages, self.page_base, self.answers)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -236,7 +248,8 @@ class CatalogBuild:
 class PublishedCatalog(CatalogBuild):
     """The five tables of a published snapshot, offered like a build's but read instead of computed."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    def __init__(self, tables: dict[str, DataFrame], catalog_edits: DataFrame | None = None):
+        self.catalog_edits = catalog_edits
         self.detection_methods = tables["detection_methods"]
         self.discovery_facilities = tables["discovery_facilities"]
         self.systems = tables["systems"]

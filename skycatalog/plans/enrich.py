@@ -5,6 +5,10 @@ worklist; each is looked up in the pages table by its page address, judged on th
 latest fetch, and classified from its description element.  Only worklist pages
 reach the HTML parser.  The new cache version adds the answers of pages that
 answered (status 200 or 404), so names whose fetch failed are tried again later.
+
+Runs remember answers: what to take as a name's type (`planet_type`) as long as the
+delivered cache gives it the label `old_type`, which is NULL for a name it lacks.  So a
+run looks up no page twice, and a label corrected in the delivered cache always counts.
 """
 
 from __future__ import annotations
@@ -77,6 +81,25 @@ def lookup_worklist(worklist: DataFrame, pages: DataFrame | None) -> DataFrame:
                     F.coalesce(F.col("planet_type"), F.lit(UNKNOWN)).alias("planet_type")))
 
 
+def corrected_cache(cache: DataFrame, answers: DataFrame) -> DataFrame:
+    """The cache with the answers for labels that it still has."""
+    better = answers.where(F.col("old_type").isNotNull()).select("pl_name", F.col("old_type").alias("planet_type"),
+                                                                 F.col("planet_type").alias("_better"))
+    return (cache.join(better, ["pl_name", "planet_type"], "left")
+            .select("pl_name", F.coalesce("_better", "planet_type").alias("planet_type")))
+
+
+def next_answers(answers: DataFrame | None, detail: DataFrame) -> DataFrame:
+    """The answers for later runs: those of this run, and earlier ones about other names."""
+    fresh = (detail.where(~F.col("from_cache") & F.col("status").isin(*ANSWERED_STATUSES))
+             .select("pl_name", F.lit(None).cast("string").alias("old_type"), "planet_type", "status"))
+    if answers is None:
+        return fresh
+    looked_up = F.col("old_type").isNull()
+    return (fresh.unionByName(answers.where(looked_up).join(fresh.select("pl_name"), "pl_name", "left_anti"))
+            .unionByName(answers.where(~looked_up)))
+
+
 def enrich_planet_types(catalog: DataFrame, cache: DataFrame, pages: DataFrame | None,
                         page_base: str = EXAMPLE_PAGE_BASE) -> DataFrame:
     """One label per catalog name: pl_name, planet_type, from_cache."""
@@ -84,14 +107,21 @@ def enrich_planet_types(catalog: DataFrame, cache: DataFrame, pages: DataFrame |
 
 
 def enrichment_detail(catalog: DataFrame, cache: DataFrame, pages: DataFrame | None,
-                      page_base: str = EXAMPLE_PAGE_BASE) -> DataFrame:
-    """Labels with their provenance: pl_name, planet_type, from_cache, status of the page used."""
+                      page_base: str = EXAMPLE_PAGE_BASE, answers: DataFrame | None = None) -> DataFrame:
+    """Labels with their provenance: pl_name, planet_type, from_cache, status of the page used.
+
+    Names that an earlier run looked up, given in `answers`, are not looked up again.
+    """
     names = catalog_names(catalog)
     cached = (names.join(cache, "pl_name", "inner")
               .select("pl_name", "planet_type", F.lit(True).alias("from_cache"),
                       F.lit(None).cast(T.IntegerType()).alias("status")))
-    looked_up = lookup_worklist(unsorted_worklist(catalog, cache, page_base), pages)
-    fresh = looked_up.select("pl_name", "planet_type", F.lit(False).alias("from_cache"), "status")
+    worklist = unsorted_worklist(catalog, cache, page_base)
+    if answers is not None:
+        known = answers.where(F.col("old_type").isNull()).select("pl_name", "planet_type", F.lit(False).alias("from_cache"), "status")
+        cached = cached.unionByName(known.join(worklist.select("pl_name"), "pl_name", "left_semi"))
+        worklist = worklist.join(known.select("pl_name"), "pl_name", "left_anti")
+    fresh = lookup_worklist(worklist, pages).select("pl_name", "planet_type", F.lit(False).alias("from_cache"), "status")
     return cached.unionByName(fresh)
 
 
@@ -106,6 +136,23 @@ def write_type_cache_rows(cache: DataFrame, detail: DataFrame) -> DataFrame:
     return cache.select("pl_name", "planet_type").unionByName(new_cache_entries(detail))
 
 
+def repair_type_cache(cache: DataFrame, pages: DataFrame | None, page_base: str = EXAMPLE_PAGE_BASE) -> DataFrame:
+    """A label for each cached name that no later run can reject: pl_name, old_type, planet_type.
+
+    A label that is valid but for its case gets the right case.  Any other invalid label, and Unknown, gives
+    way to the type on the name's page, if that page answered with status 200, or else to Unknown.
+    """
+    folded = F.lower("planet_type")
+    valid = F.coalesce(*[F.when(folded == label.lower(), label) for label in PLANET_TYPES if label != UNKNOWN])
+    named = cache.select("pl_name", F.col("planet_type").alias("old_type"), valid.alias("_valid"))
+    doubtful = named.where(F.col("_valid").isNull())
+    judged = lookup_worklist(doubtful.select("pl_name", page_url(F.col("pl_name"), page_base).alias("url")), pages)
+    page_type = F.when(F.col("status") == 200, F.col("planet_type"))
+    repaired = doubtful.join(judged.select("pl_name", page_type.alias("_page")), "pl_name", "left")
+    return (named.where(F.col("_valid").isNotNull()).select("pl_name", "old_type", F.col("_valid").alias("planet_type"))
+            .unionByName(repaired.select("pl_name", "old_type", F.coalesce("_page", F.lit(UNKNOWN)).alias("planet_type"))))
+
+
 def label_source_counts(detail: DataFrame) -> DataFrame:
     """Names per (source, planet_type): 'cache', 'page' (status 200 or 404) or 'none'."""
     source = (F.when(F.col("from_cache"), F.lit("cache"))

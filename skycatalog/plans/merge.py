@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skycatalog.functions.names import name_key
+from skycatalog.operators.edit_distance import near_pairs
 from skycatalog.schemas import CATALOG_SCHEMA, SUPPLEMENT_NUMBER_COLUMNS, SUPPLEMENT_TEXT_COLUMNS
+from skycatalog.session import checkpointed
 
 SUPPLEMENT_FIELDS = [
     "esi", "detection_method_name", "facility_name", "constellation_en", "distance_pc",
@@ -76,3 +78,19 @@ def supplement_match_report(catalog: DataFrame, supplement: DataFrame) -> DataFr
     only_cat = cat.join(sup.select("name_key"), "name_key", "left_anti")
     only_sup = sup.join(cat.select("name_key"), "name_key", "left_anti")
     return only_cat.unionByName(only_sup).select("name_key", "side", "rows", "example_name")
+
+
+def match_near_names(catalog: DataFrame, supplement: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of name keys found on one side only that are at most max_edits edits apart, with their smallest raw names.
+
+    The merge leaves these planets without supplement values; a curator can tell which pairs are one planet.
+    """
+    # Each side is joined twice, so the leftovers are found once.
+    left_over = checkpointed(supplement_match_report(catalog, supplement))
+    sides = [left_over.where(F.col("side") == side).select(F.col("name_key").alias("key"), "example_name")
+             for side in ("catalog_only", "supplement_only")]
+    pairs = near_pairs(*[side.select("key") for side in sides], max_edits)
+    names = [side.select(F.col("key").alias(key), F.col("example_name").alias(name))
+             for side, key, name in zip(sides, ("left", "right"), ("catalog_name", "supplement_name"))]
+    return (pairs.join(names[0], "left").join(names[1], "right")
+            .select(F.col("left").alias("catalog_key"), F.col("right").alias("supplement_key"), "edits", "catalog_name", "supplement_name"))

@@ -13,8 +13,9 @@ Order of effects:
      computed twice; a failed check leaves the version unmarked;
   5. the version is marked complete, then the new type-cache version is written
      beside the old one, and the staging table of this run is removed.
-A failure at any step leaves the previous snapshot current.  The next run reads
-the newest cache version, so it re-labels nothing already cached.
+A failure at any step leaves the previous snapshot current.  The next run reads the
+delivered cache again and, with it, the answers kept with the newest cache version, so it
+looks up no page twice, and a label corrected in the delivered cache counts at once.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 from skycatalog.operators.relational import MissingColumnsError, missing_columns
 from skycatalog.plans.build import CatalogBuild, InvalidPlanetTypeError, check_planet_type_enum
-from skycatalog.plans.enrich import write_type_cache_rows
+from skycatalog.plans.enrich import next_answers, write_type_cache_rows
 from skycatalog.plans.quality import audit_table_keys
-from skycatalog.schemas import CATALOG_REQUIRED, STELLAR_REQUIRED, TABLE_ORDER
+from skycatalog.schemas import CATALOG_REQUIRED, EXAMPLE_PAGE_BASE, STELLAR_REQUIRED, TABLE_ORDER
 from skycatalog.sinks.snapshot import (
-    mark_complete, new_version_name, read_cache_version, read_version, remove_own_folder, write_cache_version,
+    mark_complete, new_version_name, read_answers, read_version, remove_own_folder, write_cache_version,
     write_version)
 from skycatalog.sources.tables import Sources
 
@@ -51,24 +52,21 @@ def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = No
                      limit: int | None = None) -> DataFrame:
     """Publish the five tables and a new cache version below out_root; return rows per table.
 
-    out_root holds `snapshots/` and `type_cache/` version folders.  When a complete
-    cache version exists there, it replaces the sources' cache.  `limit` takes only
-    the first catalog rows.
+    out_root holds `snapshots/` and `type_cache/` version folders.  `limit` takes only the
+    first catalog rows.
     """
     spark = sources.spark
     validate_required(sources)
     if sources.planet_catalog.isEmpty() or sources.stellar_hosts.isEmpty():
         return spark.createDataFrame([], RESULT_SCHEMA)
 
-    newer_cache = read_cache_version(spark, f"{out_root}/type_cache")
-    if newer_cache is not None:
-        sources = Sources(**{**sources.__dict__, "type_cache": newer_cache})
-    build = CatalogBuild(sources, catalog_limit=limit, **({"page_base": page_base} if page_base else {}))
+    build = CatalogBuild(sources, page_base or EXAMPLE_PAGE_BASE, limit, answers=read_answers(spark, f"{out_root}/type_cache"))
     staging = f"{out_root}/staging/{new_version_name()}"
     try:
         staged = stage_merged_and_labels(build, staging)
         # The cache comes first, so a run that fails later has lost no label.
-        write_cache_version(write_type_cache_rows(staged.cache, staged.enrichment), f"{out_root}/type_cache")
+        write_cache_version(write_type_cache_rows(staged.cache, staged.enrichment), f"{out_root}/type_cache",
+                            next_answers(staged.answers, staged.enrichment))
         folder = write_version(staged.tables(checked=False), f"{out_root}/snapshots")
         written = read_version(spark, folder)
         invalid = check_planet_type_enum(written["planets"])
@@ -90,7 +88,7 @@ def stage_merged_and_labels(build: CatalogBuild, staging: str) -> CatalogBuild:
     build.enrichment.write.mode("errorifexists").parquet(f"{staging}/labels")
     return CatalogBuild(build.sources, build.page_base, build.catalog_limit, build.catalog_where,
                         build.lookups_from, merged=spark.read.parquet(f"{staging}/merged"),
-                        enrichment=spark.read.parquet(f"{staging}/labels"))
+                        enrichment=spark.read.parquet(f"{staging}/labels"), answers=build.answers)
 
 
 def published_counts(spark: SparkSession, folder: str) -> DataFrame:

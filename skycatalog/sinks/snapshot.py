@@ -111,15 +111,26 @@ CACHE_CSV = {"header": True, "escape": '"', "encoding": "UTF-8", "ignoreLeadingW
 EMPTY_MARK = "\u0001"
 
 
-def write_cache_version(cache: DataFrame, root: str) -> str:
-    """Write a cache as a new CSV version (UTF-8, header, quotes doubled); the read version is untouched."""
+def write_cache_version(cache: DataFrame, root: str, answers: DataFrame | None = None) -> str:
+    """Write a cache as a new CSV version (UTF-8, header, quotes doubled); the read version is untouched.
+
+    `answers` are what later runs should remember; see plans.enrich.
+    """
     spark = cache.sparkSession
     folder = f"{root}/{new_version_name()}"
     cache.write.mode("errorifexists").options(**CACHE_CSV).csv(f"{folder}/cache")
+    if answers is not None:
+        answers.write.mode("errorifexists").parquet(f"{folder}/answers")
     mark_complete(spark, folder)
     return folder
 
 
+def read_answers(spark: SparkSession, root: str) -> DataFrame | None:
+    """The answers kept with the newest complete cache version, or None."""
+    folder = latest_complete(spark, root)
+    return spark.read.parquet(f"{folder}/answers") if folder and path_exists(spark, f"{folder}/answers") else None
+
+
 def read_cache_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete cache version as raw lines (row_no in file order), or None."""
     folder = latest_complete(spark, root)

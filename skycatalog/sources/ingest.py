@@ -7,6 +7,8 @@ sources' missing-value spellings turned into NULL.  No function here collects.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from skycatalog.schemas import (
     STELLAR_MEASURES, SUPPLEMENT_NUMBER_COLUMNS, SUPPLEMENT_REQUIRED, SUPPLEMENT_SCHEMA,
     SUPPLEMENT_TEXT_COLUMNS, UNKNOWN)
 
+log = logging.getLogger(__name__)
+
 DOUBLE = T.DoubleType()
 
 
@@ -94,8 +98,10 @@ def supplement_is_usable(raw: DataFrame | None) -> bool:
 
 
 def ingest_supplement(raw: DataFrame | None, spark: SparkSession | None = None) -> DataFrame:
-    """Typed supplement rows; an input missing one of the ten columns gives an empty table."""
+    """Typed supplement rows; an input missing one of the ten columns is reported and gives an empty table."""
     if not supplement_is_usable(raw):
+        if raw is not None:
+            log.warning("the supplement is left out, since it lacks %s", ", ".join(missing_columns(raw, SUPPLEMENT_REQUIRED)))
         session = spark or SparkSession.getActiveSession()
         return session.createDataFrame([], SUPPLEMENT_SCHEMA)
     cols = [_row_no(raw).alias("row_no")]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from skycatalog import jobs
 from skycatalog.plans.build import CatalogBuild, InvalidPlanetTypeError
 from skycatalog.plans.refresh import run_full_refresh
+from skycatalog.schemas import PLANET_TYPES
 from skycatalog.sinks.snapshot import (
-    latest_complete, list_versions, read_cache_version, read_published, write_cache_version)
+    latest_complete, list_versions, read_answers, read_cache_version, read_published)
 from skycatalog.sources.tables import Sources, load_sources
 
 
@@ -47,14 +51,53 @@ def test_invalid_type_keeps_previous_snapshot(spark, sample):
     run_full_refresh(src, root)
     good = latest_complete(spark, f"{root}/snapshots")
     stored = CatalogBuild(src).planets.select("pl_name").first().pl_name
-    current = read_cache_version(spark, f"{root}/type_cache").select("pl_name", "planet_type")
-    # A cache label outside the allowed ones, made up for the test.
-    bad_line = spark.createDataFrame([(stored, "hot Jupiter")], "pl_name string, planet_type string")
-    write_cache_version(current.where(F.col("pl_name") != stored).unionByName(bad_line), f"{root}/type_cache")
+    answers = read_answers(spark, f"{root}/type_cache").count()
+
+    def with_label(label: str) -> Sources:
+        # A label delivered for a stored planet, made up for the test.
+        line = spark.createDataFrame([(1 << 40, stored, label)], "row_no long, pl_name string, planet_type string")
+        return replace(src, type_cache=src.type_cache.where(F.col("pl_name") != stored).unionByName(line))
+
     with pytest.raises(InvalidPlanetTypeError):
-        run_full_refresh(src, root)
+        run_full_refresh(with_label("hot Jupiter"), root)
     assert latest_complete(spark, f"{root}/snapshots") == good
     assert read_published(spark, f"{root}/snapshots")["planets"].count() > 0
+    # Once the delivered label is right, the next run takes it, and no page answer is lost.
+    for label in ("gas giant", "terrestrial"):
+        run_full_refresh(with_label(label), root)
+        planets = read_published(spark, f"{root}/snapshots")["planets"]
+        assert planets.where(F.col("pl_name") == stored).first().planet_type == label
+    assert abs(read_answers(spark, f"{root}/type_cache").count() - answers) <= 1
+
+
+def test_a_repaired_cache_lets_the_refresh_pass(spark, sample, tmp_path):
+    folder, out = tmp_path / "sources", str(tmp_path / "out")
+    folder.mkdir()
+    for table in os.listdir(sample):
+        if table != "type_cache.parquet":
+            os.symlink(os.path.join(sample, table), folder / table)
+    stored = [r.pl_name for r in CatalogBuild(load_sources(spark, sample)).planets.orderBy("pl_name").limit(3).collect()]
+    # Labels made up for the test: two that no refresh accepts and a name that no catalog row has.
+    lines = [(0, stored[0], "hot Jupiter"), (1, stored[1], "SUPER EARTH"), (2, stored[2], "terrestrial"), (3, "Nowhere b", None)]
+    spark.createDataFrame(lines, "row_no long, pl_name string, planet_type string").write.parquet(str(folder / "type_cache.parquet"))
+    with pytest.raises(InvalidPlanetTypeError):
+        jobs.run_full_refresh(spark, str(folder), out)
+    repaired = {r.pl_name: (r.old_type, r.planet_type) for r in jobs.repair_type_cache(spark, str(folder), out).collect()}
+    assert repaired[stored[0]][1] in PLANET_TYPES and repaired["Nowhere b"] == ("Unknown", "Unknown")
+    assert (repaired[stored[1]], repaired[stored[2]]) == (("SUPER EARTH", "super Earth"), ("terrestrial", "terrestrial"))
+    jobs.run_full_refresh(spark, str(folder), out)
+    types = {r.pl_name: r.planet_type for r in read_published(spark, f"{out}/snapshots")["planets"].collect()}
+    assert all(types[name] == repaired[name][1] for name in stored)
+
+
+def test_a_second_labelling_run_reads_no_page_again(spark, sample, tmp_path):
+    first = jobs.enrich_planet_types(spark, sample, str(tmp_path))
+    again = jobs.enrich_planet_types(spark, sample, str(tmp_path))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    source = load_sources(spark, sample)
+    # Without any page, the remembered answers still give every type.
+    kept = CatalogBuild(replace(source, planet_pages=None), answers=read_answers(spark, str(tmp_path))).labels
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, first.collect()))
 
 
 def test_empty_required_source_publishes_nothing(spark, sample):

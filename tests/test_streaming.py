@@ -48,8 +48,10 @@ def test_a_late_edit_settles_a_collision(spark, sample, tmp_path):
     from pyspark.sql import functions as F
 
     folder = tmp_path / "sources"
-    shutil.copytree(sample, folder, copy_function=shutil.copyfile)
-    (folder / "catalog_edits.parquet").rename(tmp_path / "unused.parquet")
+    folder.mkdir()
+    for table in os.listdir(sample):
+        if table != "catalog_edits.parquet":
+            shutil.copyfile(os.path.join(sample, table), folder / table)
     first, second = [r.pl_name for r in jobs.build_planets(spark, sample).orderBy("pl_name").limit(2).collect()]
     # Made-up edits: the rename arrives in the first run, the earlier delete that frees the name in the second.
     rows = [(2, "2024-02-02", "planet", "rename", first, second, ""), (1, "2024-01-01", "planet", "delete", second, None, "")]
