@@ -47,8 +47,10 @@ def _named(docs: DataFrame) -> DataFrame:
 def frequent_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """lang and term of every term that stands in at least `min_documents` documents of the language."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    terms = F.array_distinct(F.regexp_extract_all(F.translate("text", upper, lower), F.lit(TERM), F.lit(0)))
-    found = docs.select("lang", F.explode(terms).alias("term"))
+    # Translating is slow, so only terms with a capital go through it.
+    terms = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))),
+                        lambda t: F.when(F.lower(t) == t, t).otherwise(F.translate(t, upper, lower)))
+    found = docs.select("lang", F.explode(F.array_distinct(terms)).alias("term"))
     return found.groupBy("lang", "term").count().where(F.col("count") >= min_documents).select("lang", "term")
 
 
