@@ -439,6 +439,11 @@ def star_neighbourhood_counts(spark: SparkSession, folder: str, radius_ly: float
         catalog_build(spark, folder).systems, read_table(spark, folder, "host_positions"), radius_ly)
 
 
+def nearest_neighbour_systems(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return neighbourhood.nearest_neighbour_systems(
+        catalog_build(spark, folder).systems, read_table(spark, folder, "host_positions"), k)
+
+
 # Quality reports ----------------------------------------------------------------------------
 
 def star_measurement_spread(spark: SparkSession, folder: str) -> DataFrame:
