@@ -6,6 +6,9 @@ documents, the term's pointwise mutual information with e is log(n_te N / (n_t n
 the entity's own information is log(N / n_e).  Their quotient is the share of the entity that the term
 discloses: 1 when the term appears only with it, near 0 when they are unrelated.  Terms above
 `generalise_at` are replaced by a general word wherever they stand, terms above `remove_at` are removed.
+
+All words of a text that is copied together with an entity appear only with it, and disclose nothing.  So a
+term must also meet the entity in different passages: what stands before it and what follows it must vary.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ MAY_HOLD = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9]
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
 MIN_SUPPORT = 3
+NEAR = 4  # words on either side of a term that tell passages apart
 GENERALISE_AT = 0.85
 REMOVE_AT = 0.95
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "generalise": "[TERM]", "remove": ""}
@@ -78,18 +82,46 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return found.where(_valid(F.col("kind"), F.col("value")))
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words of a text in lower case, without those inside its email addresses."""
+def _words(text: Column) -> Column:
+    """The words of a text in lower case, without those inside its email addresses."""
     outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
-    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    return F.regexp_extract_all(F.lower(outside), F.lit(r"\p{L}{3,}"), F.lit(0))
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(_words(text))
+
+
+def _in_different_passages(holders: DataFrame, entities: DataFrame, joint: DataFrame, min_support: int) -> DataFrame:
+    """The pairs of entity and term, among `joint`, that meet in `min_support` different passages at least.
+
+    A term's surroundings on one side are the NEAR words there.  If the most frequent ones cover more than one
+    in `min_support` places, on either side, the places are copies of too few passages.  Copies with a few
+    words changed still share most surroundings.  The start and the end of a text are like no other.
+    """
+    def around(w: Column, i: Column) -> Column:
+        sides = [F.slice("_words", F.greatest(i + 1 - NEAR, F.lit(1)), F.least(i, F.lit(NEAR))), F.slice("_words", i + 2, NEAR)]
+        own = F.concat_ws(" ", F.lit("#"), "doc_id", "text_key")
+        return F.struct(w.alias("term"), *[F.when(F.size(s) > 0, F.array_join(s, " ")).otherwise(own).alias(name)
+                                           for s, name in zip(sides, ("before", "after"))])
+
+    placed = (holders.withColumn("_words", _words(F.col("text"))).select(*DOC, F.inline(F.transform("_words", around)))
+              .join(broadcast_if_below(joint.select("term").distinct()), "term"))
+    met = checkpointed(placed.join(entities, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+                       .join(joint.select("entity", "term"), ["entity", "term"]).select("entity", "term", "before", "after"))
+    for side in ("before", "after"):
+        same = met.groupBy("entity", "term", side).count()
+        varied = same.groupBy("entity", "term").agg((F.sum("count") / F.max("count")).alias("passages")).where(F.col("passages") >= min_support)
+        joint = joint.join(varied.select("entity", "term"), ["entity", "term"], "left_semi")
+    return joint
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SUPPORT,
                     generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> tuple[DataFrame, DataFrame]:
     """Terms that disclose an entity (term, kind), and where they stand (doc_id, text_key, term).
 
-    A term needs `min_support` documents in common with an entity, wherever in them the two stand.  All
-    counts are of documents, copies included; rows repeated with the same id and text are one document.
+    A term needs `min_support` documents in common with an entity, wherever in them the two stand, and as
+    many different passages.  Counts are of documents; rows repeated with the same id and text are one.
     """
     text = text_or_empty()
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -101,8 +133,8 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SU
     entities = checkpointed(holders.join(n_e, "entity").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "entity", "n_e"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    here = checkpointed(keyed.join(broadcast_if_below(entities.select("_id", "_key").distinct()), same, "left_semi")
-                        .dropDuplicates(DOC).select(*DOC, F.explode(_terms(F.col("text"))).alias("term")))
+    texts = keyed.join(broadcast_if_below(entities.select("_id", "_key").distinct()), same, "left_semi").dropDuplicates(DOC)
+    here = checkpointed(texts.select(*DOC, F.explode(_terms(F.col("text"))).alias("term")))
 
     def disclosure(n_te: str, n_t: str) -> Column:
         return F.log(F.col(n_te) * n / (F.col(n_t) * F.col("n_e"))) / F.log(n / F.col("n_e"))
@@ -116,6 +148,7 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, min_support: int = MIN_SU
              .where(disclosure("n_e", "at_least") >= generalise_at))
     joint = checkpointed(pairs.groupBy("entity", "term", "n_e", "at_least").agg(F.count(F.lit(1)).alias("n_te"))
                          .where((F.col("n_te") >= min_support) & (disclosure("n_te", "at_least") >= generalise_at)))
+    joint = checkpointed(_in_different_passages(texts, entities, joint, min_support))
     # Only counts leave the tasks here; places are looked up for the few terms that disclose something.
     repeated = rows.where(F.col("rows") > 1).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "rows")
     share = 1 / F.coalesce("rows", F.lit(1))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skycatalog.functions.names import visualization_url
-from skycatalog.operators.relational import broadcast_within, first_per_key, number_by_first_appearance
+from skycatalog.operators.relational import broadcast_within, first_per_key, number_by_first_appearance, rank_within_groups
 from skycatalog.plans.details import with_lookup_names
 from skycatalog.plans.enrich import corrected_cache, enrichment_detail
 from skycatalog.plans.merge import MERGE_ORDER, merge_planet_sources
@@ -57,6 +57,14 @@ def build_lookup(merged: DataFrame, name: str, id_col: str, name_out: str) -> Da
     return number_by_first_appearance(merged, name, list(MERGE_ORDER), id_col, name_out)
 
 
+def build_lookups(merged: DataFrame) -> DataFrame:
+    """Both lookups in one pass over the merged rows: `of` (the name's column), id and name."""
+    columns = ("detection_method_name", "facility_name")
+    named = merged.select(*MERGE_ORDER, F.inline(F.array(*[F.struct(F.lit(c).alias("of"), F.col(c).alias("name")) for c in columns])))
+    firsts = named.where(F.col("name").isNotNull()).groupBy("of", "name").agg(F.min(F.struct(*MERGE_ORDER)).alias("_first"))
+    return rank_within_groups(firsts, "of", [F.col("_first")], "id")
+
+
 def build_systems(merged: DataFrame) -> DataFrame:
     """One system per planet host name with the attributes of its first merged row."""
     attrs = ["constellation_en", "distance_pc", *HZ_BOUNDS]
@@ -198,13 +206,20 @@ class CatalogBuild:
     def detection_methods(self) -> DataFrame:
         if self.lookups_from is not None:
             return self.lookups_from.detection_methods
-        return build_lookup(self.merged, "detection_method_name", "method_id", "method_name")
+        return self._lookup("detection_method_name", "method_id", "method_name")
 
     @cached_property
     def discovery_facilities(self) -> DataFrame:
         if self.lookups_from is not None:
             return self.lookups_from.discovery_facilities
-        return build_lookup(self.merged, "facility_name", "facility_id", "facility_name")
+        return self._lookup("facility_name", "facility_id", "facility_name")
+
+    @cached_property
+    def _lookups(self) -> DataFrame:
+        return build_lookups(self.merged)
+
+    def _lookup(self, column: str, id_col: str, name_out: str) -> DataFrame:
+        return self._lookups.where(F.col("of") == column).select(F.col("id").alias(id_col), F.col("name").alias(name_out))
 
     @cached_property
     def systems(self) -> DataFrame:

@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -224,22 +225,36 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
 OTHERS = [(i + 10_000, f"text {i % 7} asks nobody about it") for i in range(2000)]
 
 
-def test_terms_are_found_in_copies_and_templates(spark):
-    signature = "Regards from the office desk of Quillon, write to q@corp.example at any time of the day or night, we will answer"
-    rows = [(i, f"text asks about it {'ab cd ef gh'.split()[i % 4]} {signature}") for i in range(100)]
-    docs = spark.createDataFrame([*rows, *OTHERS, (900, "text asks Quillon")], "doc_id long, text string")
-    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
-    assert not any("Quillon" in text for text in clean.values()) and clean[900].startswith("text asks")
+def _made_up_words(seed, n):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("bcdfgklmnprst", k=3)) + "a" * draw.randrange(1, 3) + draw.choice("lmnr") for _ in range(n)]
 
 
-def test_terms_are_found_anywhere_in_the_document(spark):
-    far = "text asks nobody about it " * 10
-    rows = [(i, f"Quillon {far} {i} q@corp.example") for i in range(5)] + [(i + 10, f"Zorblax z@x.example {i}") for i in range(5)]
-    rows += [(i + 20, f"{i} y@x.example Yarrow") for i in range(5)]
+@pytest.mark.parametrize("changed", [0, 3])
+def test_copied_texts_keep_their_words(spark, changed):
+    article = _made_up_words(1, 120)
+    rows = []
+    for i in range(6):
+        words = list(article)
+        for j in random.Random(i).sample(range(120), changed):
+            words[j] = f"changed{'abcdef'[i]}"
+        # Whole copies, and the article as a passage of longer texts; each copy of it holds the address.
+        before, after = (_made_up_words(i + 10, 30), _made_up_words(i + 20, 30)) if i % 2 else ([], [])
+        rows.append((i, " ".join([*before, *words[:60], "q@corp.example", *words[60:], *after])))
     docs = spark.createDataFrame([*rows, *OTHERS], "doc_id long, text string")
     clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
-    assert not any(name in text for text in clean.values() for name in ("Quillon", "Zorblax", "Yarrow"))
-    assert clean[0] == f" {far} 0 [EMAIL]" and clean[10_000] == OTHERS[0][1]
+    assert clean == {i: text.replace("q@corp.example", "[EMAIL]") for i, text in [*rows, *OTHERS]}
+
+
+def test_names_in_different_passages_go_and_all_else_stays(spark):
+    """A name in the heading, far from the address, right before it and right behind it."""
+    shapes = ["Quillon {} q@corp.example {}", "{} Zorblax z@x.example {}", "{} y@x.example Yarrow {}"]
+    rows = [(10 * s + i, shape.format(*[" ".join(_made_up_words(100 * s + 10 * i + side, 20)) for side in (0, 1)]))
+            for s, shape in enumerate(shapes) for i in range(3)]
+    docs = spark.createDataFrame([*rows, *OTHERS, (900, "text asks Quillon")], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    want = {i: re.sub("Quillon|Zorblax|Yarrow", "", re.sub(r"\S+@\S+", "[EMAIL]", text)) for i, text in rows}
+    assert {i: clean[i] for i in want} == want and clean[900] == "text asks " and clean[10_000] == OTHERS[0][1]
 
 
 def test_mix_follows_weights_and_shares_shortages(spark):
