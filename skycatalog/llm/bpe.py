@@ -11,13 +11,13 @@ Decoding looks up the piece of each id.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +28,7 @@ from skycatalog.llm.common import SPACES, text_or_empty
 FREQUENT = 700_000  # words in the table that all tasks hold
 LONGEST = 64  # bytes of a word in that table, unless it is among the HOTTEST
 HOTTEST = 256
-SAMPLE_BYTES = 128 << 20  # of text in which frequent words are looked for; this affects speed, not results
+SAMPLE_BYTES = 96 << 20  # of text in which frequent words are looked for; this affects speed, not results
 ROWS = 500  # texts handled at a time
 
 
@@ -46,20 +46,32 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^24 in three bytes each: all low bytes, then all middle and all high ones."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    low, middle, high = np.frombuffer(data, np.uint8).reshape(3, -1).astype(np.int32)
+    return low | middle << 8 | high << 16
+
+
 def _with_ids(words: DataFrame, definition) -> DataFrame:
-    """The table with `ids` in place of its last column `word`; equal words side by side are encoded once."""
+    """The table with `ids`, packed behind the four bytes of `at`, in place of its last columns `at` and `word`.
+
+    Equal words that lie side by side are encoded once.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, ids = Tokenizer.from_str(definition.value), None, []
+        tokenizer, last, ids = Tokenizer.from_str(definition.value), None, b""
         for batch in batches:
             found = []
-            for word in batch.column("word").to_pylist():
+            for at, word in zip(batch.column("at").to_pylist(), batch.column("word").to_pylist()):
                 if word != last:
-                    last, ids = word, tokenizer.encode(word, add_special_tokens=False).ids
-                found.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int32()))],
-                                             [*batch.schema.names[:-1], "ids"])
+                    last, ids = word, _packed(np.array(tokenizer.encode(word, add_special_tokens=False).ids))
+                found.append(at.to_bytes(4, "big") + ids)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.binary())], [*batch.schema.names[:-2], "ids"])
 
-    return words.mapInArrow(encode, T.StructType([*words.schema.fields[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return words.mapInArrow(encode, T.StructType([*words.schema.fields[:-2], T.StructField("ids", T.BinaryType())]))
 
 
 @dataclass
@@ -79,16 +91,16 @@ def _frequent_words(texts: DataFrame, definition, limit: int) -> tuple[bytes, Wo
     order, length = [F.desc("count"), "word"], F.octet_length("word")
     short = counts.where(length <= LONGEST).orderBy(*order).limit(limit)
     long = counts.where((length > LONGEST) & (length <= LONGEST << 10)).orderBy(*order).limit(min(limit, HOTTEST))
-    found = _with_ids(short.unionByName(long).select(F.col("word").alias("name"), "word"), definition).toArrow()
-    lists = found.column("ids").combine_chunks()
-    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    found = _with_ids(short.unionByName(long).select(F.col("word").alias("name"), F.lit(0).alias("at"), "word"), definition).toArrow()
+    lists = [_unpacked(ids[4:]) for ids in found.column("ids").to_pylist()]
+    lengths = np.array([len(ids) for ids in lists], np.int64)
     # One more word without ids stands for all others.
-    ids = WordIds(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32), np.append(np.cumsum(lengths) - lengths, 0), np.append(lengths, 0))
+    ids = WordIds(np.concatenate([*lists, np.zeros(0, np.int32)]), np.append(np.cumsum(lengths) - lengths, 0), np.append(lengths, 0))
     return b"\n".join(found.column("name").cast(pa.binary()).to_pylist()), ids
 
 
 def _number_words(frequent):
-    """Each text as word numbers (three bytes each, all low bytes first) and its words without a number."""
+    """Each text as packed word numbers and its words without a number."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {word: i for i, word in enumerate(frequent.value.split())}
         gap = len(known)
@@ -96,8 +108,8 @@ def _number_words(frequent):
             codes, rare = [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 words = text.split()
-                found = np.array(list(map(known.get, words, repeat(gap))), "<i4")
-                codes.append(found.view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes())
+                found = np.array(list(map(known.get, words, repeat(gap))), np.int32)
+                codes.append(zlib.compress(_packed(found), 1))
                 rare.append([words[i] for i in np.flatnonzero(found == gap)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(codes, pa.binary()), pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
@@ -113,20 +125,20 @@ def _fill_ids(shared):
         known = np.append(words.ids, 0)
         for batch in _slices(batches):
             out, digests = [], []
-            for codes, gaps in zip(batch.column("codes").to_pylist(), batch.column("gaps")):
-                planes = np.frombuffer(codes, np.uint8).reshape(3, -1).astype(np.int32)
-                number = planes[0] | planes[1] << 8 | planes[2] << 16
+            for codes, gaps in zip(batch.column("codes").to_pylist(), batch.column("gaps").to_pylist()):
+                number = _unpacked(zlib.decompress(codes))
                 size, first = words.lengths[number], words.starts[number]
                 gap = number == len(words.starts) - 1
-                if gaps.is_valid:
-                    size[gap] = pc.list_value_length(gaps.values).to_numpy(zero_copy_only=False)
+                if gaps:
+                    filled = [_unpacked(ids[4:]) for ids in gaps]
+                    size[gap] = [len(ids) for ids in filled]
                 ends = np.cumsum(size)
                 at = np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
-                if gaps.is_valid:
+                if gaps:
                     inside = np.repeat(gap, size)
                     at[inside] = 0
                     ids = known[at]
-                    ids[inside] = gaps.values.flatten().to_numpy(zero_copy_only=False)
+                    ids[inside] = np.concatenate(filled)
                 else:
                     ids = known[at]
                 out.append(ids)
@@ -153,7 +165,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FREQUENT
     numbered = texts.mapInArrow(_number_words(context.broadcast(frequent)), f"{key_type}, _text int, codes binary, rare array<string>")
     rare = numbered.select("doc_id", "_text", F.posexplode("rare").alias("at", "word")).repartition("word").sortWithinPartitions("word")
     gaps = (_with_ids(rare, definition).groupBy("doc_id", "_text")
-            .agg(F.array_sort(F.collect_set(F.struct("at", "ids")))["ids"].alias("gaps")))
+            .agg(F.sort_array(F.collect_set("ids")).alias("gaps")))
     joined = numbered.select("doc_id", "_text", "codes").alias("a").join(
         gaps.alias("b"), F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a._text") == F.col("b._text")), "left")
     return joined.select("a.doc_id", "codes", "gaps").mapInArrow(
