@@ -28,7 +28,7 @@ from skycatalog.llm.common import SPACES, text_or_empty
 FREQUENT = 700_000  # words in the table that all tasks hold
 LONGEST = 64  # bytes of a word in that table, unless it is among the HOTTEST
 HOTTEST = 256
-SAMPLE_BYTES = 96 << 20  # of text in which frequent words are looked for; this affects speed, not results
+SAMPLE_BYTES = 64 << 20  # of text in which frequent words are looked for; this affects speed, not results
 ROWS = 500  # texts handled at a time
 
 
@@ -158,18 +158,21 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FREQUENT
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(tokenizer.to_str())
-    # Rows that share a doc_id are told apart by their text.
-    texts = docs.select("doc_id", F.hash("text").alias("_text"), text_or_empty().alias("text"))
+    # Rows that share a doc_id are told apart by their text.  The key is never NULL, so that its groups can be joined as they lie.
+    id_type = docs.schema["doc_id"].dataType
+    some_share = not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+    key = [F.coalesce("doc_id", F.lit("0").cast(id_type)).alias("_id"), (F.hash("text") if some_share else F.lit(0)).alias("_text")]
+    texts = docs.select("doc_id", *key, text_or_empty().alias("text"))
     frequent, ids = _frequent_words(texts, definition, frequent_words)
-    key_type = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
-    numbered = texts.mapInArrow(_number_words(context.broadcast(frequent)), f"{key_type}, _text int, codes binary, rare array<string>")
-    rare = numbered.select("doc_id", "_text", F.posexplode("rare").alias("at", "word")).repartition("word").sortWithinPartitions("word")
-    gaps = (_with_ids(rare, definition).groupBy("doc_id", "_text")
+    type_name = id_type.simpleString()
+    numbered = texts.mapInArrow(_number_words(context.broadcast(frequent)),
+                                f"doc_id {type_name}, _id {type_name}, _text int, codes binary, rare array<string>")
+    rare = numbered.select("_id", "_text", F.posexplode("rare").alias("at", "word")).repartition("word").sortWithinPartitions("word")
+    gaps = (_with_ids(rare, definition).groupBy("_id", "_text")
             .agg(F.sort_array(F.collect_set("ids")).alias("gaps")))
-    joined = numbered.select("doc_id", "_text", "codes").alias("a").join(
-        gaps.alias("b"), F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a._text") == F.col("b._text")), "left")
-    return joined.select("a.doc_id", "codes", "gaps").mapInArrow(
-        _fill_ids(context.broadcast(ids)), f"{key_type}, ids array<int>, ids_sha256 string")
+    joined = numbered.select("doc_id", "_id", "_text", "codes").join(gaps, ["_id", "_text"], "left")
+    return joined.select("doc_id", "codes", "gaps").mapInArrow(
+        _fill_ids(context.broadcast(ids)), f"doc_id {type_name}, ids array<int>, ids_sha256 string")
 
 
 def decode(table: DataFrame, tokenizer: Tokenizer) -> DataFrame:
