@@ -146,3 +146,16 @@ def test_busy_name_matches_sequential_replay(spark):
     after = edits.apply_catalog_edits(systems, stars_df(spark), planets_df(spark),
                                       spark.createDataFrame(feed, EDITS_SCHEMA))["planets"]
     assert {r.pl_name: r.star_name for r in after.collect()} == sequential(PLANETS, feed)
+
+
+def test_published_tables_are_edited_like_their_sources(spark, sample, tmp_path):
+    import os
+    import shutil
+
+    from skycatalog import jobs
+
+    jobs.run_full_refresh(spark, sample, out_root=str(tmp_path))
+    shutil.copyfile(os.path.join(sample, "catalog_edits.parquet"), tmp_path / "catalog_edits.parquet")
+    for job in (jobs.apply_catalog_edits, jobs.delete_stars_set_null, jobs.delete_systems_set_null, jobs.rename_planets):
+        published, built = (sorted(map(str, job(spark, folder).collect())) for folder in (str(tmp_path), sample))
+        assert published == built, job
