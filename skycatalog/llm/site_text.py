@@ -5,8 +5,9 @@ a path of elements with their classes, and it holds what each page puts there.
 is the entropy of that content: 1 when every page says something else there, 0 when all say the same.
 Presentation is weighed in: a declared article counts like a few more pages that say something new, and
 elements made for menus, headers, footers or forms have no importance.  A branch that is only named like
-a notice, an advert or comments has none either, unless it holds nearly all the text of its pages.  What
-is left of a page without its unimportant branches is its text.
+a notice, an advert or comments has none either, unless it holds nearly all the text of its pages.  A
+heading is as important as what it stands over, and the headings in the header of an article are its
+titles.  What is left of a page without its unimportant branches is its text.
 """
 
 from __future__ import annotations
@@ -40,23 +41,34 @@ NOISE_TAGS = frozenset("""aside button dialog footer form head header iframe men
 NOISE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices popup promo
     promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
-# Words that may stand beside those in a name: "ad-container" is an advert, "has-sidebar" is no sidebar.
-NAME_FILLERS = frozenset("area block body box container inner item list section wrap wrapper".split())
+# A name means its last word, "site-footer" a footer, unless words like these follow: "ad-slot" is an advert.
+NAME_FILLERS = frozenset("""area bar block body box container content holder inner item items links list panel placeholder
+    section slot space unit wrap wrapper""".split())
+# A name that starts like this tells of a state: "has-sidebar" is no sidebar.
+STATES = frozenset("has have hide is no not show with without".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+HEADERS = frozenset(("header", "masthead"))
 NEVER_NAMED = frozenset(("html", "body", "main"))  # they hold the text, whatever their name
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Elements whose start ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-NAME = re.compile(r"[A-Za-z]+")
+NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 NOISE, NAMED, OPEN, ARTICLE = "noise", "named", "open", "article"
 
 
+def _meaning(words: list[str]) -> str:
+    """The word that says what a name like "left-sidebar" or "ad-slot" means; empty for a state."""
+    if not words or words[0] in STATES:
+        return ""
+    return next((w for w in reversed(words) if w not in NAME_FILLERS), "")
+
+
 @lru_cache(1 << 16)
-def _names(value: str) -> tuple[tuple[str, ...], bool]:
-    """The words of a class, id or role, and whether one of its names is that of a notice, an advert or the like."""
-    names = [NAME.findall(name) for name in value.lower().split()]
-    noise = any(not NOISE_NAMES.isdisjoint(words) and NOISE_NAMES.union(NAME_FILLERS).issuperset(words) for words in names)
-    return tuple(w for words in names for w in words), noise
+def _names(value: str) -> tuple[tuple[str, ...], frozenset[str]]:
+    """The words of a class, id or role, and those of its names' meanings that are a notice, an advert or the like."""
+    names = [[w.lower() for w in NAME.findall(name)] for name in value.split()]
+    return tuple(w for words in names for w in words), NOISE_NAMES.intersection(map(_meaning, names))
 
 
 class _Element(NamedTuple):
@@ -64,6 +76,7 @@ class _Element(NamedTuple):
     path: str
     part: str  # NOISE, OPEN or ARTICLE
     named: tuple[tuple[int, str], ...]  # number and path of the elements around it, and itself, with a noise name
+    titles: bool = False  # it lies in the header of an article
 
 
 class _Page(HTMLParser):
@@ -93,22 +106,26 @@ class _Page(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
-        _, path, part, named = self.open[-1]
+        _, path, part, named, titles = self.open[-1]
         found = [_names(value) for key, value in attrs if key in ("class", "id", "role") and value]
-        has_name = tag not in NEVER_NAMED and any(noise for _, noise in found)
-        if tag in NOISE_TAGS:
-            part = NOISE
-        if tag in BLOCKS or part == NOISE or has_name:
+        meanings = frozenset().union(*[noise for _, noise in found]) if tag not in NEVER_NAMED else frozenset()
+        if part == ARTICLE and (tag == "header" or (meanings and meanings <= HEADERS)):
+            part, titles = NOISE, True
+        elif titles and tag in HEADINGS:
+            part = ARTICLE
+        elif tag in NOISE_TAGS or (titles and meanings):
+            part, titles = NOISE, False
+        if tag in BLOCKS or part == NOISE or meanings:
             path = f"{path}/{'.'.join([tag, *(w for words, _ in found for w in words)])}"
         if part != NOISE:
-            if has_name:
+            if meanings and not titles:
                 self.n_named += 1
                 named = (*named, (self.n_named, path))
             elif tag in ARTICLE_TAGS:
                 part = ARTICLE
                 self.declared |= not named
                 self.around.update(named)
-        self.open.append(_Element(tag, path, part, named))
+        self.open.append(_Element(tag, path, part, named, titles))
         if tag in BLOCKS:
             self.at = self.open[-1]
 
@@ -145,7 +162,9 @@ def page_blocks(html: str | None) -> list[tuple[str, str, str]]:
     """The blocks of a page in order: path, part (NOISE, NAMED, OPEN or ARTICLE) and text with single spaces.
 
     All blocks below an element with a noise name have its path.  Such names don't count around the
-    article: where all articles stand in elements with such names, these are no noise.
+    article: where all articles stand in elements with such names, these are no noise.  A heading has the
+    path of the text below it, so subheadings that many pages share stay with their sections; only a main
+    heading outside all articles, which may be the name of the site, has its own.
     """
     page = _Page()
     page.feed(html or "")
@@ -156,6 +175,14 @@ def page_blocks(html: str | None) -> list[tuple[str, str, str]]:
     for at, text in page.blocks:
         named = next((path for number, path in at.named if (number, path) not in freed), None) if at.part != NOISE else None
         blocks.append((at.path, at.part, text) if named is None else (named, NAMED, text))
+    below = None
+    for i in range(len(blocks) - 1, -1, -1):
+        path, part, text = blocks[i]
+        tag = page.blocks[i][0].tag
+        if tag not in HEADINGS or part not in (OPEN, ARTICLE):
+            below = path, part
+        elif below and below[1] == part and (part == ARTICLE or tag != "h1"):
+            blocks[i] = (*below, text)
     return blocks
 
 

@@ -125,3 +125,18 @@ def test_name_of_a_branch_with_nearly_all_text_does_not_count(spark):
                                   "page_id long, url string, html string")
     got = {r.page_id: r.text for r in site_text.extract_text(pages).collect()}
     assert all(got[i] == f"Story {i}\n" + " ".join([f"goes on {i}"] * 20) for i in range(8))
+
+
+@pytest.mark.parametrize("name", ["site-footer", "main-menu", "left-sidebar", "user-comments", "ad-slot", "google-ads", "siteFooter"])
+def test_named_noise_goes_inside_and_beside_articles(name):
+    noise = f"<div class='{name}'><p>Other words</p></div>"
+    assert site_text.main_text(f"{noise}<article><p>The text</p>{noise}<p>goes on</p></article>{noise}") == "The text\ngoes on"
+    assert site_text.main_text(f"{noise}<div class='story'><p>The text</p></div>") == "The text"
+
+
+def test_titles_and_shared_subheadings_stay(spark):
+    page = ("<h1>Site name</h1><article><header><h1>Title {0}</h1><p>By someone</p><nav><h2>Menu</h2></nav></header><p>Start {0}</p>"
+            "<h2>Background</h2><p>Story {0}</p><h2>Comments</h2><div class='comments'>Nice {0}</div></article>")
+    pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i)) for i in range(8)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in site_text.extract_text(pages).collect()} == {
+        i: f"Title {i}\nStart {i}\nBackground\nStory {i}" for i in range(8)}
