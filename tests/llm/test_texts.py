@@ -6,6 +6,7 @@ All conversations, passages and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 
@@ -36,28 +37,67 @@ ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi
 WORDS = ITEM.split()
 
 
-def test_tiling_covers_what_is_there():
-    items = decontaminate.TestItems([(7, ITEM), (8, "too short"), (9, None)])
-    assert items.coverage(f"before {ITEM.upper()}, after") == {0: 1.0}
-    assert items.coverage(" ".join(WORDS[10:] + ["x"] + WORDS[:10])) == {0: 1.0}  # parts in another order
-    assert items.coverage(" ".join(WORDS[:5] + ["x"] + WORDS[5:9])) == {0: 0.25}  # four words are no tile
-    assert items.coverage(" ".join(WORDS[:10] * 300)) == {0: 0.5}  # words count once however often they stand there
-    assert items.coverage("too short") == items.coverage("") == items.coverage(None) == {}
-    assert items.coverage(" ".join(WORDS[:12] + ["x"] + WORDS[7:])) == {0: 1.0}  # overlapping matches share the item
-
-
-def test_leaks_are_found_in_every_block(spark):
+def _coverages(spark, items, texts, **options):
+    """Coverage of each item, by its place in the list, for each text."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
+    found = [{} for _ in texts]
+    for r in decontaminate.contaminated(docs, tests, min_coverage=0.0, **options).collect():
+        found[r.doc_id][r.item_id] = r.coverage
+    return found
+
+
+def test_tiling_covers_what_is_there(spark):
+    cases = [
+        (f"before {ITEM.upper()}, after", {0: 1.0}),
+        (" ".join(WORDS[10:] + ["x"] + WORDS[:10]), {0: 1.0}),  # parts in another order
+        (" ".join(WORDS[:5] + ["x"] + WORDS[5:9]), {0: 0.25}),  # four words are no tile
+        (" ".join(WORDS[:10] * 300), {0: 0.5}),  # words count once however often they stand there
+        ("far too short", {1: 1.0}), ("too long or short", {}), ("", {}), (None, {}),
+        (" ".join(WORDS[:12] + ["x"] + WORDS[7:]), {0: 1.0}),  # overlapping matches share the item
+        ("What is dark matter? It is dark.", {3: 1.0}), ("他说今天天气很好吗", {4: 1.0}), ("今天气", {})]
+    assert _coverages(spark, [ITEM, "too short", None, "what is dark matter", "今天天气很好"], [t for t, _ in cases]) == [c for _, c in cases]
+
+
+def _plain_tiles(item, text, size):
+    """Greedy string tiling by comparing every place of the item with every place of the text."""
+    taken, used = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and i + n not in taken and j + n not in used:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        if best[0] < size:
+            return len(taken) / len(item)
+        taken.update(range(-best[1], best[0] - best[1]))
+        used.update(range(-best[2], best[0] - best[2]))
+
+
+def test_tiling_equals_brute_force(spark):
+    draw = random.Random(5)
+    sentences = lambda n, most: [[draw.choice("abc") for _ in range(draw.randint(1, most))] for _ in range(n)]
+    items, texts = sentences(8, 12), sentences(25, 30)
+    got = _coverages(spark, [" ".join(i) for i in items], [" ".join(t) for t in texts], min_words=3)
+    for text, found in zip(texts, got):
+        plain = [_plain_tiles(item, text, min(3, len(item))) for item in items]
+        assert found == {i: pytest.approx(share) for i, share in enumerate(plain) if share}
+
+
+def test_leaks_are_found_and_dropped(spark):
     docs = spark.createDataFrame(
-        [(1, f"x {ITEM} y", 1.0), (2, "clean text about nothing", 0.0), (3, None, 0.0), (4, " ".join(WORDS[:9]), 0.0), (None, ITEM, 0.0), (5, "one two three four five six", 0.0)],
+        [(1, f"x {ITEM} y", 1.0), (2, "clean text about nothing", 0.0), (3, None, 0.0), (4, " ".join(WORDS[:9]), 0.0), (None, ITEM, 0.0),
+         (5, "one two three four five six", 0.0), (5, "one two three four five six", 0.0)],
         "doc_id long, text string, coverage double")
-    tests = spark.createDataFrame([(7, ITEM), (8, "one two three four five six"), (9, None)], "item_id long, text string")
-    for block in (20, 1 << 20):
-        got = decontaminate.contaminated(docs, tests, block_bytes=block).collect()
-        assert {tuple(r) for r in got} == {(1, 7, 1.0), (None, 7, 1.0), (5, 8, 1.0)}
-        clean = decontaminate.without_contaminated(docs, tests, block_bytes=block)
-        assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {2, 3, 4}
+    tests = spark.createDataFrame([(7, ITEM), (8, "one two three four five six"), (9, None), (None, "")], "item_id long, text string")
+    got = decontaminate.contaminated(docs, tests).collect()
+    assert sorted(map(str, map(tuple, got))) == ["(1, 7, 1.0)", "(5, 8, 1.0)", "(5, 8, 1.0)", "(None, 7, 1.0)"]
+    clean = decontaminate.without_contaminated(docs, tests)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {2, 3, 4}
     assert decontaminate.contaminated(docs.limit(0), tests).count() == 0
-    assert decontaminate.without_contaminated(docs, tests.limit(0)).count() == 6
+    assert decontaminate.without_contaminated(docs, tests.limit(0)).count() == 7
 
 
 def test_language_of_held_out_documents(spark, medium, odd):
@@ -75,6 +115,16 @@ def test_language_of_held_out_documents(spark, medium, odd):
     assert {r.lang_pred for r in language.with_language(rows, untaught).collect()} == {"und"}
 
 
+def test_languages_of_large_scripts_are_told_apart():
+    draw = random.Random(3)
+    # Made-up languages: the same script, each with 300 characters of its own.
+    letters = {name: [chr(0x4E00 + 300 * i + k) for k in range(300)] for i, name in enumerate(("one", "two", "three"))}
+    write = lambda name: "".join(draw.choices(letters[name], k=200))
+    labels = [name for name in letters for _ in range(40)]
+    model = language.fit([write(name) for name in labels], labels)
+    assert model.predict([write(name) for name in labels])[0] == labels
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>x";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/">Home<li>More</ul></nav><div class="cookie-notice">We use <b>cookies</b></div>
 <article><h1>Heads &amp; tails</h1><p>One <b>bold</b>
