@@ -21,7 +21,8 @@ MAX_N = 3
 LANDMARKS = 200
 SAMPLE_PER_LANGUAGE = 300
 RIDGE = 0.1
-SYMBOLS = 128  # the most frequent characters of the landmarks; all others count as one symbol
+HASH_BITS = 21  # n-grams are told apart by hashes of this many bits, whatever the script
+FACTOR = np.uint32(0x9E3779B1)
 PIECE = 1 << 20  # characters read at a time
 UNKNOWN = "und"
 
@@ -31,12 +32,7 @@ class Spectrum:
 
     def __init__(self, texts: list[str], max_n: int = MAX_N):
         self.max_n = max_n
-        points, counts = np.unique(np.concatenate([self._points(t) for t in texts]), return_counts=True)
-        self.symbol = np.zeros(0x110000, np.uint8)
-        frequent = points[np.argsort(-counts, kind="stable")][:SYMBOLS - 2]
-        self.symbol[frequent] = np.arange(2, len(frequent) + 2)
-        self.symbol[[9, 10, 13, 32]] = 1
-        self.number = [np.full(SYMBOLS ** n, -1, np.int32) for n in range(1, max_n + 1)]
+        self.number = [np.full(1 << HASH_BITS, -1, np.int32) for _ in range(max_n)]
         self.size = 0
         for n, table in enumerate(self.number, 1):
             present = np.unique(np.concatenate([g for t in texts for g in self._grams(t, n)]))
@@ -45,15 +41,17 @@ class Spectrum:
 
     @staticmethod
     def _points(text: str) -> np.ndarray:
-        return np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+        return np.where((points >= 9) & (points <= 13), np.uint32(32), points)
 
     def _grams(self, text: str, n: int) -> Iterator[np.ndarray]:
         for at in range(0, len(text), PIECE):
-            codes = self.symbol[self._points(text[at:at + PIECE + n - 1])].astype(np.int32)
-            grams = codes[:len(codes) - n + 1] if len(codes) >= n else codes[:0]
+            points = self._points(text[at:at + PIECE + n - 1])
+            grams = points[:max(len(points) - n + 1, 0)]
             for k in range(1, n):
-                grams = grams * SYMBOLS + codes[k:k + len(grams)]
-            yield grams
+                grams = (grams ^ (grams >> np.uint32(15))) * FACTOR + points[k:k + len(grams)]
+            grams = (grams ^ (grams >> np.uint32(15))) * FACTOR
+            yield grams >> np.uint32(32 - HASH_BITS)
 
     def presence(self, texts: list[str]) -> np.ndarray:
         """One row per text: each n-gram present, scaled to length one."""
