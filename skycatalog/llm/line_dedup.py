@@ -62,12 +62,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
              .select("doc_id", "text_key", "line", F.length("words").alias("chars"), F.xxhash64("words").alias("hash"))
              .repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "line"]))
     windows = _windows(lines, min_chars)
-    at = F.struct("doc_id", "text_key", "first")
+    at = F.struct("doc_id", "text_key", "first", "last")
     firsts = (windows.where(F.col("run").isNotNull()).groupBy("fingerprint", "run")
               .agg(F.min(at).alias("origin"), F.max(at).alias("latest"))
               .where(F.col("origin") != F.col("latest")).drop("latest"))
     matched = windows.join(firsts, ["fingerprint", "run"], "left")
-    later = F.col("origin").isNotNull() & (F.col("origin") != at)
+    # A run of equal lines overlaps its own copies; only those that start after its first copy are later.
+    elsewhere = ~F.col("origin.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("origin.text_key") != F.col("text_key"))
+    later = F.col("origin").isNotNull() & (elsewhere | (F.col("first") > F.col("origin.last")))
     covered = F.when(later, F.sequence("first", "last")).otherwise(F.array("line"))
     flags = (matched.select("doc_id", "text_key", later.alias("repeated"), F.explode(covered).alias("line"))
              .repartition("doc_id", "text_key")

@@ -164,6 +164,12 @@ def test_repeated_runs_of_short_lines_go(spark):
     assert got[100] == rows[-2][1] and got[101] == rows[-1][1]
 
 
+def test_a_run_that_overlaps_itself_keeps_its_first_copy(spark):
+    docs = spark.createDataFrame([(1, "\n".join("0" * 60)), (2, "\n".join("ab" * 30))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: "\n".join("0" * 20), 2: "\n".join("ab" * 10)}
+
+
 def test_line_dedup_keeps_one_copy_of_every_line(docs):
     got = line_dedup.drop_repeated_lines(docs.select("doc_id", "text")).collect()
     before = [line for r in docs.collect() for line in (r.text or "").split("\n")]
