@@ -581,3 +581,7 @@ def complete_habitability(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return completion.imputation_intervals(_features(spark, folder))
+
+
+def esi_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return completion.esi_intervals(_features(spark, folder))

@@ -37,6 +37,21 @@ def test_hidden_values_lie_in_their_ranges_and_barely_move_the_score(features, n
     scored = completion.with_estimates(blanked, found).join(truth, "pl_name")
     change = scored.select(F.median(F.abs(F.col("esi_completed") - F.col("esi_computed")))).first()[0]
     assert change <= 0.03, change
+    ranges = completion.esi_intervals(blanked).join(truth, "pl_name")
+    held = F.col("esi_computed").between(F.col("lower"), F.col("upper"))
+    held_share, width = ranges.select(F.avg(held.cast("int")), F.median(F.col("upper") - F.col("lower"))).first()
+    print(name, held_share, width)
+    assert 0.8 <= held_share <= 0.98 and width <= 0.15, (held_share, width)
+
+
+def test_score_ranges_of_stored_and_unknown_planets(features):
+    found = completion.esi_intervals(features).join(features.select("pl_name", "esi_computed", *completion.STORED.values()), "pl_name")
+    rows = found.collect()
+    assert len(rows) == features.count()
+    for r in rows:
+        missing = sum(not (r[c] or 0) > 0 for c in completion.STORED.values())
+        assert r.inputs_missing == missing and 0 <= r.lower <= r.upper <= 1
+        assert missing or r.lower == r.upper == r.esi_computed
 
 
 def test_types_of_hidden_planets_are_found(features):
