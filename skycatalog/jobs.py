@@ -513,6 +513,27 @@ def apply_catalog_edits(spark: SparkSession, folder: str, out_root: str | None =
     return spark.read.parquet(f"{snapshot}/planets")
 
 
+def edit_published_tables(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Publish the tables, apply the edit feed to what is published, and publish the result as a new snapshot.
+
+    The snapshot from before the edits stays.  Returned is the log of all edits, which is also written
+    below out_root/edit_log.  A folder that already holds published tables is edited as it is.
+    """
+    root = out_root or scratch_path(spark, "published-edits")
+    before = latest_complete(spark, f"{folder}/snapshots")
+    if before is None:
+        _refresh(load_sources(spark, folder), root)
+        before = latest_complete(spark, f"{root}/snapshots")
+    feed = read_optional(spark, folder, "catalog_edits")
+    feed = feed if feed is not None else spark.createDataFrame([], EDITS_SCHEMA)
+    tables = read_version(spark, before) if before else CatalogBuild(load_sources(spark, folder)).tables()
+    edited, log = edits.apply_edits_with_log(tables["systems"], tables["stars"], tables["planets"], feed)
+    publish_tables({**tables, **edited}, f"{root}/snapshots")
+    path = f"{root}/edit_log/{new_version_name()}"
+    log.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def delete_stars_set_null(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Delete the stars named by delete edits; publish; return planets with NULL star references."""
     snapshot = _publish_edited(spark, folder, out_root, "delete-stars", lambda s, b: edits.delete_stars_set_null(

@@ -91,8 +91,8 @@ def next_moves(moves: DataFrame, planet_names: DataFrame) -> tuple[DataFrame, Da
 def planet_edit_outcomes(planet_names: DataFrame, edits: DataFrame) -> DataFrame:
     """For each stored planet that a planet edit reaches: its final name, or deleted.
 
-    Columns orig_name, final_name, deleted.  Evaluating the result fails when a
-    rename lands on the name of another current planet.
+    Columns orig_name, final_name, deleted and last_edit, the last edit that moved it.  Evaluating
+    the result fails when a rename lands on the name of another current planet.
     """
     moves = planet_moves(distinct_edits(edits))
     links, starts = next_moves(moves, planet_names)
@@ -118,7 +118,7 @@ def planet_edit_outcomes(planet_names: DataFrame, edits: DataFrame) -> DataFrame
         F.coalesce(F.col("_crowded"), F.lit(False)) & ~F.col("deleted"))
     # The check is a row condition, which no query can prune.
     free = F.when(clash, F.raise_error(F.lit(COLLISION_MESSAGE)).cast("boolean")).otherwise(F.lit(True))
-    return checked.where(free).select("orig_name", "final_name", "deleted")
+    return checked.where(free).select("orig_name", "final_name", "deleted", F.col("end").alias("last_edit"))
 
 
 def apply_outcomes(planets: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -157,6 +157,93 @@ def apply_catalog_edits(systems: DataFrame, stars: DataFrame, planets: DataFrame
     return {"systems": systems_after, "stars": stars_after, "planets": planets_after}
 
 
+APPLIED, NO_ROW, REJECTED = "applied", "no row", "rejected"
+END_OF_TIME = (1 << 63) - 1
+
+
+def edit_outcomes(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct edits with `outcome`: what each does when all are applied in time order and none may fail.
+
+    stored: target and name of every row of the tables.  An edit finds a row under its name if the last
+    applied edit before it that touched the name put one there, or none did and the row was stored; the
+    same tells whether the new name of a rename is free.  So outcomes depend on earlier outcomes.  All
+    edits count as applied at first, and every round looks each name up again for all edits at once, until
+    no outcome changes.  A round settles at least the earliest open edit of each chain of names, and in
+    practice nearly all of them, since only rejected edits and repeated deletes mislead later ones.
+    """
+    is_delete = (F.col("op") == "delete") & F.col("target").isin("star", "system", "planet")
+    is_rename = (F.col("op") == "rename") & (F.col("target") == "planet")
+    key = lambda name: F.concat("target", F.lit(":"), name)
+    known = checkpointed(distinct_edits(edits).select(
+        "edit_id", "edited_at", "target", "op", "name", "new_name", F.coalesce(is_delete | is_rename, F.lit(False)).alias("valid"),
+        F.coalesce(is_rename, F.lit(False)).alias("rename"), key("name").alias("_from"),
+        F.when(is_rename & (F.col("new_name") != F.col("name")), key("new_name")).alias("_to")))
+    touched = known.select(F.explode(F.array("_from", "_to")).alias("_name")).where("_name is not null").distinct()
+    back = [(-F.unix_micros(F.col("edited_at").cast("timestamp"))).alias("_at"), (-F.col("edit_id")).alias("_id")]
+    event = lambda name, effect, full: F.struct(F.col(name).alias("_name"), F.lit(effect).alias("_effect"), F.lit(full).alias("_full"))
+    none = F.lit(None).cast("boolean")
+    initial = (stored.select(key("name").alias("_name")).join(touched, "_name", "left_semi")
+               .select("_name", F.lit(END_OF_TIME).alias("_at"), F.lit(END_OF_TIME).alias("_id"), F.lit(True).alias("_effect"),
+                       F.lit(True).alias("_full"), F.lit(None).cast("long").alias("edit_id")))
+    state, changed = known.where("valid").withColumn("outcome", F.lit(APPLIED)), 1
+    while changed:
+        moves = (F.col("outcome") == APPLIED) & (~F.col("rename") | F.col("_to").isNotNull())
+        # Each edit asks about its names and, if it applies, empties one and fills the other.
+        asked = F.array(event("_from", False, None), event("_to", False, None))
+        done = F.when(moves, F.array(event("_from", True, False), event("_to", True, True)))
+        events = (state.select("edit_id", *back, F.explode(F.concat(asked, F.coalesce(done, F.slice(asked, 1, 0)))).alias("_e"))
+                  .select("_e._name", "_at", "_id", "_e._effect", F.coalesce("_e._full", none).alias("_full"), "edit_id")
+                  .where("_name is not null").unionByName(initial)
+                  .withColumn("_order", F.when(F.col("_effect"), 0).otherwise(1))
+                  .withColumn("_seen", F.when(F.col("_effect"), F.struct("_at", "_id", "_full"))))
+        # Time runs backwards here, so the smallest effect at or after a question is the last one before it.
+        answers = suffix_min(events, "_name", ["_at", "_id", "_order"], "_seen", "_last").where("not _effect")
+        full = F.coalesce(F.col("_last._full"), F.lit(False))
+        found = answers.select("edit_id", "_name", full.alias("_full")).groupBy("edit_id").agg(
+            F.collect_set(F.when(F.col("_full"), F.col("_name"))).alias("_rows"))
+        taken = F.col("new_name").isNull() | F.coalesce(F.array_contains("_rows", F.col("_to")), F.lit(False))
+        outcome = (F.when(~F.coalesce(F.array_contains("_rows", F.col("_from")), F.lit(False)), NO_ROW)
+                   .when(F.col("rename") & taken, REJECTED).otherwise(APPLIED))
+        state = checkpointed(state.withColumnRenamed("outcome", "_before").join(found, "edit_id", "left")
+                             .withColumn("outcome", outcome).drop("_rows"))
+        changed = state.where("outcome <> _before").count()
+        state = state.drop("_before")
+    return (known.join(state.select("edit_id", "outcome"), "edit_id", "left")
+            .select("edit_id", "edited_at", "target", "op", "name", "new_name", F.coalesce("outcome", F.lit(REJECTED)).alias("outcome")))
+
+
+def _detached(children: DataFrame, reference: str, gone: DataFrame, deletes: DataFrame) -> DataFrame:
+    """edit_id and the number of children that still stood when the edit deleted the row they refer to.
+
+    gone: key and at, for children that were deleted themselves; deletes: edit_id, name and at.
+    """
+    referring = children.select("key", F.col(reference).alias("name")).join(gone.withColumnRenamed("at", "_gone"), "key", "left")
+    return (referring.join(deletes, "name").where(F.col("_gone").isNull() | (F.col("_gone") > F.col("at")))
+            .groupBy("edit_id").agg(F.count(F.lit(1)).alias("detached")))
+
+
+def apply_edits_with_log(systems: DataFrame, stars: DataFrame, planets: DataFrame,
+                         edits: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The tables after all edits that can be applied, and a log: edit_id, target, op, name, outcome, detached.
+
+    Unlike `apply_catalog_edits`, an edit that cannot be applied is rejected and fails nothing.
+    """
+    names = [table.select(F.lit(target).alias("target"), F.col(column).alias("name"))
+             for target, table, column in (("system", systems, "system_key"), ("star", stars, "star_name"), ("planet", planets, "pl_name"))]
+    log = checkpointed(edit_outcomes(edits, names[0].unionByName(names[1]).unionByName(names[2])))
+    applied = log.where(F.col("outcome") == APPLIED)
+    at = F.struct("edited_at", "edit_id").alias("at")
+    deletes = {t: applied.where((F.col("op") == "delete") & (F.col("target") == t)).select("edit_id", "name", at) for t in ("star", "system", "planet")}
+    lost_planets = (planet_edit_outcomes(planets.select("pl_name"), applied).where("deleted")
+                    .join(deletes["planet"].withColumnRenamed("edit_id", "last_edit"), "last_edit").select(F.col("orig_name").alias("key"), "at"))
+    lost_stars = deletes["star"].select(F.col("name").alias("key"), "at")
+    detached = _detached(planets.withColumn("key", F.col("pl_name")), "star_name", lost_planets, deletes["star"]).unionByName(
+        _detached(stars.withColumn("key", F.col("star_name")), "system_key", lost_stars, deletes["system"]))
+    counted = log.join(detached, "edit_id", "left").select(
+        "edit_id", "target", "op", "name", "outcome", F.coalesce("detached", F.lit(0)).cast("long").alias("detached"))
+    return apply_catalog_edits(systems, stars, planets, applied), counted
+
+
 def rename_planets(planets: DataFrame, edits: DataFrame, planet_names: DataFrame | None = None) -> DataFrame:
     """Planets after the rename edits alone, applied in time order (planet_names as above)."""
     renames = distinct_edits(edits).where(F.col("op") == "rename")

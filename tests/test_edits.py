@@ -159,3 +159,61 @@ def test_published_tables_are_edited_like_their_sources(spark, sample, tmp_path)
     for job in (jobs.apply_catalog_edits, jobs.delete_stars_set_null, jobs.delete_systems_set_null, jobs.rename_planets):
         published, built = (sorted(map(str, job(spark, folder).collect())) for folder in (str(tmp_path), sample))
         assert published == built, job
+
+
+def _replay(planets, stars, systems, feed):
+    """Outcome and detached rows of each edit, one at a time; changes the three tables."""
+    log = {}
+    for i, _, target, op, name, new_name, _ in sorted({e[0]: e for e in feed}.values(), key=lambda e: (e[1], e[0])):
+        table = {"planet": planets, "star": stars, "system": systems}.get(target)
+        detached = 0
+        if table is None or (op != "delete" and (target, op) != ("planet", "rename")):
+            outcome = "rejected"
+        elif name not in table:
+            outcome = "no row"
+        elif op == "rename" and (new_name is None or (new_name != name and new_name in planets)):
+            outcome = "rejected"
+        else:
+            outcome = "applied"
+            row = table.pop(name)
+            if op == "rename":
+                planets[new_name] = row
+            elif target != "planet":
+                children = planets if target == "star" else stars
+                for child in [c for c, parent in children.items() if parent == name]:
+                    children[child], detached = None, detached + 1
+        log[i] = (outcome, detached)
+    return log
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_log_matches_sequential_replay(spark, seed):
+    """Random feeds (made up) with deletes, collisions, unknown operations and renames to nothing."""
+    import random
+
+    rng = random.Random(seed)
+    planets = {n: rng.choice(["S1", "S2", None]) for n in "ABCDE"}
+    stars, systems = {"S1": "Y", "S2": "Y", "S3": "Z"}, {"Y": 0, "Z": 0}
+    feed = _random_feed(rng, list("ABCDEFGH"), 40)
+    feed += [(100 + i, t(1 + rng.randrange(5)), target, rng.choice(["delete", "delete", "rename"]), name, "N", "")
+             for i, (target, name) in enumerate([("star", "S1"), ("star", "S1"), ("star", "S2"), ("system", "Y"), ("system", "Q"), ("moon", "A")])]
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in (
+        ([(k,) for k in systems], "system_key string"), (list(stars.items()), "star_name string, system_key string"),
+        ([(k, v, "") for k, v in planets.items()], PLANETS_SCHEMA))]
+    after, log = edits.apply_edits_with_log(*tables, spark.createDataFrame(feed + feed[:5], EDITS_SCHEMA))
+    expected = _replay(planets, stars, systems, feed)
+    assert {r.edit_id: (r.outcome, r.detached) for r in log.collect()} == expected
+    assert {r.pl_name: r.star_name for r in after["planets"].collect()} == planets
+    assert {r.star_name: r.system_key for r in after["stars"].collect()} == stars
+
+
+def test_published_tables_are_edited_and_logged(spark, sample, tmp_path):
+    from skycatalog import jobs
+    from skycatalog.sinks.snapshot import list_versions, read_published
+
+    log = jobs.edit_published_tables(spark, sample, str(tmp_path)).collect()
+    assert len({r.edit_id for r in log}) == len(log) and {r.outcome for r in log} <= {"applied", "no row", "rejected"}
+    assert len(list_versions(spark, f"{tmp_path}/snapshots")) == 2
+    if all(r.outcome != "rejected" for r in log):
+        edited = read_published(spark, f"{tmp_path}/snapshots")["planets"]
+        assert sorted(map(str, edited.collect())) == sorted(map(str, jobs.apply_catalog_edits(spark, sample).collect()))
