@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skycatalog.functions.catalog_sql import planet_sql_report
+from skycatalog.operators import dependencies
 from skycatalog.plans import (
     analytics, changes, completion, dashboards, details, edits, enrich, hierarchy, history, imputation, merge,
     neighbourhood, quality, resonances, running_summary)
@@ -468,6 +469,11 @@ def match_near_names(spark: SparkSession, folder: str, max_edits: int = 2) -> Da
     return merge.match_near_names(b.catalog, b.supplement, max_edits)
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the merged rows determine which others, and how many rows break each rule."""
+    return dependencies.column_dependencies(catalog_build(spark, folder).merged.drop("row_no", "supp_row_no"))
+
+
 def name_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return merge.name_key_collisions(catalog_build(spark, folder).catalog)
 
