@@ -6,7 +6,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from skycatalog.operators.dependencies import column_dependencies
+from pyspark.sql import functions as F
+
+from skycatalog.operators.dependencies import _possible, column_dependencies
 
 
 def _plain(rows: list[dict]) -> set[tuple]:
@@ -41,3 +43,13 @@ def test_dependencies_equal_a_plain_count(spark):
     assert {tuple(r) for r in column_dependencies(table).collect()} == expected
     assert {r[:3] for r in expected} >= {("city", None, "country"), ("city", "year", "rate")}
     assert column_dependencies(table.limit(0)).count() == 0
+
+
+def test_unrelated_columns_are_ruled_out_before_their_values_are_counted(spark):
+    """The values of unrelated columns are as many as the rows, so counting them for every determinant fills the disk."""
+    draw = random.Random(5)
+    rows = [(i // 4, f"n{i // 4}" if i % 100 else "wrong", draw.random(), i % 7) for i in range(4000)]
+    table = spark.createDataFrame(rows, "host long, name string, size double, weekday int")
+    cells = table.select(*[F.xxhash64(c).alias(c) for c in table.columns])
+    assert _possible(cells, [("host",), ("weekday",), ("host", "weekday")]) == {
+        ("host",): ["name"], ("weekday",): [], ("host", "weekday"): ["name", "size"]}
