@@ -491,7 +491,7 @@ def _edits(spark: SparkSession, b: CatalogBuild) -> DataFrame:
 
 def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purpose: str,
                     edit: Callable[[SparkSession, CatalogBuild], dict[str, DataFrame]]) -> str:
-    """Build the tables once from staged merged rows and labels, apply `edit`, publish all five.
+    """Build the tables once, apply `edit` to what was written, publish all five.
 
     The staging folder is this run's own and is removed after the publish.  Tables that are already
     published are edited as they are.
@@ -502,15 +502,15 @@ def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purp
         return publish_tables({**built.tables(), **edit(spark, built)}, f"{root}/snapshots")
     staging = f"{root}/staging/{new_version_name()}"
     try:
-        b = stage_merged_and_labels(built, staging)
+        stage_merged_and_labels(built, staging).write_tables(f"{staging}/tables")
+        b = PublishedCatalog(read_version(spark, f"{staging}/tables"), built.catalog_edits)
         return publish_tables({**b.tables(), **edit(spark, b)}, f"{root}/snapshots")
     finally:
         remove_own_folder(spark, staging)
 
 
 def _apply_edits(spark: SparkSession, b: CatalogBuild) -> dict[str, DataFrame]:
-    return edits.apply_catalog_edits(b.systems, b.stars, b.planets, _edits(spark, b),
-                                     planet_names=b.named_planets.select("pl_name"))
+    return edits.apply_catalog_edits(b.systems, b.stars, b.planets, _edits(spark, b))
 
 
 def apply_catalog_edits(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from skycatalog.plans.details import with_lookup_names
 from skycatalog.plans.enrich import corrected_cache, enrichment_detail
 from skycatalog.plans.merge import MERGE_ORDER, merge_planet_sources
 from skycatalog.schemas import (
-    CATALOG_MEASURES, EXAMPLE_PAGE_BASE, HZ_BOUNDS, PLANET_TYPES, STELLAR_MEASURES, UNKNOWN)
+    CATALOG_MEASURES, EXAMPLE_PAGE_BASE, HZ_BOUNDS, PLANET_TYPES, STELLAR_MEASURES, TABLE_ORDER, UNKNOWN)
 from skycatalog.sources.ingest import (
     first_n_rows, ingest_planet_catalog, ingest_stellar_hosts, ingest_supplement, ingest_type_cache, pages_table)
 from skycatalog.sources.tables import Sources
@@ -259,6 +259,17 @@ class CatalogBuild:
             "planets": self.planets if checked else self.planets_unchecked,
         }
 
+    def write_tables(self, folder: str, checked: bool = True) -> None:
+        """Write the five tables below folder, parents first, each from what is already written.
+
+        Stars need the systems and planets need the stars, so a plan of its own for every table would
+        average the stellar measurements and merge the systems again.
+        """
+        for name in TABLE_ORDER:
+            table = getattr(self, name if checked or name != "planets" else "planets_unchecked")
+            table.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            setattr(self, name, self.spark.read.parquet(f"{folder}/{name}"))
+
 
 class PublishedCatalog(CatalogBuild):
     """The five tables of a published snapshot, offered like a build's but read instead of computed."""

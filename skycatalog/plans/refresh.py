@@ -8,7 +8,8 @@ Order of effects:
      executor then costs a re-read of those files, not a re-run of the merge and
      the page classification;
   3. the five tables are built from the staging table and written into a new
-     snapshot version, which readers ignore until it is marked;
+     snapshot version, which readers ignore until it is marked; stars are built from the
+     written systems, and planets from the written stars;
   4. the planet-type and key checks run over the written files, so no table is
      computed twice; a failed check leaves the version unmarked;
   5. the version is marked complete, then the new type-cache version is written
@@ -29,8 +30,7 @@ from skycatalog.plans.enrich import next_answers, write_type_cache_rows
 from skycatalog.plans.quality import audit_table_keys
 from skycatalog.schemas import CATALOG_REQUIRED, EXAMPLE_PAGE_BASE, STELLAR_REQUIRED, TABLE_ORDER
 from skycatalog.sinks.snapshot import (
-    mark_complete, new_version_name, read_answers, read_version, remove_own_folder, write_cache_version,
-    write_version)
+    mark_complete, new_version_name, read_answers, read_version, remove_own_folder, write_cache_version)
 from skycatalog.sources.tables import Sources
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
@@ -67,7 +67,8 @@ def run_full_refresh(sources: Sources, out_root: str, page_base: str | None = No
         # The cache comes first, so a run that fails later has lost no label.
         write_cache_version(write_type_cache_rows(staged.cache, staged.enrichment), f"{out_root}/type_cache",
                             next_answers(staged.answers, staged.enrichment))
-        folder = write_version(staged.tables(checked=False), f"{out_root}/snapshots")
+        folder = f"{out_root}/snapshots/{new_version_name()}"
+        staged.write_tables(folder, checked=False)
         written = read_version(spark, folder)
         invalid = check_planet_type_enum(written["planets"])
         if not invalid.isEmpty():
