@@ -282,7 +282,12 @@ def lookup_planet(spark: SparkSession, folder: str, name: str = "Brannoc 4 b") -
 
 def sql_planet_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per planet, the catalog's SQL functions over the registered details view and planets table."""
-    return planet_sql_report(spark, catalog_build(spark, folder).tables())
+    b = catalog_build(spark, folder)
+    if not isinstance(b, PublishedCatalog):  # the views and functions read every table many times
+        root = scratch_path(spark, "sql-report")
+        stage_merged_and_labels(b, f"{root}/staging").write_tables(f"{root}/tables")
+        b = PublishedCatalog(read_version(spark, f"{root}/tables"))
+    return planet_sql_report(spark, b.tables())
 
 
 def planet_order_in_star(spark: SparkSession, folder: str) -> DataFrame:
