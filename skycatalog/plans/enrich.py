@@ -27,12 +27,13 @@ ANSWERED_STATUSES = (200, 404)
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The latest fetch (greatest fetched_at) of each url: url, status, html; copies of it stay.
 
-    The time is found on narrow columns and hashed for the join, so no HTML is ever sorted.
+    The time is found on narrow columns and hashed for the join, so no HTML is ever sorted.  Only the url is
+    a join key, so pages that already lie together by url are not shuffled again.
     """
     known = pages.where(F.col("url").isNotNull())
     newest = known.groupBy("url").agg(F.max("fetched_at").alias("_newest")).withColumnRenamed("url", "_url")
-    is_newest = (F.col("url") == F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_newest"))
-    return known.join(newest.hint("shuffle_hash"), is_newest).select("url", "status", "html")
+    is_newest = F.coalesce(F.col("fetched_at") >= F.col("_newest"), F.col("_newest").isNull())
+    return known.join(newest.hint("shuffle_hash"), (F.col("url") == F.col("_url")) & is_newest).select("url", "status", "html")
 
 
 def classify_fetches(latest: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def lookup_worklist(worklist: DataFrame, pages: DataFrame | None) -> DataFrame:
     if pages is None:
         return worklist.select("pl_name", "url", F.lit(None).cast(T.IntegerType()).alias("status"),
                                F.lit(UNKNOWN).alias("planet_type"))
-    wanted = pages.join(worklist.select("url").distinct(), "url", "left_semi")
+    wanted = pages.join(worklist.select("url").distinct().hint("shuffle_hash"), "url", "left_semi")
     judged = classify_fetches(latest_fetches(wanted)).select("url", "status", "planet_type")
     return (worklist.join(judged, "url", "left")
             .select("pl_name", "url", "status",

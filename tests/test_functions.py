@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from skycatalog.functions import astro
 from skycatalog.functions.names import name_key, page_url, visualization_url
-from skycatalog.functions.pages import classify_description, extract_description, extract_description_text
+from skycatalog.functions.pages import DescriptionParser, classify_description, extract_description, extract_description_text
 from skycatalog.sources.ingest import ingest_supplement
 
 
@@ -61,6 +61,27 @@ def test_description_text_rules():
     assert extract_description_text('<div class="custom-field"><span>A &lt;b&gt; Q</span></div>') == "a <b> q"
 
 
+@pytest.mark.parametrize("start, left", [
+    ("<!DOCTYPE html><title>A &amp; B</title><style>p{}</style><p class=\"x\">Q &lt; R</p>", ""),
+    ("<p>a</p><br/><p>b</p>", "<br/><p>b</p>"),
+    ("<script>if (a<b) {}</script>", "<script>if (a<b) {}</script>"),
+    ("<textarea><div></textarea>", "<textarea><div></textarea>"),
+    ("<p title='x'>", "<p title='x'>"),
+])
+def test_plain_markup_is_read_without_the_general_parser(start, left):
+    fed = []
+
+    class Recording(DescriptionParser):
+        def feed(self, data):
+            fed.append(data)
+            super().feed(data)
+
+    Recording().feed_page(start)
+    assert fed == [left]
+    page = start + '<div class="custom-field"><span>A &amp; B<b> c</b></span></div>'
+    assert extract_description_text(page) == "a & bc"
+
+
 def test_density_examples_and_guards(spark):
     rows = [(1.0, 1.0), (11.0, 300.0), (0.9, 0.8), (0.0, 1.0), (1.0, -1.0), (None, 1.0)]
     got = one(spark, astro.planet_density(F.col("r"), F.col("m")), "r double, m double", rows)
