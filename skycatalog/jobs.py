@@ -94,12 +94,15 @@ def publish_dashboards(spark: SparkSession, folder: str, out_root: str | None =
 
 
 def _two_snapshots(spark: SparkSession, folder: str, root: str, cutoff: str) -> tuple[dict | None, dict]:
-    """Publish the catalog as of the cutoff, then all of it with the curation edits; the tables of both snapshots."""
+    """Publish the catalog as of the cutoff, then all of it with the curation edits; the tables of both snapshots.
+
+    The second publish looks up only the pages of planets that the first one has no answer for.
+    """
     sources = load_sources(spark, folder)
     before = sources.planet_catalog.where(F.col("rowupdate").cast("timestamp") < F.to_timestamp(F.lit(cutoff)))
     _refresh(replace(sources, planet_catalog=before), root)
     earlier = latest_complete(spark, f"{root}/snapshots")
-    later = _publish_edited(spark, folder, root, "edits", _apply_edits)
+    later = _publish_edited(spark, folder, root, "edits", _apply_edits, read_answers(spark, f"{root}/type_cache"))
     return read_version(spark, earlier) if earlier else None, read_version(spark, later)
 
 
@@ -495,11 +498,11 @@ def _edits(spark: SparkSession, b: CatalogBuild) -> DataFrame:
 
 
 def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purpose: str,
-                    edit: Callable[[SparkSession, CatalogBuild], dict[str, DataFrame]]) -> str:
+                    edit: Callable[[SparkSession, CatalogBuild], dict[str, DataFrame]], answers: DataFrame | None = None) -> str:
     """Build the tables once, apply `edit` to what was written, publish all five.
 
     The staging folder is this run's own and is removed after the publish.  Tables that are already
-    published are edited as they are.
+    published are edited as they are.  answers: page look-ups of an earlier run that need not be repeated.
     """
     root = out_root or scratch_path(spark, purpose)
     built = catalog_build(spark, folder)
@@ -507,6 +510,7 @@ def _publish_edited(spark: SparkSession, folder: str, out_root: str | None, purp
         return publish_tables({**built.tables(), **edit(spark, built)}, f"{root}/snapshots")
     staging = f"{root}/staging/{new_version_name()}"
     try:
+        built.answers = answers
         stage_merged_and_labels(built, staging).write_tables(f"{staging}/tables")
         b = PublishedCatalog(read_version(spark, f"{staging}/tables"), built.catalog_edits)
         return publish_tables({**b.tables(), **edit(spark, b)}, f"{root}/snapshots")

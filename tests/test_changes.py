@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import fields
+
 from pyspark.sql import functions as F
 
 from skycatalog import jobs
+from skycatalog.plans import enrich
 from skycatalog.plans.changes import snapshot_diff
-from tests import fixture
+from tests import fixture, raw
 
 
 def _changes(earlier, later):
@@ -46,3 +50,22 @@ def test_dashboards_add_up_to_the_published_planets(spark, sample, tmp_path):
     sums = figures.where("measure = 'planets'").groupBy("dashboard").agg(F.sum("value").alias("n")).collect()
     assert {r.dashboard: r.n for r in sums} == dict.fromkeys(
         ("hz_comparison", "esi_completeness", "method_bias"), jobs.build_planets(spark, str(tmp_path)).count())
+
+
+def test_the_later_snapshot_looks_up_only_unanswered_pages(spark, tmp_path, monkeypatch):
+    later = dt.datetime(2026, 6, 1)
+    made_up = raw.sources(
+        spark, [raw.planet(1, "A", "A b"), raw.planet(2, "A", "A c"), raw.planet(3, "A", "A d", updated=later)],
+        stellar=[raw.star("A", "A")], pages=[raw.page("A b", "a super Earth"), raw.page("A c", "", 503), raw.page("A d", "a gas giant")])
+    for field in fields(made_up):
+        getattr(made_up, field.name).write.parquet(f"{tmp_path}/in/{field.name}.parquet")
+    looked_up, look_up = [], enrich.lookup_worklist
+
+    def recording(worklist, pages):
+        looked_up.append({r.pl_name for r in worklist.collect()})
+        return look_up(worklist, pages)
+
+    monkeypatch.setattr(enrich, "lookup_worklist", recording)
+    rows = jobs.update_discovery_summary(spark, f"{tmp_path}/in", out_root=f"{tmp_path}/out").collect()
+    assert looked_up == [{"A b", "A c"}, {"A c", "A d"}]
+    assert [(r.number_of_planets, r.previous_planets) for r in rows] == [(3, 2)]
