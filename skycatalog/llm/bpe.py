@@ -4,17 +4,19 @@ A word is a run of characters without ASCII white space.  No token of the tokeni
 text's tokens are those of its words in order, and every distinct word is encoded once.  Most words of a text
 are frequent ones.  Their table has a bounded size and is sent to all tasks, which turn each text into a short
 list of word numbers with gaps.  The words in the gaps are shuffled, so that all occurrences of a word lie side
-by side and get the ids of one encoding; the ids are then joined to the texts and put into their places.
+by side and get the ids of one encoding.  One more shuffle brings the numbers of each text and the ids for its
+gaps together, in order, and the ids are put into their places.
 Decoding looks up the piece of each id.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, groupby, islice, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from skycatalog.llm.common import SPACES, text_or_empty
 FREQUENT = 700_000  # words in the table that all tasks hold
 LONGEST = 64  # bytes of a word in that table, unless it is among the HOTTEST
 HOTTEST = 256
-SAMPLE_BYTES = 64 << 20  # of text in which frequent words are looked for; this affects speed, not results
+SAMPLE_BYTES = 192 << 20  # of text in which frequent words are looked for; this affects speed, not results
 ROWS = 500  # texts handled at a time
+WORDS = 500_000  # words after which fewer texts are handled at a time
+TEXT = bytes(4)  # before the word numbers of a text; its gaps are counted from 1
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -47,17 +51,19 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2^24 in three bytes each: all low bytes, then all middle and all high ones."""
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+    """Numbers below 2^24, compressed: all low bytes, then all middle and all high ones."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+    return len(planes).to_bytes(4, "big") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    low, middle, high = np.frombuffer(data, np.uint8).reshape(3, -1).astype(np.int32)
+    planes = pa.decompress(data[4:], int.from_bytes(data[:4], "big"), codec="zstd", asbytes=True)
+    low, middle, high = np.frombuffer(planes, np.uint8).reshape(3, -1).astype(np.int32)
     return low | middle << 8 | high << 16
 
 
-def _with_ids(words: DataFrame, definition) -> DataFrame:
-    """The table with `ids`, packed behind the four bytes of `at`, in place of its last columns `at` and `word`.
+def _with_ids(words: DataFrame, definition, id_type: str) -> DataFrame:
+    """The table with `part`, the ids behind the four bytes of `at`, in place of its last columns `at` and `word`.
 
     Equal words that lie side by side are encoded once.
     """
@@ -67,84 +73,116 @@ def _with_ids(words: DataFrame, definition) -> DataFrame:
             found = []
             for at, word in zip(batch.column("at").to_pylist(), batch.column("word").to_pylist()):
                 if word != last:
-                    last, ids = word, _packed(np.array(tokenizer.encode(word, add_special_tokens=False).ids))
+                    last, ids = word, np.array(tokenizer.encode(word, add_special_tokens=False).ids, id_type).tobytes()
                 found.append(at.to_bytes(4, "big") + ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.binary())], [*batch.schema.names[:-2], "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.binary())], [*batch.schema.names[:-2], "part"])
 
-    return words.mapInArrow(encode, T.StructType([*words.schema.fields[:-2], T.StructField("ids", T.BinaryType())]))
+    return words.mapInArrow(encode, T.StructType([*words.schema.fields[:-2], T.StructField("part", T.BinaryType())]))
 
 
 @dataclass
 class WordIds:
-    """The ids of numbered words in one array."""
+    """The ids of numbered words in one array, and where those of each word start.  Word 0 stands for all others."""
 
     ids: np.ndarray
     starts: np.ndarray
-    lengths: np.ndarray
 
 
-def _frequent_words(texts: DataFrame, definition, limit: int) -> tuple[bytes, WordIds]:
-    """The frequent words, one per line, and their ids."""
+def _frequent_words(texts: DataFrame, definition, id_type: str, limit: int) -> tuple[bytes, WordIds]:
+    """The frequent words, one per line and the most frequent first, and their ids."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * SAMPLE_BYTES / max(size, 1))
     counts = drawn.select(F.explode(F.split("text", SPACES)).alias("word")).where("word <> ''").groupBy("word").count()
     order, length = [F.desc("count"), "word"], F.octet_length("word")
     short = counts.where(length <= LONGEST).orderBy(*order).limit(limit)
     long = counts.where((length > LONGEST) & (length <= LONGEST << 10)).orderBy(*order).limit(min(limit, HOTTEST))
-    found = _with_ids(short.unionByName(long).select(F.col("word").alias("name"), F.lit(0).alias("at"), "word"), definition).toArrow()
-    lists = [_unpacked(ids[4:]) for ids in found.column("ids").to_pylist()]
-    lengths = np.array([len(ids) for ids in lists], np.int64)
-    # One more word without ids stands for all others.
-    ids = WordIds(np.concatenate([*lists, np.zeros(0, np.int32)]), np.append(np.cumsum(lengths) - lengths, 0), np.append(lengths, 0))
-    return b"\n".join(found.column("name").cast(pa.binary()).to_pylist()), ids
+    chosen = short.unionByName(long).repartition("word").select(F.col("word").alias("name"), "count", F.lit(0).alias("at"), "word")
+    found = _with_ids(chosen, definition, id_type).toArrow().sort_by([("count", "descending"), ("name", "ascending")])
+    lists = [part[4:] for part in found.column("part").to_pylist()]
+    ids = np.frombuffer(b"".join(lists), id_type)
+    starts = np.cumsum([0, 0, *map(len, lists)]) // np.dtype(id_type).itemsize
+    return b"\n".join(found.column("name").cast(pa.binary()).to_pylist()), WordIds(ids, starts.astype(np.int32))
+
+
+def _numbered(frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[list[bytes], np.ndarray]]]]:
+    """The words of each text of a batch, and their numbers; 0 if a word has none."""
+    known = {word: i for i, word in enumerate(frequent.value.split(), 1)}
+    for batch in _slices(batches):
+        split = map(bytes.split, batch.column("text").cast(pa.binary()).to_pylist())
+        yield batch, [(words, np.array(list(map(known.get, words, repeat(0))), np.int32)) for words in split]
 
 
 def _number_words(frequent):
-    """Each text as packed word numbers and its words without a number."""
+    """Each text as packed word numbers."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {word: i for i, word in enumerate(frequent.value.split())}
-        gap = len(known)
-        for batch in _slices(batches):
-            codes, rare = [], []
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                words = text.split()
-                found = np.array(list(map(known.get, words, repeat(gap))), np.int32)
-                codes.append(zlib.compress(_packed(found), 1))
-                rare.append([words[i] for i in np.flatnonzero(found == gap)])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(codes, pa.binary()), pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
-                [*batch.schema.names[:-1], "codes", "rare"])
+        for batch, texts in _numbered(frequent, batches):
+            parts = [TEXT + _packed(numbers) for _, numbers in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(parts, pa.binary())], [*batch.schema.names[:-1], "part"])
 
     return number
 
 
-def _fill_ids(shared):
+def _rare_words(frequent):
+    """One row per word without a number, with its place among those of its text."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _numbered(frequent, batches):
+            rare = [[words[i] for i in np.flatnonzero(numbers == 0)] for words, numbers in texts]
+            rows = pa.array(np.repeat(np.arange(len(rare)), [len(words) for words in rare]))
+            places = pa.array([at for words in rare for at in range(1, len(words) + 1)], pa.int32())
+            found = pa.array([word for words in rare for word in words], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*[c.take(rows) for c in batch.columns[:-1]], places, found],
+                                             [*batch.schema.names[:-1], "at", "word"])
+
+    return find
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, np.ndarray, list[bytes]]]:
+    """doc_id, word numbers and the ids in the gaps of each text, from sorted parts."""
+    rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+    for (doc_id, _), group in groupby(rows, itemgetter(0, 1)):
+        copies, parts = 0, []
+        for _, _, part in group:
+            copies += part.startswith(TEXT)
+            if not parts or part != parts[-1]:  # repeated rows have the same parts
+                parts.append(part)
+        numbers, gaps = _unpacked(parts[0][4:]), [part[4:] for part in parts[1:]]
+        yield from repeat((doc_id, numbers, gaps), copies)
+
+
+def _fill_ids(shared, id_type: str):
     """The ids of each text, and their digest, from its word numbers and the ids of the words in the gaps."""
+    def filled(texts: list[tuple[object, np.ndarray, list[bytes]]], key: pa.DataType) -> pa.RecordBatch:
+        doc_ids, numbers, gaps = zip(*texts)
+        known, number = shared.value, np.concatenate(numbers)
+        inside = [ids for text in gaps for ids in text]
+        first, gap = known.starts[number], number == 0
+        size = known.starts[number + 1] - first
+        size[gap] = np.array([len(ids) for ids in inside], np.int32) // np.dtype(id_type).itemsize
+        ends = np.append(0, np.cumsum(size, dtype=np.int64))
+        in_gap = np.repeat(gap, size)
+        ids = np.zeros(ends[-1], np.int32)
+        ids[in_gap] = np.frombuffer(b"".join(inside), id_type)
+        at = np.repeat(first - ends[:-1], size) + np.arange(ends[-1])
+        ids[~in_gap] = known.ids[at[~in_gap]]
+        bounds = ends[np.cumsum([0, *map(len, numbers)])]
+        little = ids.astype("<u4")
+        digests = [hashlib.sha256(little[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+        return pa.RecordBatch.from_arrays([pa.array(doc_ids, key), lists, pa.array(digests, pa.string())],
+                                          ["doc_id", "ids", "ids_sha256"])
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        known = np.append(words.ids, 0)
-        for batch in _slices(batches):
-            out, digests = [], []
-            for codes, gaps in zip(batch.column("codes").to_pylist(), batch.column("gaps").to_pylist()):
-                number = _unpacked(zlib.decompress(codes))
-                size, first = words.lengths[number], words.starts[number]
-                gap = number == len(words.starts) - 1
-                if gaps:
-                    filled = [_unpacked(ids[4:]) for ids in gaps]
-                    size[gap] = [len(ids) for ids in filled]
-                ends = np.cumsum(size)
-                at = np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
-                if gaps:
-                    inside = np.repeat(gap, size)
-                    at[inside] = 0
-                    ids = known[at]
-                    ids[inside] = np.concatenate(filled)
-                else:
-                    ids = known[at]
-                out.append(ids)
-                digests.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.list_(pa.int32())), pa.array(digests, pa.string())],
-                                             ["doc_id", "ids", "ids_sha256"])
+        waiting, words = [], 0
+        start = list(islice(batches, 1))
+        key = start[0].schema.field("doc_id").type if start else pa.null()
+        for text in _texts(chain(start, batches)):
+            waiting.append(text)
+            words += len(text[1])
+            if len(waiting) == ROWS or words > WORDS:
+                yield filled(waiting, key)
+                waiting, words = [], 0
+        if waiting:
+            yield filled(waiting, key)
 
     return fill
 
@@ -158,21 +196,19 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = FREQUENT
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(tokenizer.to_str())
-    # Rows that share a doc_id are told apart by their text.  The key is never NULL, so that its groups can be joined as they lie.
-    id_type = docs.schema["doc_id"].dataType
-    some_share = not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
-    key = [F.coalesce("doc_id", F.lit("0").cast(id_type)).alias("_id"), (F.hash("text") if some_share else F.lit(0)).alias("_text")]
-    texts = docs.select("doc_id", *key, text_or_empty().alias("text"))
-    frequent, ids = _frequent_words(texts, definition, frequent_words)
-    type_name = id_type.simpleString()
-    numbered = texts.mapInArrow(_number_words(context.broadcast(frequent)),
-                                f"doc_id {type_name}, _id {type_name}, _text int, codes binary, rare array<string>")
-    rare = numbered.select("_id", "_text", F.posexplode("rare").alias("at", "word")).repartition("word").sortWithinPartitions("word")
-    gaps = (_with_ids(rare, definition).groupBy("_id", "_text")
-            .agg(F.sort_array(F.collect_set("ids")).alias("gaps")))
-    joined = numbered.select("doc_id", "_id", "_text", "codes").join(gaps, ["_id", "_text"], "left")
-    return joined.select("doc_id", "codes", "gaps").mapInArrow(
-        _fill_ids(context.broadcast(ids)), f"doc_id {type_name}, ids array<int>, ids_sha256 string")
+    id_type = "<u2" if max(tokenizer.get_vocab(with_added_tokens=True).values(), default=0) < 1 << 16 else "<u4"
+    # Rows that share a doc_id are told apart by their text.
+    some_share = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    texts = docs.select("doc_id", text_or_empty().alias("text")).select(
+        "doc_id", (F.xxhash64("text") if some_share else F.lit(0).cast("long")).alias("_text"), "text")
+    frequent, ids = _frequent_words(texts, definition, id_type, frequent_words)
+    shared, key = context.broadcast(frequent), texts.schema.fields[:2]
+    numbers = texts.mapInArrow(_number_words(shared), T.StructType([*key, T.StructField("part", T.BinaryType())]))
+    rare = texts.mapInArrow(_rare_words(shared), T.StructType([*key, T.StructField("at", T.IntegerType()), T.StructField("word", T.StringType())]))
+    gaps = _with_ids(rare.repartition("word").sortWithinPartitions("word"), definition, id_type)
+    parts = numbers.unionByName(gaps).repartition("doc_id", "_text").sortWithinPartitions("doc_id", "_text", "part")
+    result = T.StructType([key[0], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("ids_sha256", T.StringType())])
+    return parts.mapInArrow(_fill_ids(context.broadcast(ids), id_type), result)
 
 
 def decode(table: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -187,17 +223,5 @@ def decode(table: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     pieces: list[str | None] = [None] * (max(vocabulary.values()) + 1)
     for piece, number in vocabulary.items():
         pieces[number] = piece
-    shared = table.sparkSession.sparkContext.broadcast(pieces)
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.array(shared.value, object)
-        for batch in _slices(batches):
-            texts = []
-            for ids in batch.column("ids"):
-                ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, int)
-                found = known[ids[(ids >= 0) & (ids < len(known))]]
-                texts.append(" ".join(p for p in found if p is not None))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
-    kept = table.drop("decoded")
-    return kept.mapInArrow(join_pieces, T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())]))
+    known = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+    return table.withColumn("decoded", F.coalesce(F.array_join(F.transform("ids", lambda number: F.get(known, number)), " "), F.lit("")))

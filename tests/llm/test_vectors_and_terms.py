@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skycatalog.llm import bpe, divergence, whitening
 from skycatalog.llm.perfect_hash import PerfectHash, Spans
@@ -69,6 +70,25 @@ def test_encoding_equals_the_tokenizer(spark, frequent_words):
     assert bpe.encode(table.limit(0), tokenizer).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    tokenizer = bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = spark.range(400_000).select(F.concat(F.lit("word"), F.col("id"), F.lit(" next"), F.col("id")).alias("text"))
+    # Different texts with the same 32-bit hash, under one doc_id.
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1).first().texts
+    table = spark.createDataFrame([(i, t) for i in (1, None) for t in alike], "doc_id long, text string")
+    got = Counter((r.doc_id, tuple(r.ids)) for r in bpe.encode(table, tokenizer, 0).collect())
+    assert got == Counter((i, tuple(tokenizer.encode(t, add_special_tokens=False).ids)) for i in (1, None) for t in alike)
+
+
+def test_encoding_shuffles_rare_words_and_texts_once(spark):
+    tokenizer = bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    table = spark.createDataFrame([(1, "some words"), (2, "more words")], "doc_id long, text string")
+    encoded = bpe.encode(table, tokenizer)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (encoded, bpe.decode(encoded, tokenizer))]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2]
+    assert plans[0].count("MapInArrow") == plans[1].count("MapInArrow")  # decoding needs no Python process
+
+
 def test_perfect_hash_numbers_its_terms_only():
     draw = random.Random(5)
     terms = list({bytes(draw.choices(b"abc\xc3\xa9", k=draw.choice([1, 2, 7, 8, 9, 16, 17, 300]))) for _ in range(4000)})
