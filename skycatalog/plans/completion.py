@@ -149,7 +149,8 @@ def predict_planet_types(features: DataFrame) -> DataFrame:
     if len(labels.labels) < 2:  # one known type, or none: nothing to tell apart
         return due.select("pl_name", F.lit((labels.labels or PAGE_KEYWORD_LABELS)[0]).alias("predicted_type"))
     assembler = VectorAssembler(inputCols=[f"{c}_filled" for c in inputs], outputCol="features")
-    forest = RandomForestClassifier(numTrees=60, maxDepth=8, seed=imputation.SEED, featureSubsetStrategy="0.6")
-    model = forest.fit(assembler.transform(labels.transform(train)))
+    forest = RandomForestClassifier(numTrees=60, maxDepth=8, seed=imputation.SEED, featureSubsetStrategy="0.6",
+                                    cacheNodeIds=True)
+    model = forest.fit(assembler.transform(labels.transform(imputation.for_forest(train))))
     back = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
     return back.transform(model.transform(assembler.transform(due))).select("pl_name", "predicted_type")

@@ -72,6 +72,14 @@ def with_filled_inputs(df: DataFrame, inputs: list[str]) -> DataFrame:
     return df
 
 
+def for_forest(train: DataFrame) -> DataFrame:
+    """The rows in at most one partition per core.
+
+    For every level of its trees a forest shuffles a full set of histograms per partition, however few rows that has.
+    """
+    return train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_forest_regressor(train: DataFrame, inputs: list[str], label: str, trees: int = 60,
                          depth: int = 8) -> PipelineModel:
     indexer = StringIndexer(inputCol="f_method", outputCol="f_method_idx", handleInvalid="keep")
@@ -83,8 +91,9 @@ def fit_forest_regressor(train: DataFrame, inputs: list[str], label: str, trees:
     assembler = VectorAssembler(inputCols=_filled_names(inputs) + ["f_method_value"], outputCol="features")
     # One input says most (mass of radius and the reverse), so every split may look at all of them.
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
-                                   seed=SEED, maxBins=64, featureSubsetStrategy="all", minInstancesPerNode=5)
-    return Pipeline(stages=[indexer, encoder, number, assembler, forest]).fit(with_filled_inputs(train, inputs))
+                                   seed=SEED, maxBins=64, featureSubsetStrategy="all", minInstancesPerNode=5,
+                                   cacheNodeIds=True)
+    return Pipeline(stages=[indexer, encoder, number, assembler, forest]).fit(for_forest(with_filled_inputs(train, inputs)))
 
 
 def predict(model: PipelineModel, rows: DataFrame, inputs: list[str]) -> DataFrame:
@@ -170,9 +179,9 @@ def hz_status_model(features: DataFrame) -> PipelineModel:
     label = StringIndexer(inputCol="hz_status_from_csv", outputCol="label").fit(train)
     assembler = VectorAssembler(inputCols=_filled_names(HZ_INPUTS), outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8,
-                                    seed=SEED, maxBins=64)
+                                    seed=SEED, maxBins=64, cacheNodeIds=True)
     back = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=label.labels)
-    return Pipeline(stages=[label, assembler, forest, back]).fit(with_filled_inputs(train, HZ_INPUTS))
+    return Pipeline(stages=[label, assembler, forest, back]).fit(for_forest(with_filled_inputs(train, HZ_INPUTS)))
 
 
 def predict_hz_status(features: DataFrame, model: PipelineModel | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from skycatalog import jobs
@@ -31,6 +32,18 @@ def test_estimates_come_close_to_hidden_values(features):
     assert _held_out(features, "equilibrium_temperature_k", imputation.impute_equilibrium_temperature) < 0.10
 
 
+def test_forests_learn_in_one_partition_per_core(spark, features, monkeypatch):
+    partitions, fit = [], RandomForestRegressor.fit
+
+    def noted_fit(forest, rows, params=None):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fit(forest, rows, params)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noted_fit)
+    imputation.mass_model(features.repartition(50))
+    assert partitions == [spark.sparkContext.defaultParallelism]
+
+
 def test_any_number_of_methods_can_be_learned(features):
     many = features.withColumn("method_name", F.concat(F.lit("method "), F.pmod(F.xxhash64("pl_name"), F.lit(90)).cast("string")))
     assert imputation.impute_planet_mass(many).count() == imputation.impute_planet_mass(features).count() > 0
