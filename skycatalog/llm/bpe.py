@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, islice, repeat
@@ -20,19 +21,23 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from skycatalog.llm.common import SPACES, text_or_empty
+from skycatalog.llm.common import text_or_empty
+from skycatalog.llm.perfect_hash import PerfectHash, Spans
 
 FREQUENT = 700_000  # words in the table that all tasks hold
 LONGEST = 64  # bytes of a word in that table, unless it is among the HOTTEST
 HOTTEST = 256
 SAMPLE_BYTES = 192 << 20  # of text in which frequent words are looked for; this affects speed, not results
-ROWS = 500  # texts handled at a time
-WORDS = 500_000  # words after which fewer texts are handled at a time
+SLICE_BYTES = 1 << 20  # of text split into words at a time
+ENCODED_BYTES = 64 << 10  # of words encoded at a time
+ROWS = 500  # texts filled at a time
+WORDS = 500_000  # words after which fewer texts are filled at a time
 TEXT = bytes(4)  # before the word numbers of a text; its gaps are counted from 1
 
 
@@ -44,10 +49,19 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), ROWS):
-            yield batch.slice(at, ROWS)
+def _slices(batch, texts: pa.Array, size: int):
+    """The batch in slices whose texts have about `size` bytes; a longer text is in one slice."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where those of each text start and end."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    full = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0
+    return words.filter(pa.array(full)), np.append(0, np.cumsum(full))[lists.offsets.to_numpy()]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -62,24 +76,57 @@ def _unpacked(data: bytes) -> np.ndarray:
     return low | middle << 8 | high << 16
 
 
+def _encoded(tokenizer: Tokenizer, words: pa.Array, id_type: str) -> list[bytes]:
+    """The ids of each word."""
+    found = []
+    for some in _slices(words, words, ENCODED_BYTES):
+        lists = [e.ids for e in tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
+        ends = (np.cumsum([0, *map(len, lists)]) * np.dtype(id_type).itemsize).tolist()
+        ids = np.fromiter(chain.from_iterable(lists), id_type).tobytes()
+        found += [ids[a:b] for a, b in zip(ends, ends[1:])]
+    return found
+
+
 def _with_ids(words: DataFrame, definition, id_type: str) -> DataFrame:
     """The table with `part`, the ids behind the four bytes of `at`, in place of its last columns `at` and `word`.
 
-    Equal words that lie side by side are encoded once.
+    Equal words that lie side by side in a batch are encoded once.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, ids = Tokenizer.from_str(definition.value), None, b""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
+        tokenizer = Tokenizer.from_str(definition.value)
         for batch in batches:
-            found = []
-            for at, word in zip(batch.column("at").to_pylist(), batch.column("word").to_pylist()):
-                if word != last:
-                    last, ids = word, np.array(tokenizer.encode(word, add_special_tokens=False).ids, id_type).tobytes()
-                found.append(at.to_bytes(4, "big") + ids)
+            distinct = batch.column("word").dictionary_encode()
+            ids = _encoded(tokenizer, distinct.dictionary, id_type)
+            at = batch.column("at").to_numpy().astype(">i4").tobytes()
+            found = [at[4 * i:4 * i + 4] + ids[k] for i, k in enumerate(distinct.indices.to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.binary())], [*batch.schema.names[:-2], "part"])
 
     return words.mapInArrow(encode, T.StructType([*words.schema.fields[:-2], T.StructField("part", T.BinaryType())]))
 
 
+class WordNumbers:
+    """Numbers words from 1, first those of up to LONGEST bytes.  Any other word gets 0."""
+
+    def __init__(self, short: list[bytes], long: list[bytes]):
+        self.short = PerfectHash(short)
+        self.long = {word: i for i, word in enumerate(long, len(short) + 1)}
+
+    def number(self, words: pa.Array) -> np.ndarray:
+        """The number of each word; equal words are looked up once."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        lengths = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
+        text = np.frombuffer(bytes(distinct.buffers()[2] or b"") + bytes(8), np.uint8)
+        numbers, short = np.zeros(len(distinct), np.int32), np.flatnonzero(lengths <= LONGEST)
+        spans = Spans(text, np.cumsum(lengths) - lengths, lengths)[short]
+        numbers[short] = self.short.number(spans, spans.hashes()) + 1
+        if self.long:
+            long = np.flatnonzero(lengths > LONGEST)
+            numbers[long] = [self.long.get(word, 0) for word in distinct.take(pa.array(long)).to_pylist()]
+        return numbers[coded.indices.to_numpy()]
+
+
 @dataclass
 class WordIds:
     """The ids of numbered words in one array, and where those of each word start.  Word 0 stands for all others."""
@@ -88,35 +135,44 @@ class WordIds:
     starts: np.ndarray
 
 
-def _frequent_words(texts: DataFrame, definition, id_type: str, limit: int) -> tuple[bytes, WordIds]:
-    """The frequent words, one per line and the most frequent first, and their ids."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in _slices(batch, batch.column("text"), SLICE_BYTES):
+            counts = _split(some.column("text"))[0].value_counts()
+            yield pa.RecordBatch.from_arrays(counts.flatten(), ["word", "count"])
+
+
+def _frequent_words(texts: DataFrame, definition, id_type: str, limit: int) -> tuple[WordNumbers, WordIds]:
+    """The numbers of the frequent words, the most frequent first, and their ids."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * SAMPLE_BYTES / max(size, 1))
-    counts = drawn.select(F.explode(F.split("text", SPACES)).alias("word")).where("word <> ''").groupBy("word").count()
+    counts = drawn.select("text").mapInArrow(_count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
     order, length = [F.desc("count"), "word"], F.octet_length("word")
     short = counts.where(length <= LONGEST).orderBy(*order).limit(limit)
     long = counts.where((length > LONGEST) & (length <= LONGEST << 10)).orderBy(*order).limit(min(limit, HOTTEST))
-    chosen = short.unionByName(long).repartition("word").select(F.col("word").alias("name"), "count", F.lit(0).alias("at"), "word")
-    found = _with_ids(chosen, definition, id_type).toArrow().sort_by([("count", "descending"), ("name", "ascending")])
+    chosen = short.unionByName(long).repartition("word").select(
+        F.col("word").alias("name"), (length > LONGEST).alias("long"), "count", F.lit(0).alias("at"), "word")
+    found = _with_ids(chosen, definition, id_type).toArrow().sort_by([("long", "ascending"), ("count", "descending"), ("name", "ascending")])
     lists = [part[4:] for part in found.column("part").to_pylist()]
     ids = np.frombuffer(b"".join(lists), id_type)
     starts = np.cumsum([0, 0, *map(len, lists)]) // np.dtype(id_type).itemsize
-    return b"\n".join(found.column("name").cast(pa.binary()).to_pylist()), WordIds(ids, starts.astype(np.int32))
+    names, first_long = found.column("name").cast(pa.binary()).to_pylist(), len(found) - (pc.sum(found.column("long")).as_py() or 0)
+    return WordNumbers(names[:first_long], names[first_long:]), WordIds(ids, starts.astype(np.int32))
 
 
-def _numbered(frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[list[bytes], np.ndarray]]]]:
-    """The words of each text of a batch, and their numbers; 0 if a word has none."""
-    known = {word: i for i, word in enumerate(frequent.value.split(), 1)}
-    for batch in _slices(batches):
-        split = map(bytes.split, batch.column("text").cast(pa.binary()).to_pylist())
-        yield batch, [(words, np.array(list(map(known.get, words, repeat(0))), np.int32)) for words in split]
+def _numbered(frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Slices of the batches, the words of their texts, the words' numbers, and where those of each text start and end."""
+    for batch in batches:
+        for some in _slices(batch, batch.column("text"), SLICE_BYTES):
+            words, bounds = _split(some.column("text"))
+            yield some, words, frequent.value.number(words), bounds
 
 
 def _number_words(frequent):
     """Each text as packed word numbers."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _numbered(frequent, batches):
-            parts = [TEXT + _packed(numbers) for _, numbers in texts]
+        for batch, _, numbers, bounds in _numbered(frequent, batches):
+            parts = [TEXT + _packed(numbers[a:b]) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(parts, pa.binary())], [*batch.schema.names[:-1], "part"])
 
     return number
@@ -125,12 +181,11 @@ def _number_words(frequent):
 def _rare_words(frequent):
     """One row per word without a number, with its place among those of its text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _numbered(frequent, batches):
-            rare = [[words[i] for i in np.flatnonzero(numbers == 0)] for words, numbers in texts]
-            rows = pa.array(np.repeat(np.arange(len(rare)), [len(words) for words in rare]))
-            places = pa.array([at for words in rare for at in range(1, len(words) + 1)], pa.int32())
-            found = pa.array([word for words in rare for word in words], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*[c.take(rows) for c in batch.columns[:-1]], places, found],
+        for batch, words, numbers, bounds in _numbered(frequent, batches):
+            rare = np.flatnonzero(numbers == 0)
+            text = np.searchsorted(bounds[1:], rare, side="right")
+            places = np.arange(1, len(rare) + 1) - np.searchsorted(text, text)
+            yield pa.RecordBatch.from_arrays([*[c.take(pa.array(text)) for c in batch.columns[:-1]], pa.array(places, pa.int32()), words.take(pa.array(rare))],
                                              [*batch.schema.names[:-1], "at", "word"])
 
     return find

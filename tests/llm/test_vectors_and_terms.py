@@ -6,12 +6,15 @@ All texts, names and vectors here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +92,34 @@ def test_encoding_shuffles_rare_words_and_texts_once(spark):
     assert plans[0].count("MapInArrow") == plans[1].count("MapInArrow")  # decoding needs no Python process
 
 
+def test_equal_words_are_looked_up_once(monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(bpe.PerfectHash, "number", lambda self, terms, hashes, number=bpe.PerfectHash.number:
+                        looked_up.append(len(hashes)) or number(self, terms, hashes))
+    long = "é" * 40
+    words = bpe.WordNumbers([b"the", "été".encode(), b"w" * 64], [long.encode()])
+    some = ["the", "th", "été", "the", "w" * 64, "w" * 65, long, long + "é", "thé"]
+    assert words.number(pa.array(some * 1000)).tolist() == [1, 0, 2, 1, 3, 0, 4, 0, 0] * 1000
+    assert looked_up == [5]  # different words of up to 64 bytes
+    assert bpe.WordNumbers([], []).number(pa.array(some)).tolist() == [0] * len(some)
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 40, 1 << 20])
+def test_word_numbers_and_gaps_give_the_words_back(monkeypatch, slice_bytes):
+    monkeypatch.setattr(bpe, "SLICE_BYTES", slice_bytes)
+    texts = ["", " \t\n\x0b\x0c\r ", "", "a b  a\x1cc", "日本 b\x85\u3000b a ", "a", "", "\nnew b new\r\nnew " * 9, " "]
+    names = [b"b", b"a"]
+    shared = SimpleNamespace(value=bpe.WordNumbers(names, []))
+    table = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    batches = [table.slice(0, 3), table.slice(3), table.slice(0, 0)]
+    numbers = {r["doc_id"]: bpe._unpacked(r["part"][4:]).tolist() for b in bpe._number_words(shared)(batches) for r in b.to_pylist()}
+    gaps = {(r["doc_id"], r["at"]): r["word"].encode() for b in bpe._rare_words(shared)(batches) for r in b.to_pylist()}
+    for i, text in enumerate(texts):
+        places = itertools.count(1)
+        assert [names[n - 1] if n else gaps.pop((i, next(places))) for n in numbers[i]] == text.encode().split()
+    assert not gaps
+
+
 def test_perfect_hash_numbers_its_terms_only():
     draw = random.Random(5)
     terms = list({bytes(draw.choices(b"abc\xc3\xa9", k=draw.choice([1, 2, 7, 8, 9, 16, 17, 300]))) for _ in range(4000)})
